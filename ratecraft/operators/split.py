@@ -22,6 +22,7 @@ hex digits, so the ranked remainder stays small at any data size.
 from __future__ import annotations
 
 import math
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -165,7 +166,9 @@ def holdout_split(
         return base.withColumn("held_out", F.lit(False))
     keyed = base.withColumns({"_s": stratum_of(F.col(y), cuts), "_h": split_hash(seed, y)})
     sizes = {r["_s"]: r["count"] for r in keyed.groupBy("_s").count().collect()}
-    quota = {s: int(math.ceil(n * p)) for s, n in sizes.items()}
+    # ceil(n * p) in exact decimal arithmetic: 30 * 0.1 is 3, not 3.0000000000000004.
+    share = Fraction(str(p))
+    quota = {s: int(math.ceil(n * share)) for s, n in sizes.items()}
     tie = [y] + [c for c in df.columns if c != y]
     flagged = _flag_smallest(keyed, quota, tie)
     return flagged.drop("_s", "_h")

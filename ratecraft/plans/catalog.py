@@ -43,3 +43,51 @@ def merge_catalog_release(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = job_folder(spark, "merge_catalog_release", inputs_key(spark, data_dir, "movies", "movie_lines"))
     write_once(spark, f"{folder}/ambiguous_ids", lambda: ambiguous)
     return write_once(spark, f"{folder}/catalog", lambda: merged)
+
+
+# --- DuckDB statements of the expected results ------------------------------
+
+from ratecraft.plans.sql import WITH_LINES as _L  # noqa: E402
+
+RATING_QUALITY_REPORT_SQL = """SELECT 'null_rating' AS check_name, count(*) FILTER (WHERE rating IS NULL) AS n FROM ratings
+UNION ALL SELECT 'off_scale', count(*) FILTER (WHERE rating IS NOT NULL
+  AND NOT (rating >= 0.5 AND rating <= 5 AND rating * 2 = floor(rating * 2))) FROM ratings
+UNION ALL SELECT 'bad_ts', count(*) FILTER (WHERE ts NOT BETWEEN 788918400 AND 1577836799) FROM ratings
+UNION ALL SELECT 'orphan_movie', count(*) FILTER (WHERE movie_id NOT IN (SELECT movie_id FROM movies)) FROM ratings
+UNION ALL SELECT 'exact_copy', (SELECT count(*) FROM ratings) - (SELECT count(*) FROM (SELECT DISTINCT * FROM ratings))
+UNION ALL SELECT 'conflicting_pair', count(*) FROM (
+  SELECT user_id, movie_id FROM (SELECT DISTINCT user_id, movie_id, rating, ts FROM ratings)
+  GROUP BY user_id, movie_id HAVING count(*) >= 2)"""
+ORPHAN_RATINGS_SQL = (
+    "SELECT user_id, movie_id, rating, ts FROM ratings r "
+    "WHERE NOT EXISTS (SELECT 1 FROM movies m WHERE m.movie_id = r.movie_id)"
+)
+UNRATED_MOVIES_SQL = (
+    "SELECT movie_id, title, genres FROM movies m "
+    "WHERE NOT EXISTS (SELECT 1 FROM ratings r WHERE r.movie_id = m.movie_id)"
+)
+DUPLICATE_RATINGS_SQL = """SELECT user_id, movie_id, sum(c) AS n_rows, count(*) AS n_versions,
+       min(ts) AS first_ts, max(ts) AS last_ts
+FROM (SELECT user_id, movie_id, rating, ts, count(*) AS c FROM ratings GROUP BY ALL)
+GROUP BY user_id, movie_id HAVING sum(c) >= 2"""
+LATEST_RATING_PER_PAIR_SQL = """SELECT user_id, movie_id, arg_max(rating, (ts, rating)) AS rating, max(ts) AS ts
+FROM ratings WHERE rating IS NOT NULL GROUP BY user_id, movie_id"""
+CATALOG_DUPLICATE_TITLES_SQL = r"""SELECT title, list_sort(list(movie_id)) AS movie_ids
+FROM (SELECT regexp_replace(title, '^\s+|\s+$', '', 'g') AS title, movie_id FROM movies)
+GROUP BY title HAVING count(DISTINCT movie_id) >= 2"""
+MERGE_CATALOG_RELEASE_SQL = (
+    _L.rstrip()
+    + """,
+rel AS (SELECT DISTINCT movie_id, title, genres FROM ml_ok),
+per AS (SELECT movie_id, count(*) AS v, any_value(title) AS t, any_value(genres) AS g FROM rel GROUP BY movie_id)
+SELECT m.movie_id,
+       CASE WHEN per.v = 1 THEN per.t ELSE m.title END AS title,
+       CASE WHEN per.v = 1 THEN per.g ELSE m.genres END AS genres,
+       CASE WHEN per.v IS NULL THEN 'unchanged' WHEN per.v >= 2 THEN 'held'
+            WHEN m.title IS NOT DISTINCT FROM per.t AND m.genres IS NOT DISTINCT FROM per.g THEN 'unchanged'
+            ELSE 'updated' END AS change
+FROM movies m LEFT JOIN per ON m.movie_id = per.movie_id
+UNION ALL
+SELECT movie_id, t, g, 'inserted' FROM per
+WHERE v = 1 AND movie_id NOT IN (SELECT movie_id FROM movies)"""
+)

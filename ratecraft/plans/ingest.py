@@ -117,3 +117,25 @@ def append_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     base = read_ratings(spark, data_dir).withColumn("source", F.lit("base"))
     return base.unionByName(batch)
+
+
+# --- DuckDB statements of the expected results ------------------------------
+
+from ratecraft.plans.sql import WITH_LINES as _L  # noqa: E402
+
+LOAD_RATING_LINES_SQL = _L + "SELECT user_id, movie_id, rating, ts FROM rl_ok"
+RATING_LINE_REJECTS_SQL = _L + "SELECT line, reason FROM rl_bad"
+LOAD_MOVIE_LINES_SQL = _L + "SELECT movie_id, title, genres FROM ml_ok"
+MOVIE_LINE_REJECTS_SQL = _L + "SELECT line FROM ml_bad"
+ENRICH_RATINGS_SQL = (
+    "SELECT r.user_id, r.movie_id, r.rating, r.ts, m.title, m.genres "
+    "FROM ratings r LEFT JOIN movies m ON r.movie_id = m.movie_id"
+)
+BUILD_JOINED_RATINGS_SQL = (
+    _L + "SELECT r.user_id, r.movie_id, r.rating, r.ts, m.title, m.genres "
+    "FROM rl_ok r LEFT JOIN (SELECT DISTINCT movie_id, title, genres FROM ml_ok) m ON r.movie_id = m.movie_id"
+)
+APPEND_RATING_LINES_SQL = (
+    _L + "SELECT user_id, movie_id, rating, ts, 'base' AS source FROM ratings "
+    "UNION ALL SELECT user_id, movie_id, rating, ts, 'lines' FROM rl_ok"
+)

@@ -414,3 +414,98 @@ def raw_archive_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     if fresh:
         check_no_unseen(table)
     return leaderboard_run(SplitRun(spark, table, folder))
+
+
+# --- DuckDB statements of the expected results ------------------------------
+# The plain form: one fit per penalty via a cross join with the grid.
+
+from ratecraft.plans.sql import WITH_MODEL as _M  # noqa: E402
+from ratecraft.plans.sql import WITH_SPLITS as _S  # noqa: E402
+from ratecraft.plans.sql import clamp_sql as _clamp  # noqa: E402
+from ratecraft.plans.sql import penalised_effects as _pen  # noqa: E402
+from ratecraft.plans.sql import plain_effects as _plain  # noqa: E402
+from ratecraft.plans.sql import rmse_sql as _rmse  # noqa: E402
+from ratecraft.plans.sql import scored as _scored  # noqa: E402
+
+_UNPEN = _S.rstrip() + "," + _plain("train", "u") + "\n"
+_PEN4 = _S.rstrip() + "," + _pen("train", "p", "4") + "\n"
+
+GLOBAL_MEAN_SQL = _S + "SELECT avg(rating) AS mu FROM train"
+MOVIE_EFFECT_SQL = _UNPEN + "SELECT movie_id, b_i, n FROM u_bi"
+USER_EFFECT_SQL = _UNPEN + "SELECT user_id, b_u, n FROM u_bu"
+WEEKDAY_EFFECT_SQL = _UNPEN + "SELECT day_of_week, d_i, n FROM u_di"
+GENRE_EFFECT_SQL = _UNPEN + "SELECT genres, g, n FROM u_g"
+REGULARIZED_MOVIE_EFFECT_SQL = _PEN4 + "SELECT movie_id, b_i, n FROM p_bi"
+REGULARIZED_USER_EFFECT_SQL = _PEN4 + "SELECT user_id, b_u, n FROM p_bu"
+REGULARIZED_WEEKDAY_EFFECT_SQL = _PEN4 + "SELECT day_of_week, d_i, d_i * 1e6 AS d_i_e6, n FROM p_di"
+REGULARIZED_GENRE_EFFECT_SQL = _PEN4 + "SELECT genres, g, g * 1e6 AS g_e6, n FROM p_g"
+PREDICT_RATINGS_SQL = _PEN4 + "SELECT user_id, movie_id, rating, ts, pred FROM (" + _scored("test", "p") + ")"
+CLAMP_PREDICTIONS_SQL = (
+    _PEN4
+    + "SELECT user_id, movie_id, rating, ts, pred, "
+    + _clamp("pred")
+    + " AS pred_clamped FROM ("
+    + _scored("test", "p")
+    + ")"
+)
+EFFECT_MAGNITUDE_SQL = (
+    _UNPEN
+    + "SELECT (SELECT max(abs(d_i)) FROM u_di) AS max_abs_weekday, (SELECT max(abs(g)) FROM u_g) AS max_abs_genre"
+)
+_STEPS = (
+    "steps AS (SELECT t.rating, m.mu AS p1, m.mu + bi.b_i AS p2, m.mu + bi.b_i + bu.b_u AS p3, "
+    "m.mu + bi.b_i + bu.b_u + di.d_i AS p4, m.mu + bi.b_i + bu.b_u + di.d_i + coalesce(g.g, 0) AS p5 "
+    "FROM test t CROSS JOIN u_mu m LEFT JOIN u_bi bi ON t.movie_id = bi.movie_id "
+    "LEFT JOIN u_bu bu ON t.user_id = bu.user_id "
+    "LEFT JOIN u_di di ON di.day_of_week = CAST(((CAST(floor(t.ts / 86400.0) AS BIGINT) + 4) % 7 + 7) % 7 AS INTEGER) "
+    "LEFT JOIN u_g g ON t.genres IS NOT DISTINCT FROM g.genres)\n"
+)
+MOVIE_USER_BASELINE_SQL = (
+    _UNPEN.rstrip()
+    + ",\n"
+    + _STEPS
+    + " UNION ALL ".join(
+        f"SELECT {i} AS step, '{METHODS[i]}' AS method, {_rmse('rating', f'p{i}')} AS rmse FROM steps"
+        for i in (1, 2, 3)
+    )
+)
+PREDICTION_RANGE_SQL = (
+    _M.rstrip()
+    + ",\n"
+    + _STEPS
+    + "SELECT 4 AS step, min(p4) AS min_pred, max(p4) AS max_pred FROM steps "
+    "UNION ALL SELECT 5, min(p5), max(p5) FROM steps "
+    "UNION ALL SELECT 8, min(pred), max(pred) FROM final_scored"
+)
+LAMBDA_SWEEP_SQL = _M + "SELECT lam, rmse FROM sweep"
+BEST_LAMBDA_SQL = _M + "SELECT lam, rmse FROM best"
+REFIT_AND_VALIDATE_SQL = (
+    _M
+    + "SELECT (SELECT lam FROM best) AS lam, "
+    + _rmse("rating", "pred")
+    + " AS rmse_raw, "
+    + _rmse("rating", _clamp("pred"))
+    + " AS rmse_clamped FROM final_scored"
+)
+_LEADER_ROWS = [
+    f"SELECT 1 AS step, '{METHODS[1]}' AS method, {_rmse('rating', 'p1')} AS rmse FROM steps",
+    f"SELECT 2, '{METHODS[2]}', {_rmse('rating', 'p2')} FROM steps",
+    f"SELECT 3, '{METHODS[3]}', {_rmse('rating', 'p3')} FROM steps",
+    f"SELECT 4, '{METHODS[4]}', {_rmse('rating', _clamp('p4'))} FROM steps",
+    f"SELECT 5, '{METHODS[5]}', {_rmse('rating', _clamp('p5'))} FROM steps",
+    f"SELECT 6, '{METHODS[6]}', rmse FROM best",
+    f"SELECT 7, '{METHODS[7]}', {_rmse('rating', 'pred')} FROM final_scored",
+    f"SELECT 8, '{METHODS[8]}', {_rmse('rating', _clamp('pred'))} FROM final_scored",
+]
+MODEL_LEADERBOARD_SQL = _M.rstrip() + ",\n" + _STEPS + "\nUNION ALL ".join(_LEADER_ROWS)
+EXPORT_FINAL_MODEL_SQL = (
+    _M
+    + """SELECT 'mu' AS effect, CAST(NULL AS VARCHAR) AS key, mu AS value, (SELECT count(*) FROM dev) AS n FROM f_mu
+UNION ALL SELECT 'movie', CAST(movie_id AS VARCHAR), b_i, n FROM f_bi
+UNION ALL SELECT 'user', CAST(user_id AS VARCHAR), b_u, n FROM f_bu
+UNION ALL SELECT 'weekday', CAST(day_of_week AS VARCHAR), d_i, n FROM f_di
+UNION ALL SELECT 'genre', genres, g, n FROM f_g"""
+)
+SCORE_VALIDATION_SQL = (
+    _M + "SELECT user_id, movie_id, rating, ts, pred, " + _clamp("pred") + " AS pred_clamped FROM final_scored"
+)

@@ -82,3 +82,61 @@ def repair_moves_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """All ratings with UTC ``rating_date``, ``week`` and ``day_of_week``."""
     return with_calendar(read_ratings(spark, data_dir))
+
+
+# --- DuckDB statements of the expected results ------------------------------
+
+from ratecraft.plans.sql import DATE as _DATE  # noqa: E402
+from ratecraft.plans.sql import WEEK as _WEEK  # noqa: E402
+from ratecraft.plans.sql import WITH_SPLITS as _S  # noqa: E402
+from ratecraft.plans.sql import _holdout_stage  # noqa: E402
+
+_RATINGS_ONLY = (
+    "WITH rsrc AS (SELECT user_id, movie_id, rating, ts, CAST(NULL AS VARCHAR) AS title, "
+    "CAST(NULL AS VARCHAR) AS genres FROM ratings)," + _holdout_stage("h", "rsrc", "0.1", 1) + "\n"
+)
+HOLDOUT_SPLIT_SQL = _RATINGS_ONLY + "SELECT user_id, movie_id, rating, ts, held_out FROM h_flag"
+COLD_START_REPAIR_SQL = (
+    _RATINGS_ONLY + "SELECT user_id, movie_id, rating, ts, CASE WHEN kept THEN 'holdout' ELSE 'train' END AS side "
+    "FROM h_side"
+)
+THREE_WAY_SPLIT_SQL = _S + "SELECT user_id, movie_id, rating, ts, title, genres, split FROM splits"
+PERSIST_SPLITS_SQL = THREE_WAY_SPLIT_SQL
+SPLIT_INTEGRITY_REPORT_SQL = (
+    _S
+    + """SELECT 'train' AS split, count(*) AS n_rows, count(DISTINCT user_id) AS n_users,
+       count(DISTINCT movie_id) AS n_movies, 0 AS n_unseen FROM train
+UNION ALL SELECT 'test', count(*), count(DISTINCT user_id), count(DISTINCT movie_id),
+       count(*) FILTER (WHERE user_id NOT IN (SELECT user_id FROM train)
+                        OR movie_id NOT IN (SELECT movie_id FROM train)) FROM test
+UNION ALL SELECT 'validation', count(*), count(DISTINCT user_id), count(DISTINCT movie_id),
+       count(*) FILTER (WHERE user_id NOT IN (SELECT user_id FROM dev)
+                        OR movie_id NOT IN (SELECT movie_id FROM dev)) FROM validation"""
+)
+STRATUM_SUMMARY_SQL = (
+    _S
+    + """SELECT CAST(r.stratum AS INTEGER) AS stratum,
+       CASE WHEN len(k.c) = 1 THEN k.c[1] ELSE k.c[r.stratum] END AS low,
+       CASE WHEN len(k.c) = 1 THEN k.c[1] ELSE k.c[r.stratum + 1] END AS high,
+       count(*) AS n,
+       count(*) FILTER (WHERE r.rn <= ceil(r.stratum_n * CAST(0.1 AS DECIMAL(18, 6)))) AS n_held_out
+FROM s1_ranked r, s1_cuts k GROUP BY r.stratum, k.c"""
+)
+REPAIR_MOVES_REPORT_SQL = (
+    _S
+    + """SELECT 'validation' AS stage, count(*) AS n_held_out,
+       count(*) FILTER (WHERE movie_id NOT IN (SELECT movie_id FROM s1_flag WHERE NOT held_out)) AS n_unseen_movie,
+       count(*) FILTER (WHERE user_id NOT IN (SELECT user_id FROM s1_flag WHERE NOT held_out)) AS n_unseen_user,
+       count(*) FILTER (WHERE NOT kept) AS n_moved
+FROM s1_side WHERE held_out
+UNION ALL
+SELECT 'test', count(*),
+       count(*) FILTER (WHERE movie_id NOT IN (SELECT movie_id FROM s2_flag WHERE NOT held_out)),
+       count(*) FILTER (WHERE user_id NOT IN (SELECT user_id FROM s2_flag WHERE NOT held_out)),
+       count(*) FILTER (WHERE NOT kept)
+FROM s2_side WHERE held_out"""
+)
+CALENDAR_FEATURES_SQL = (
+    f"SELECT user_id, movie_id, rating, ts, {_DATE} AS rating_date, {_WEEK} AS week, "
+    f"CAST(dayofweek({_DATE}) AS INTEGER) AS day_of_week FROM ratings"
+)

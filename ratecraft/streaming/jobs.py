@@ -180,3 +180,49 @@ def stream_prediction_error(spark: SparkSession, data_dir: str) -> DataFrame:
         run.key,
     )
     return state.select("rating_date", "n", F.sqrt(F.col("sse") / F.col("n")).alias("rmse"))
+
+
+# --- DuckDB statements of the final results (the whole table as one batch) --
+
+from ratecraft.plans.sql import DATE as _DATE  # noqa: E402
+from ratecraft.plans.sql import WEEK as _WEEK  # noqa: E402
+from ratecraft.plans.sql import WITH_MODEL as _M  # noqa: E402
+from ratecraft.plans.sql import RATING_LINES_PARSED as _RL  # noqa: E402
+from ratecraft.plans.sql import DOW as _DOW  # noqa: E402
+from ratecraft.plans.sql import clamp_sql as _clamp  # noqa: E402
+
+STREAM_INGEST_RATING_LINES_SQL = "WITH " + _RL + "\nSELECT user_id, movie_id, rating, ts FROM rl_ok"
+STREAM_RATING_DISTRIBUTION_SQL = "SELECT rating, count(*) AS n FROM ratings GROUP BY rating"
+STREAM_MOVIE_EFFECT_SQL = """SELECT movie_id, count(*) AS n, avg(rating) AS avg_rating,
+       avg(rating) - (SELECT avg(rating) FROM ratings) AS b_i
+FROM ratings WHERE rating IS NOT NULL GROUP BY movie_id"""
+STREAM_DAILY_ACTIVITY_SQL = f"""SELECT rating_date, count(*) AS n_ratings, count(DISTINCT user_id) AS n_users,
+       avg(rating) AS avg_rating
+FROM (SELECT *, {_DATE} AS rating_date FROM ratings) WHERE rating_date IS NOT NULL GROUP BY rating_date"""
+STREAM_WEEKLY_AVERAGE_SQL = f"""SELECT week, avg(rating) AS avg_rating, count(*) AS n
+FROM (SELECT rating, {_WEEK} AS week FROM ratings WHERE rating IS NOT NULL)
+WHERE week IS NOT NULL GROUP BY week"""
+STREAM_PREDICTION_ERROR_SQL = (
+    _M.rstrip()
+    + ",\n"
+    + _RL
+    + """,
+pe AS (
+  SELECT l.rating, """
+    + _DATE.replace("ts", "l.ts")
+    + """ AS rating_date,
+         """
+    + _clamp(
+        "(m.mu + coalesce(bi.b_i, 0) + coalesce(bu.b_u, 0) + coalesce(di.d_i, 0))"
+    )
+    + """ AS pred
+  FROM rl_ok l CROSS JOIN f_mu m
+  LEFT JOIN f_bi bi ON l.movie_id = bi.movie_id
+  LEFT JOIN f_bu bu ON l.user_id = bu.user_id
+  LEFT JOIN f_di di ON di.day_of_week = """
+    + _DOW.replace("ts", "l.ts")
+    + """
+)
+SELECT rating_date, count(*) AS n, sqrt(avg((rating - pred) * (rating - pred))) AS rmse
+FROM pe WHERE rating_date IS NOT NULL GROUP BY rating_date"""
+)
