@@ -14,7 +14,10 @@ Data movement: the movie and user tables are one grouped aggregate each
 (partial aggregation absorbs a blockbuster movie); the weekday and genre terms
 come from one more aggregate keyed by (weekday, genres), a table of at most
 7 x (genre combinations) rows.  The seven weekday values are folded into the
-plan as a literal map, never joined.
+plan as a literal map, never joined.  Effect tables are stored before they are
+joined back, so the planner sees their real file sizes: it broadcasts a table
+under the broadcast threshold and shuffle-joins a larger one, where adaptive
+execution splits the partition of a heavily rated movie.
 """
 
 from __future__ import annotations
@@ -24,20 +27,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratecraft.sources.storage import materialize
 from ratecraft.functions.calendar import weekday_from_ts
 from ratecraft.functions.metrics import clamp
 
 GENRE_MIN_COUNT = 1000
-# Effect tables at most this many rows are broadcast to the rating rows; a
-# larger table is shuffle-joined, where adaptive execution splits skew.
-BROADCAST_ROWS = 1_000_000
-
-
-def maybe_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast only after checking the (materialised) table's size."""
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def with_weekday(df: DataFrame, ts: str = "ts") -> DataFrame:
     return df.withColumn("day_of_week", weekday_from_ts(ts))
 
@@ -171,14 +165,14 @@ def fit_additive_model(
     """
     mu = global_mean_value(train)
     lam_mv = float(lam) if penalised else 0.0
-    movie = movie_effect(train, mu, lam_mv).checkpoint()
-    user = user_effect(train, mu, maybe_broadcast(movie), lam_mv).checkpoint()
-    groups = residual_groups(train, mu, maybe_broadcast(movie), maybe_broadcast(user)).checkpoint()
+    movie = movie_effect(train, mu, lam_mv).transform(materialize)
+    user = user_effect(train, mu, movie, lam_mv).transform(materialize)
+    groups = residual_groups(train, mu, movie, user).transform(materialize)
     wd_shrink = shrink if penalised else "none"
     weekday = weekday_from_groups(groups, lam_mv, wd_shrink)
     genre = genre_from_groups(
         groups, weekday, lam_mv, wd_shrink, min_count, keep_small=penalised
-    ).checkpoint()
+    ).transform(materialize)
     return AdditiveModel(mu, movie, user, weekday, genre, float(lam) if penalised else 0.0)
 
 
@@ -196,8 +190,8 @@ def predict(
     ``unseen="zero"``, which scores unknown movies and users with 0.
     """
     cols = df.columns
-    scored = df.join(maybe_broadcast(model.movie.select("movie_id", "b_i")), "movie_id", "left")
-    scored = scored.join(maybe_broadcast(model.user.select("user_id", "b_u")), "user_id", "left")
+    scored = df.join(model.movie.select("movie_id", "b_i"), "movie_id", "left")
+    scored = scored.join(model.user.select("user_id", "b_u"), "user_id", "left")
     bi, bu = F.col("b_i"), F.col("b_u")
     if unseen == "zero":
         bi, bu = F.coalesce(bi, F.lit(0.0)), F.coalesce(bu, F.lit(0.0))
@@ -208,7 +202,7 @@ def predict(
             d = F.coalesce(d, F.lit(0.0))
         pred = pred + d
     if use_genre and model.genre is not None:
-        genre = maybe_broadcast(model.genre.select(F.col("genres").alias("_genres"), "g"))
+        genre = model.genre.select(F.col("genres").alias("_genres"), "g")
         scored = scored.join(genre, scored["genres"].eqNullSafe(genre["_genres"]), "left")
         pred = pred + F.coalesce(F.col("g"), F.lit(0.0))
     return scored.select(*cols, pred.alias("pred"))

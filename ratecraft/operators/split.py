@@ -11,11 +11,11 @@ used for rating benchmarks, but is exact and reproducible on any cluster:
   depend on partitioning, task retries or lost executors.
 
 Finding "the k smallest hashes per stratum" never sorts the data.  Rows are
-counted per (stratum, 4-hex-digit hash prefix) with map-side partial
+counted per (stratum, 3-hex-digit hash prefix) with map-side partial
 aggregation; running totals over that small table locate the one prefix
 bucket that straddles the cut.  Rows left of it are held out, rows right of it
-are not, and only the rows inside it (about n / 65536 of a stratum) are ranked
-exactly.  If that bucket is still large the search refines by the next four
+are not, and only the rows inside it (about n / 4096 of a stratum) are ranked
+exactly.  If that bucket is still large the search refines by the next three
 hex digits, so the ranked remainder stays small at any data size.
 """
 
@@ -27,10 +27,11 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratecraft.sources.storage import materialize
 from ratecraft.operators.enrich import ENRICHED_COLUMNS, RATING_COLUMNS
 
 QUANTILE_PROBS = (0.0, 0.25, 0.5, 0.75, 1.0)
-HEX_STEP = 4
+HEX_STEP = 3
 # Rows of one stratum that may be ranked exactly in a single window task.
 EXACT_RANK_LIMIT = 1_000_000
 # Distinct target values that may be summarised on the driver; beyond this the
@@ -104,33 +105,47 @@ def _lookup(mapping: dict, key: Column, value_type: str) -> Column:
     return F.element_at(F.create_map(*pairs), key)
 
 
+def _boundaries(counts: DataFrame, remaining: dict[int, int]) -> list:
+    """Per stratum, the prefix bucket where the running count reaches the quota."""
+    running = Window.partitionBy("_s").orderBy("_p").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    counts = counts.withColumn("_cum", F.sum("count").over(running))
+    return (
+        counts.where(F.col("_cum") >= _lookup(remaining, F.col("_s"), "bigint"))
+        .groupBy("_s")
+        .agg(F.min_by(F.struct("_p", "count", "_cum"), F.col("_p")).alias("b"))
+        .collect()
+    )
+
+
 def _flag_smallest(
-    keyed: DataFrame, quota: dict[int, int], tie_order: list[str]
+    keyed: DataFrame,
+    quota: dict[int, int],
+    tie_order: list[str],
+    first_counts: DataFrame | None = None,
 ) -> DataFrame:
-    """Add ``held_out``: the ``quota[s]`` rows of smallest ``_h`` per ``_s``."""
+    """Add ``held_out``: the ``quota[s]`` rows of smallest ``_h`` per ``_s``.
+
+    ``first_counts`` may hold the (``_s``, ``_p``, count) table of the first
+    prefix level, already aggregated by the caller in a shared pass.
+    """
     prefix: dict[int, str] = {s: "" for s in quota}
     remaining = dict(quota)
     length = 0
     while True:
         next_length = length + HEX_STEP
-        rows = keyed
-        if length:
-            rows = rows.where(
-                F.substring("_h", 1, length) == _lookup(prefix, F.col("_s"), "string")
-            )
-        counts = rows.groupBy("_s", F.substring("_h", 1, next_length).alias("_p")).count()
-        running = Window.partitionBy("_s").orderBy("_p").rowsBetween(
-            Window.unboundedPreceding, Window.currentRow
-        )
-        counts = counts.withColumn("_cum", F.sum("count").over(running))
-        boundary = (
-            counts.where(F.col("_cum") >= _lookup(remaining, F.col("_s"), "bigint"))
-            .groupBy("_s")
-            .agg(F.min_by(F.struct("_p", "count", "_cum"), F.col("_p")).alias("b"))
-            .collect()
-        )
+        if length == 0 and first_counts is not None:
+            counts = first_counts
+        else:
+            rows = keyed
+            if length:
+                rows = rows.where(
+                    F.substring("_h", 1, length) == _lookup(prefix, F.col("_s"), "string")
+                )
+            counts = rows.groupBy("_s", F.substring("_h", 1, next_length).alias("_p")).count()
         largest = 0
-        for row in boundary:
+        for row in _boundaries(counts, remaining):
             before = row.b["_cum"] - row.b["count"]
             remaining[row["_s"]] -= before
             prefix[row["_s"]] = row.b["_p"]
@@ -159,19 +174,44 @@ def holdout_split(
 
     Rows with a null ``y`` are dropped first.  Returns the input columns plus
     ``held_out``; exactly ``ceil(n * p)`` rows of every stratum are held out.
+
+    One aggregation pass counts rows per (value of ``y``, hash prefix); the
+    quantile cuts, stratum sizes and first-level cut buckets all come from
+    that small table.  A final pass flags the rows.
     """
     base = df.where(F.col(y).isNotNull())
-    cuts = quantile_cuts(base, y)
-    if not cuts:
+    h = split_hash(seed, y)
+    cells = (
+        base.groupBy(F.col(y).alias("_y"), F.substring(h, 1, HEX_STEP).alias("_p"))
+        .count()
+        .transform(materialize)
+    )
+    values = cells.groupBy("_y").agg(F.sum("count").alias("n")).limit(VALUE_TABLE_LIMIT + 1).collect()
+    if not values:
         return base.withColumn("held_out", F.lit(False))
-    keyed = base.withColumns({"_s": stratum_of(F.col(y), cuts), "_h": split_hash(seed, y)})
-    sizes = {r["_s"]: r["count"] for r in keyed.groupBy("_s").count().collect()}
+    first_counts = None
+    if len(values) <= VALUE_TABLE_LIMIT:
+        value_counts = [(float(r["_y"]), int(r["n"])) for r in values]
+        cuts = sorted(set(_interpolated_quantiles(value_counts, QUANTILE_PROBS)))
+        sizes: dict[int, int] = {}
+        for v, n in value_counts:
+            s = 1 + sum(1 for c in cuts[1:-1] if v > c)
+            sizes[s] = sizes.get(s, 0) + n
+        first_counts = cells.groupBy(stratum_of(F.col("_y"), cuts).alias("_s"), "_p").agg(
+            F.sum("count").alias("count")
+        )
+    else:
+        cuts = quantile_cuts(base, y)
+        sizes = {
+            r["_s"]: r["count"]
+            for r in base.groupBy(stratum_of(F.col(y), cuts).alias("_s")).count().collect()
+        }
+    keyed = base.withColumns({"_s": stratum_of(F.col(y), cuts), "_h": h})
     # ceil(n * p) in exact decimal arithmetic: 30 * 0.1 is 3, not 3.0000000000000004.
     share = Fraction(str(p))
     quota = {s: int(math.ceil(n * share)) for s, n in sizes.items()}
     tie = [y] + [c for c in df.columns if c != y]
-    flagged = _flag_smallest(keyed, quota, tie)
-    return flagged.drop("_s", "_h")
+    return _flag_smallest(keyed, quota, tie, first_counts).drop("_s", "_h")
 
 
 def stratum_table(df: DataFrame, p: float = 0.1, seed: int = 1, y: str = "rating") -> DataFrame:
@@ -243,20 +283,21 @@ def three_way_split(
     """Split enriched ratings into 'train', 'test' and 'validation'.
 
     Stage 1 holds out validation from all non-null ratings; stage 2 holds out
-    test from the rest (dev).  Each stage repairs cold starts.  Stage results
-    are checkpointed to the session's checkpoint folder so the second stage and
-    the final write never recompute the first.
+    test from the rest (dev).  Each stage repairs cold starts.  The flagged
+    rows of each stage and the repaired first stage are stored once in the
+    work folder: the repair reads its input four ways (training keys, held-out
+    rows, kept rows) and must not recompute the hashing for each.
     """
     cols = [c for c in ENRICHED_COLUMNS if c in enriched.columns]
     base = enriched.select(*cols).where(F.col("rating").isNotNull())
-    stage1 = cold_start_repair(
-        holdout_split(base, p_validation, seed_validation), columns=cols
-    ).checkpoint()
+    flagged1 = holdout_split(base, p_validation, seed_validation).transform(materialize)
+    stage1 = cold_start_repair(flagged1, columns=cols).transform(materialize)
     validation = stage1.where(F.col("side") == "holdout").select(
         *cols, F.lit("validation").alias("split")
     )
     dev = stage1.where(F.col("side") == "train").select(*cols)
-    stage2 = cold_start_repair(holdout_split(dev, p_test, seed_test), columns=cols).checkpoint()
+    flagged2 = holdout_split(dev, p_test, seed_test).transform(materialize)
+    stage2 = cold_start_repair(flagged2, columns=cols)
     dev_split = stage2.select(
         *cols, F.when(F.col("side") == "holdout", "test").otherwise("train").alias("split")
     )
@@ -286,11 +327,11 @@ def repair_moves(
             .alias("n_moved"),
         )
 
-    stage1 = holdout_split(base, p_validation, seed_validation).checkpoint()
+    stage1 = holdout_split(base, p_validation, seed_validation).transform(materialize)
     first = report(stage1, "validation")
     dev = cold_start_repair(stage1, columns=cols).where(F.col("side") == "train").select(*cols)
-    dev = dev.checkpoint()
-    second = report(holdout_split(dev, p_test, seed_test), "test")
+    dev = dev.transform(materialize)
+    second = report(holdout_split(dev, p_test, seed_test).transform(materialize), "test")
     return first.unionByName(second)
 
 

@@ -23,9 +23,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratecraft.sources.storage import materialize
 from ratecraft.functions.calendar import weekday_from_ts
 from ratecraft.functions.metrics import clamp
-from ratecraft.operators.effects import GENRE_MIN_COUNT, global_mean_value, maybe_broadcast
+from ratecraft.operators.effects import GENRE_MIN_COUNT, global_mean_value
 
 
 def penalty_grid(start: float = 0.0, stop: float = 10.0, step: float = 0.25) -> list[float]:
@@ -76,9 +77,9 @@ def fit_grid(
     movie = (
         train.groupBy("movie_id")
         .agg(F.sum(r - F.lit(mu)).alias("s"), F.count("*").alias("n_i"))
-        .checkpoint()
+        .transform(materialize)
     )
-    movie_b = maybe_broadcast(movie)
+    movie_b = movie
 
     def bi(k: int) -> Column:
         return F.col("s") / (F.col("n_i") + F.lit(slots[k]))
@@ -101,8 +102,8 @@ def fit_grid(
                 for k in range(len(slots))
             ]
         ).alias("bu"),
-    ).checkpoint()
-    user_b = maybe_broadcast(user.select("user_id", "bu"))
+    ).transform(materialize)
+    user_b = user.select("user_id", "bu")
 
     groups = (
         train.withColumn("day_of_week", weekday_from_ts("ts"))
@@ -116,7 +117,7 @@ def fit_grid(
                 for k in range(len(slots))
             ],
         )
-        .checkpoint()
+        .transform(materialize)
     )
     wd_rows = (
         groups.groupBy("day_of_week")
@@ -155,15 +156,15 @@ def fit_grid(
         "n",
         F.when(big, F.col("num0") / F.col("n")).alias("g0"),
         F.array(*[g(k) for k in range(len(slots))]).alias("g"),
-    ).checkpoint()
+    ).transform(materialize)
     return GridFit(mu, slots, movie, user, weekday0, weekday, weekday_n, genre)
 
 
 def _joined(fit: GridFit, df: DataFrame) -> DataFrame:
-    genre = maybe_broadcast(fit.genre.select(F.col("genres").alias("_genres"), "g0", "g"))
+    genre = fit.genre.select(F.col("genres").alias("_genres"), "g0", "g")
     return (
-        df.join(maybe_broadcast(fit.movie), "movie_id", "left")
-        .join(maybe_broadcast(fit.user.select("user_id", "bu")), "user_id", "left")
+        df.join(fit.movie, "movie_id", "left")
+        .join(fit.user.select("user_id", "bu"), "user_id", "left")
         .join(genre, df["genres"].eqNullSafe(genre["_genres"]), "left")
         .withColumn("day_of_week", weekday_from_ts("ts"))
     )

@@ -34,15 +34,19 @@ def persist_splits(spark: SparkSession, path: str, build) -> DataFrame:
 
 
 def check_no_unseen(splits: DataFrame) -> None:
-    """Fail if a test or validation row has a user or movie unseen on its training side."""
+    """Fail if a test or validation row has a user or movie unseen on its training side.
+
+    All four anti joins run as one job.
+    """
     train = splits.where(F.col("split") == "train")
     dev = splits.where(F.col("split") != "validation")
-    bad = 0
-    for part, fit in (("test", train), ("validation", dev)):
-        rows = splits.where(F.col("split") == part)
+    unseen = None
+    for name, fit in (("test", train), ("validation", dev)):
+        rows = splits.where(F.col("split") == name)
         for key in ("user_id", "movie_id"):
-            bad += rows.join(fit.select(key).distinct(), key, "left_anti").limit(1).count()
-    if bad:
+            missing = rows.join(fit.select(key).distinct(), key, "left_anti").select(key)
+            unseen = missing if unseen is None else unseen.unionByName(missing, allowMissingColumns=True)
+    if unseen.limit(1).count():
         raise AssertionError("split has holdout rows with a user or movie unseen in training")
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ratecraft.sources.storage import materialize
 from ratecraft.functions.metrics import clamp, rmse
 from ratecraft.operators.effects import (
     AdditiveModel,
@@ -126,7 +127,7 @@ def movie_effect_job(spark: SparkSession, data_dir: str, lam: float = 0.0) -> Da
 def user_effect_job(spark: SparkSession, data_dir: str, lam: float = 0.0) -> DataFrame:
     train = split_run(spark, data_dir).train
     mu = global_mean_value(train)
-    movie = movie_effect(train, mu, lam).checkpoint()
+    movie = movie_effect(train, mu, lam).transform(materialize)
     return user_effect(train, mu, movie, lam)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratecraft.sources.storage import materialize
 from ratecraft.functions.calendar import with_calendar
 from ratecraft.operators.split import (
     cold_start_repair,
@@ -25,7 +26,7 @@ def holdout_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cold_start_repair_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holdout above with cold starts moved back: ``side`` train/holdout."""
-    flagged = holdout_split(read_ratings(spark, data_dir), 0.1, 1).checkpoint()
+    flagged = holdout_split(read_ratings(spark, data_dir), 0.1, 1).transform(materialize)
     return cold_start_repair(flagged, columns=RATING_COLS)
 
 

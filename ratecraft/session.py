@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -53,6 +54,14 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+NAMESPACE_CONF = "spark.ratecraft.namespace"
+
+
+def namespace(spark: SparkSession) -> str:
+    """Runs in different namespaces never share stored results (default 'default')."""
+    return spark.conf.get(NAMESPACE_CONF, "default") or "default"
+
+
 def job_folder(spark: SparkSession, job: str, *identity: object) -> str:
     """A folder for one job's output, keyed by what the output depends on.
 
@@ -60,4 +69,9 @@ def job_folder(spark: SparkSession, job: str, *identity: object) -> str:
     parameter gets a different folder, so a rerun reuses only matching output.
     """
     digest = hashlib.sha1("\x1f".join(map(str, identity)).encode("utf-8")).hexdigest()[:16]
-    return f"{work_root(spark)}/ratecraft/{job}/{digest}"
+    return f"{work_root(spark)}/ratecraft/{namespace(spark)}/{job}/{digest}"
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A fresh folder for intermediate tables of one run."""
+    return f"{work_root(spark)}/ratecraft/{namespace(spark)}/_intermediate/{uuid.uuid4().hex}"

@@ -99,3 +99,21 @@ def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
             status = files.next()
             parts.append(f"{status.getPath()}:{status.getLen()}:{status.getModificationTime()}")
     return "|".join(sorted(parts))
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to a fresh folder under the work root and read it back.
+
+    Cuts the lineage like a reliable checkpoint but computes ``df`` only once
+    (an RDD checkpoint recomputes it) and stores it as compressed Parquet.  If
+    an executor is lost later, tasks re-read the stored files instead of
+    recomputing the plan.
+    """
+    from ratecraft.session import scratch_folder
+
+    spark = df.sparkSession
+    path = scratch_folder(spark)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
