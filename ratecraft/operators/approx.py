@@ -1,6 +1,6 @@
 """Approximate profiles for very large rating tables.
 
-Sketches keep memory per task constant however many rows a task reads, and
+Sketches keep memory per task bounded however many rows a task reads, and
 they merge, so partial sketches from many executors (or from earlier runs)
 combine into one estimate.
 """
@@ -10,29 +10,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# log2 of the HyperLogLog register count: 2**16 registers give a relative
-# standard error of about 0.4%.
-HLL_LG_K = 16
+# log2 of the theta sketch's nominal entries: 2**16 retained hashes give a
+# relative standard error of about 0.4%, and exact counts below that.
+THETA_LG_K = 16
 # percentile_approx accuracy: rank error at most about 1 / accuracy of the rows.
 QUANTILE_ACCURACY = 10_000
 
 
-def distinct_sketches(ratings: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
-    """One row of mergeable HyperLogLog sketches of user_id and movie_id."""
+def distinct_sketches(ratings: DataFrame, lg_k: int = THETA_LG_K) -> DataFrame:
+    """One row of mergeable theta sketches of user_id and movie_id."""
     return ratings.agg(
-        F.hll_sketch_agg("user_id", lg_k).alias("users"),
-        F.hll_sketch_agg("movie_id", lg_k).alias("movies"),
+        F.theta_sketch_agg("user_id", lg_k).alias("users"),
+        F.theta_sketch_agg("movie_id", lg_k).alias("movies"),
     )
 
 
-def estimate_distinct(sketches: DataFrame) -> DataFrame:
-    """Estimates from one or more sketch rows (the union of their inputs)."""
+def estimate_distinct(sketches: DataFrame, lg_k: int = THETA_LG_K) -> DataFrame:
+    """Estimates from one or more sketch rows (the union of their inputs).
+
+    Every estimate goes through a union, which keeps the ``2**lg_k``
+    smallest hashes of the combined input: the union of the sketches of two
+    inputs is the same sketch as that of their union, so the estimates agree.
+    """
     merged = sketches.agg(
-        F.hll_union_agg("users").alias("users"), F.hll_union_agg("movies").alias("movies")
+        F.theta_union_agg("users", lg_k).alias("users"),
+        F.theta_union_agg("movies", lg_k).alias("movies"),
     )
     return merged.select(
-        F.hll_sketch_estimate("users").alias("n_users"),
-        F.hll_sketch_estimate("movies").alias("n_movies"),
+        F.theta_sketch_estimate("users").alias("n_users"),
+        F.theta_sketch_estimate("movies").alias("n_movies"),
     )
 
 

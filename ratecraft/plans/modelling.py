@@ -195,7 +195,7 @@ def train_test_scores(run: SplitRun, penalties: list[float] | None = None, batch
     grid = penalty_grid() if penalties is None else list(penalties)
     size = batch_size or len(grid)
     batches = [grid[i : i + size] for i in range(0, len(grid), size)]
-    folder = run.folder("lambda_sweep", grid)
+    folder = run.folder("lambda_sweep", grid, size)
     parts = []
     for i, batch in enumerate(batches):
         path = f"{folder}/batch={i:04d}"

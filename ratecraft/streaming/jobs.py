@@ -16,7 +16,6 @@ from pyspark.sql import types as T
 
 from ratecraft.functions.calendar import utc_date, week_of_year, weekday_from_ts
 from ratecraft.functions.metrics import clamp
-from ratecraft.plans.context import inputs_key
 from ratecraft.plans.modelling import final_model_run, model_from_export, split_run
 from ratecraft.session import job_folder
 from ratecraft.sources.lines import parse_rating_lines, rating_lines_accepted, rating_lines_rejected
@@ -49,7 +48,9 @@ def _running_aggregate(
     values: list[str],
     *identity: object,
 ) -> DataFrame:
-    folder = job_folder(spark, job, inputs_key(spark, data_dir, table), *identity)
+    # Keyed by the table's location, not its files: a stream resumes over a
+    # growing table and only reads files it has not seen.
+    folder = job_folder(spark, job, table_path(data_dir, table), *identity)
     log = f"{folder}/changes"
     writer = aggregated.writeStream.outputMode("update").foreachBatch(batch_writer((log, lambda b: b)))
     run_available(writer, f"{folder}/checkpoint")
@@ -59,7 +60,7 @@ def _running_aggregate(
 
 def stream_ingest_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse streamed rating lines; append typed rows and quarantine the rest."""
-    folder = job_folder(spark, "stream_ingest_rating_lines", inputs_key(spark, data_dir, "rating_lines"))
+    folder = job_folder(spark, "stream_ingest_rating_lines", table_path(data_dir, "rating_lines"))
     parsed = parse_rating_lines(read_stream(spark, data_dir, "rating_lines", LINES_SCHEMA))
     writer = parsed.writeStream.foreachBatch(
         batch_writer(
