@@ -160,13 +160,22 @@ def fit_grid(
     return GridFit(mu, slots, movie, user, weekday0, weekday, weekday_n, genre)
 
 
+def _weekday_table(fit: GridFit, spark) -> DataFrame:
+    """Seven rows: day_of_week, the unpenalised d_i and the array of penalised ones."""
+    rows = [(int(k), float(fit.weekday0[k]), [float(v) for v in fit.weekday[k]]) for k in sorted(fit.weekday)]
+    return spark.createDataFrame(rows, "day_of_week int, d0 double, d array<double>")
+
+
 def _joined(fit: GridFit, df: DataFrame) -> DataFrame:
     genre = fit.genre.select(F.col("genres").alias("_genres"), "g0", "g")
+    # At most seven rows, one per weekday: a broadcast with a proven bound.
+    weekday = F.broadcast(_weekday_table(fit, df.sparkSession))
     return (
         df.join(fit.movie, "movie_id", "left")
         .join(fit.user.select("user_id", "bu"), "user_id", "left")
         .join(genre, df["genres"].eqNullSafe(genre["_genres"]), "left")
         .withColumn("day_of_week", weekday_from_ts("ts"))
+        .join(weekday, "day_of_week", "left")
     )
 
 
@@ -177,12 +186,8 @@ def grid_predictions(fit: GridFit, df: DataFrame) -> dict[str, Column]:
     + genre; steps 4 and 5 before clamping) and 'pen{k}' for slot k >= 1.
     """
     mu = F.lit(fit.mu)
-    dow = F.col("day_of_week")
-    d0 = F.element_at(
-        F.create_map(*[x for k, v in fit.weekday0.items() for x in (F.lit(int(k)), F.lit(float(v)))]),
-        dow,
-    )
-    d_pen = _array_map(fit.weekday, dow)
+    d0 = F.col("d0")
+    d_pen = F.col("d")
     bi0 = F.col("s") / F.col("n_i")
     bu = F.col("bu")
     preds = {
