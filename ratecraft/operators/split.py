@@ -179,8 +179,10 @@ def holdout_split(
     quantile cuts, stratum sizes and first-level cut buckets all come from
     that small table.  A final pass flags the rows.
     """
-    base = df.where(F.col(y).isNotNull())
-    h = split_hash(seed, y)
+    # The hash is computed once and stored with the rows: the counting pass
+    # and both flagging branches read it instead of hashing every row again.
+    base = df.where(F.col(y).isNotNull()).withColumn("_h", split_hash(seed, y)).transform(materialize)
+    h = F.col("_h")
     cells = (
         base.groupBy(F.col(y).alias("_y"), F.substring(h, 1, HEX_STEP).alias("_p"))
         .count()
@@ -188,7 +190,7 @@ def holdout_split(
     )
     values = cells.groupBy("_y").agg(F.sum("count").alias("n")).limit(VALUE_TABLE_LIMIT + 1).collect()
     if not values:
-        return base.withColumn("held_out", F.lit(False))
+        return base.drop("_h").withColumn("held_out", F.lit(False))
     first_counts = None
     if len(values) <= VALUE_TABLE_LIMIT:
         value_counts = [(float(r["_y"]), int(r["n"])) for r in values]
@@ -206,7 +208,7 @@ def holdout_split(
             r["_s"]: r["count"]
             for r in base.groupBy(stratum_of(F.col(y), cuts).alias("_s")).count().collect()
         }
-    keyed = base.withColumns({"_s": stratum_of(F.col(y), cuts), "_h": h})
+    keyed = base.withColumn("_s", stratum_of(F.col(y), cuts))
     # ceil(n * p) in exact decimal arithmetic: 30 * 0.1 is 3, not 3.0000000000000004.
     share = Fraction(str(p))
     quota = {s: int(math.ceil(n * share)) for s, n in sizes.items()}
