@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratecraft.sources.storage import materialize
+
 # log2 of the theta sketch's nominal entries: 2**16 retained hashes give a
 # relative standard error of about 0.4%, and exact counts below that.
 THETA_LG_K = 16
@@ -87,10 +89,8 @@ def approx_genre_token_counts(enriched: DataFrame, min_share: float = 0.01) -> D
     combinations are exploded into tokens, and tokens under the share are
     dropped.  The counts are exact.
     """
-    per_combo = enriched.groupBy("genres").agg(F.count("*").alias("c"))
-    total = per_combo.agg(F.sum("c").alias("total"))
+    per_combo = enriched.groupBy("genres").agg(F.count("*").alias("c")).transform(materialize)
+    total = per_combo.agg(F.sum("c")).first()[0] or 0
     tokens = per_combo.select(F.explode_outer(F.split("genres", r"\|", -1)).alias("genre"), "c")
     counts = tokens.groupBy("genre").agg(F.sum("c").alias("n"))
-    return counts.crossJoin(F.broadcast(total)).where(F.col("n") >= F.col("total") * min_share).select(
-        "genre", "n"
-    )
+    return counts.where(F.col("n") >= F.lit(total * min_share)).select("genre", "n")

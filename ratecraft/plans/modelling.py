@@ -178,9 +178,10 @@ def clamp_predictions_job(spark: SparkSession, data_dir: str, lo: float = 1.0, h
 def effect_magnitude(spark: SparkSession, data_dir: str) -> DataFrame:
     """Largest |weekday effect| and |genre effect| of the unpenalised model."""
     model = _model(spark, data_dir, None)
-    weekday = model.weekday_frame(spark).agg(F.max(F.abs("d_i")).alias("max_abs_weekday"))
-    genre = model.genre.agg(F.max(F.abs("g")).alias("max_abs_genre"))
-    return weekday.crossJoin(genre)
+    weekday = max((abs(v[0]) for v in model.weekday.values() if v[0] is not None), default=None)
+    return model.genre.agg(
+        F.lit(weekday).cast("double").alias("max_abs_weekday"), F.max(F.abs("g")).alias("max_abs_genre")
+    )
 
 
 # --- sweep, refit, validation ----------------------------------------------
@@ -333,24 +334,22 @@ def leaderboard_run(run: SplitRun) -> DataFrame:
     """The eight-row leaderboard, written as a table."""
 
     def build() -> DataFrame:
-        scores = train_test_scores(run).limit(1)
-        best = best_lambda_run(run).select(F.col("rmse").alias("step6"))
-        final = refit_and_validate_run(run).select(
-            F.col("rmse_raw").alias("step7"), F.col("rmse_clamped").alias("step8")
-        )
-        wide = scores.crossJoin(best).crossJoin(final)
-        return wide.select(
-            F.inline(
-                F.array(
-                    *[
-                        F.struct(
-                            F.lit(i).alias("step"), F.lit(METHODS[i]).alias("method"), F.col(f"step{i}").alias("rmse")
-                        )
-                        for i in range(1, 9)
-                    ]
+        def rows(df: DataFrame, steps: dict[int, str]) -> DataFrame:
+            return df.select(
+                F.inline(
+                    F.array(
+                        *[
+                            F.struct(F.lit(i).alias("step"), F.lit(METHODS[i]).alias("method"), F.col(c).alias("rmse"))
+                            for i, c in steps.items()
+                        ]
+                    )
                 )
             )
-        )
+
+        first = rows(train_test_scores(run).limit(1), {i: f"step{i}" for i in range(1, 6)})
+        best = rows(best_lambda_run(run), {6: "rmse"})
+        final = rows(refit_and_validate_run(run), {7: "rmse_raw", 8: "rmse_clamped"})
+        return first.unionByName(best).unionByName(final)
 
     return write_once(run.spark, run.folder("model_leaderboard"), build, LEADERBOARD_SCHEMA)
 

@@ -93,12 +93,12 @@ def stream_movie_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     state = _running_aggregate(
         spark, data_dir, "stream_movie_effect", "ratings", sums, ["movie_id"], ["n", "s"]
     )
-    mu = state.agg((F.sum("s") / F.sum("n")).alias("mu"))
-    return state.crossJoin(F.broadcast(mu)).select(
+    mu = state.agg(F.sum("s") / F.sum("n")).first()[0]
+    return state.select(
         "movie_id",
         "n",
         (F.col("s") / F.col("n")).alias("avg_rating"),
-        (F.col("s") / F.col("n") - F.col("mu")).alias("b_i"),
+        (F.col("s") / F.col("n") - F.lit(mu)).alias("b_i"),
     )
 
 
