@@ -176,3 +176,22 @@ def popularity_histogram(df: DataFrame, key: str = "movie_id", width: int = 5000
     counts = df.groupBy(key).count()
     bucket = (F.bround(F.col("count") / F.lit(float(width)), 0) * width).cast("bigint")
     return counts.groupBy(bucket.alias("bucket")).agg(F.count("*").alias("n_movies"))
+
+
+def rating_scale_by_year(df: DataFrame) -> DataFrame:
+    """Per UTC year of rating time: rows, mean rating and share of half-star ratings.
+
+    Shows when half stars entered the rating scale; rows with a null rating or
+    a date outside years 1 to 9999 are left out.
+    """
+    dated = df.where(F.col("rating").isNotNull()).withColumn("year", F.year(utc_date("ts")))
+    half = F.col("rating") != F.floor("rating")
+    return (
+        dated.where(F.col("year").isNotNull())
+        .groupBy("year")
+        .agg(
+            F.count("*").alias("n"),
+            F.avg("rating").alias("avg_rating"),
+            (F.count_if(half) / F.count("*")).alias("half_star_share"),
+        )
+    )

@@ -68,6 +68,13 @@ def user_activity_range(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.count_range(train_rows(spark, data_dir), "user_id")
 
 
+def rating_scale_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly mean rating and half-star share over all ratings."""
+    from ratecraft.sources.tables import read_ratings
+
+    return profile.rating_scale_by_year(read_ratings(spark, data_dir))
+
+
 def popularity_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.popularity_histogram(train_rows(spark, data_dir))
 
@@ -141,3 +148,7 @@ POPULARITY_HISTOGRAM_SQL = (
     _S + "SELECT CAST(round_even(c / 5000.0, 0) * 5000 AS BIGINT) AS bucket, count(*) AS n_movies "
     "FROM (SELECT count(*) AS c FROM train GROUP BY movie_id) GROUP BY bucket"
 )
+RATING_SCALE_BY_YEAR_SQL = f"""SELECT year(d) AS year, count(*) AS n, avg(rating) AS avg_rating,
+       count(*) FILTER (WHERE rating <> floor(rating)) / count(*) AS half_star_share
+FROM (SELECT rating, {_DATE} AS d FROM ratings WHERE rating IS NOT NULL)
+WHERE d IS NOT NULL GROUP BY year(d)"""
