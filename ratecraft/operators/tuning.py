@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from ratecraft.sources.storage import materialize
 from ratecraft.functions.calendar import weekday_from_ts
 from ratecraft.functions.metrics import clamp
-from ratecraft.operators.effects import GENRE_MIN_COUNT, global_mean_value
+from ratecraft.operators.effects import GENRE_MIN_COUNT
 
 
 def penalty_grid(start: float = 0.0, stop: float = 10.0, step: float = 0.25) -> list[float]:
@@ -72,13 +72,16 @@ def fit_grid(
     uses the penalised ones of the same slot (the final fit's form).
     """
     slots = [0.0] + [float(x) for x in penalties]
-    mu = global_mean_value(train)
     r = F.col("rating")
-    movie = (
+    # One pass gives the per-movie sums; the global mean follows from that
+    # small stored table (sum of sums / sum of counts) without another pass.
+    movie_sums = (
         train.groupBy("movie_id")
-        .agg(F.sum(r - F.lit(mu)).alias("s"), F.count("*").alias("n_i"))
+        .agg(F.sum(r).alias("sr"), F.count("*").alias("n_i"))
         .transform(materialize)
     )
+    mu = movie_sums.agg(F.sum("sr") / F.sum("n_i")).first()[0]
+    movie = movie_sums.select("movie_id", (F.col("sr") - F.col("n_i") * F.lit(mu)).alias("s"), "n_i")
     movie_b = movie
 
     def bi(k: int) -> Column:
@@ -151,12 +154,13 @@ def fit_grid(
         num = F.col("num0") if genre_residual == "unpenalised" or k == 0 else F.col(f"num{k}")
         return F.when(big, (num / F.col("n")) / (F.col("n") + F.lit(slots[k]))).otherwise(0.0)
 
+    # Computed from the small stored groups table when it is used.
     genre = gagg.select(
         "genres",
         "n",
         F.when(big, F.col("num0") / F.col("n")).alias("g0"),
         F.array(*[g(k) for k in range(len(slots))]).alias("g"),
-    ).transform(materialize)
+    )
     return GridFit(mu, slots, movie, user, weekday0, weekday, weekday_n, genre)
 
 
