@@ -170,7 +170,8 @@ def _weekday_table(fit: GridFit, spark) -> DataFrame:
     return spark.createDataFrame(rows, "day_of_week int, d0 double, d array<double>")
 
 
-def _joined(fit: GridFit, df: DataFrame) -> DataFrame:
+def scoring_rows(fit: GridFit, df: DataFrame) -> DataFrame:
+    """Rows of ``df`` with every effect of ``fit`` attached, ready for ``grid_predictions``."""
     genre = fit.genre.select(F.col("genres").alias("_genres"), "g0", "g")
     # At most seven rows, one per weekday: a broadcast with a proven bound.
     weekday = F.broadcast(_weekday_table(fit, df.sparkSession))
@@ -184,7 +185,7 @@ def _joined(fit: GridFit, df: DataFrame) -> DataFrame:
 
 
 def grid_predictions(fit: GridFit, df: DataFrame) -> dict[str, Column]:
-    """Prediction columns over ``_joined`` rows.
+    """Prediction columns over ``scoring_rows`` rows.
 
     Keys: 'step1'..'step5' (unpenalised mean, + movie, + user, + weekday,
     + genre; steps 4 and 5 before clamping) and 'pen{k}' for slot k >= 1.
@@ -213,7 +214,7 @@ def score_grid(fit: GridFit, test: DataFrame, lo: float = 1.0, hi: float = 5.0)
     All RMSEs come from one aggregation over the scored rows; an RMSE is null
     when any of its predictions is null.
     """
-    rows = _joined(fit, test)
+    rows = scoring_rows(fit, test)
     preds = grid_predictions(fit, rows)
     y = F.col("rating")
 

@@ -24,16 +24,28 @@ from ratecraft.operators.effects import (
     predict,
     user_effect,
 )
+from ratecraft.operators.split import three_way_split
 from ratecraft.operators.tuning import (
     best_lambda,
     fit_grid,
+    grid_predictions,
     penalty_grid,
     score_grid,
+    scoring_rows,
     sweep_table,
 )
-from ratecraft.plans.context import part, split_folder, splits
+from ratecraft.plans.context import (
+    SPLIT_PARAMS,
+    check_no_unseen,
+    inputs_key,
+    part,
+    persist_splits,
+    split_folder,
+    splits,
+)
+from ratecraft.plans.ingest import build_joined_ratings
 from ratecraft.session import job_folder
-from ratecraft.sources.storage import write_once
+from ratecraft.sources.storage import is_complete, write_once
 
 DEFAULT_LAMBDA = 4.0
 SCORES_SCHEMA = T.StructType(
@@ -222,10 +234,15 @@ def best_lambda_run(run: SplitRun) -> DataFrame:
     return best_lambda(lambda_sweep_run(run))
 
 
+def chosen_lambda(run: SplitRun) -> float:
+    """The best penalty of the stored sweep (the default if every RMSE is null)."""
+    best = best_lambda_run(run).first()
+    return float(best["lam"]) if best is not None else DEFAULT_LAMBDA
+
+
 def final_model_run(run: SplitRun) -> DataFrame:
     """The penalised model refitted on dev with the best penalty, as an effects table."""
-    best = best_lambda_run(run).first()
-    lam = float(best["lam"]) if best is not None else DEFAULT_LAMBDA
+    lam = chosen_lambda(run)
 
     def build() -> DataFrame:
         fit = fit_grid(run.dev, [lam], genre_residual="penalised")
@@ -282,17 +299,14 @@ def scored_validation_run(run: SplitRun) -> DataFrame:
         rows = run.validation.select("user_id", "movie_id", "rating", "ts", "genres")
         return predict(model, rows).withColumn("pred_clamped", clamp("pred")).drop("genres")
 
-    return write_once(run.spark, run.folder("score_validation", export.inputFiles()[:1]), build, SCORED_SCHEMA)
+    return write_once(run.spark, run.folder("score_validation", chosen_lambda(run)), build, SCORED_SCHEMA)
 
 
 def refit_and_validate_run(run: SplitRun) -> DataFrame:
-    export = final_model_run(run)
-    lam = best_lambda_run(run).first()
-    lam_value = float(lam["lam"]) if lam is not None else DEFAULT_LAMBDA
+    """Validation RMSE of the refitted model, raw and clamped, with its penalty."""
     scored = scored_validation_run(run)
-    del export
     return scored.agg(
-        F.lit(lam_value).alias("lam"),
+        F.lit(chosen_lambda(run)).alias("lam"),
         rmse("rating", "pred").alias("rmse_raw"),
         rmse("rating", "pred_clamped").alias("rmse_clamped"),
     )
@@ -300,10 +314,8 @@ def refit_and_validate_run(run: SplitRun) -> DataFrame:
 
 def unpenalised_ranges(run: SplitRun) -> DataFrame:
     """Min and max unclamped prediction of steps 4 and 5 over test."""
-    from ratecraft.operators.tuning import _joined, grid_predictions
-
     fit = fit_grid(run.train, [])
-    rows = _joined(fit, run.test)
+    rows = scoring_rows(fit, run.test)
     preds = grid_predictions(fit, rows)
     one = rows.agg(
         *[F.min(preds[s]).alias(f"{s}_min") for s in ("step4", "step5")],
@@ -401,11 +413,6 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_archive_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """From raw line files: parse, join, split, fit, tune, validate, leaderboard."""
-    from ratecraft.plans.context import inputs_key, persist_splits, SPLIT_PARAMS, check_no_unseen
-    from ratecraft.plans.ingest import build_joined_ratings
-    from ratecraft.operators.split import three_way_split
-    from ratecraft.sources.storage import is_complete
-
     joined = build_joined_ratings(spark, data_dir)
     key = inputs_key(spark, data_dir, "rating_lines", "movie_lines")
     folder = job_folder(spark, "raw_archive_split", key, sorted(SPLIT_PARAMS.items()))
@@ -509,3 +516,16 @@ UNION ALL SELECT 'genre', genres, g, n FROM f_g"""
 SCORE_VALIDATION_SQL = (
     _M + "SELECT user_id, movie_id, rating, ts, pred, " + _clamp("pred") + " AS pred_clamped FROM final_scored"
 )
+
+from ratecraft.plans.sql import ENRICHED_CTE as _ENRICHED  # noqa: E402
+from ratecraft.plans.sql import MOVIE_LINES_PARSED as _ML  # noqa: E402
+from ratecraft.plans.sql import RATING_LINES_PARSED as _RL  # noqa: E402
+
+# The same leaderboard over ratings joined from the parsed raw lines.
+_RAW_ENRICHED = """enriched AS (
+  SELECT r.user_id, r.movie_id, r.rating, r.ts, m.title, m.genres
+  FROM rl_ok r LEFT JOIN (SELECT DISTINCT movie_id, title, genres FROM ml_ok) m ON r.movie_id = m.movie_id
+)"""
+RAW_ARCHIVE_LEADERBOARD_SQL = MODEL_LEADERBOARD_SQL.replace(
+    "WITH " + _ENRICHED, "WITH " + _RL + ",\n" + _ML + ",\n" + _RAW_ENRICHED, 1
+)

@@ -8,6 +8,7 @@ one shared, fault-tolerant location.  The library never invents that folder.
 from __future__ import annotations
 
 import hashlib
+from pathlib import Path
 import tempfile
 import uuid
 
@@ -57,6 +58,19 @@ def work_root(spark: SparkSession) -> str:
 NAMESPACE_CONF = "spark.ratecraft.namespace"
 
 
+def _code_digest() -> str:
+    """Digest of this library's source: stored results of other code versions are not reused."""
+    root = Path(__file__).resolve().parent
+    digest = hashlib.sha1()
+    for path in sorted(root.rglob("*.py")):
+        digest.update(str(path.relative_to(root)).encode("utf-8"))
+        digest.update(path.read_bytes())
+    return digest.hexdigest()[:12]
+
+
+CODE_DIGEST = _code_digest()
+
+
 def namespace(spark: SparkSession) -> str:
     """Runs in different namespaces never share stored results (default 'default')."""
     return spark.conf.get(NAMESPACE_CONF, "default") or "default"
@@ -65,10 +79,12 @@ def namespace(spark: SparkSession) -> str:
 def job_folder(spark: SparkSession, job: str, *identity: object) -> str:
     """A folder for one job's output, keyed by what the output depends on.
 
-    ``identity`` holds input paths and parameters; a different input or
-    parameter gets a different folder, so a rerun reuses only matching output.
+    ``identity`` holds input paths and parameters; a different input,
+    parameter or library version gets a different folder, so a rerun reuses
+    only output that the same code made from the same inputs.
     """
-    digest = hashlib.sha1("\x1f".join(map(str, identity)).encode("utf-8")).hexdigest()[:16]
+    key = "\x1f".join(map(str, (CODE_DIGEST,) + identity))
+    digest = hashlib.sha1(key.encode("utf-8")).hexdigest()[:16]
     return f"{work_root(spark)}/ratecraft/{namespace(spark)}/{job}/{digest}"
 
 
