@@ -1,7 +1,7 @@
 """UTC calendar columns computed from epoch seconds.
 
-All arithmetic is on integers, so neither the session time zone nor floating
-point can move a date.  Dates are proleptic Gregorian, as Spark's ``DATE`` is.
+Day arithmetic is exact for every bigint, so neither the session time zone
+nor floating point can move a date.  Dates are proleptic Gregorian, as Spark's ``DATE`` is.
 """
 
 from __future__ import annotations
@@ -19,14 +19,22 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Below this magnitude a double quotient ts / 86400 lies closer than one ulp to
+# no integer it does not equal, so its floor is exact.
+FAST_LIMIT = 2**50
+
+
 def epoch_day(ts: str | Column) -> Column:
     """floor(ts / 86400) as a bigint, exact for every bigint ``ts``.
 
-    Decimal division avoids both float rounding on huge values and the
-    truncation toward zero of integer division on negative ones.
+    Ordinary timestamps take a double division (exact below 2**50); larger
+    ones fall back to decimal division, so no value is rounded and negative
+    values are floored, not truncated.
     """
-    exact = _col(ts).cast("decimal(20,0)") / F.lit(SECONDS_PER_DAY)
-    return F.floor(exact).cast("bigint")
+    t = _col(ts)
+    fast = F.floor(t / F.lit(float(SECONDS_PER_DAY)))
+    exact = F.floor(t.cast("decimal(20,0)") / F.lit(SECONDS_PER_DAY))
+    return F.when(t.between(-FAST_LIMIT, FAST_LIMIT), fast).otherwise(exact).cast("bigint")
 
 
 def utc_date(ts: str | Column) -> Column:

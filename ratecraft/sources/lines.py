@@ -100,3 +100,24 @@ def movie_lines_accepted(parsed: DataFrame) -> DataFrame:
 
 def movie_lines_rejected(parsed: DataFrame) -> DataFrame:
     return parsed.where(~F.col("accepted")).select("line")
+
+
+def read_lines(spark, path: str) -> DataFrame:
+    """Lines of text files (one row per line) as a ``line`` column.
+
+    ``wholetext`` stays off so large files split across tasks; the text
+    reader keeps a trailing carriage return, which the parsers remove.
+    """
+    return spark.read.text(path).withColumnRenamed("value", "line")
+
+
+def read_rating_text(spark, path: str) -> tuple[DataFrame, DataFrame]:
+    """Typed ratings and rejected lines from '::'-delimited rating files."""
+    parsed = parse_rating_lines(read_lines(spark, path))
+    return rating_lines_accepted(parsed), rating_lines_rejected(parsed)
+
+
+def read_movie_text(spark, path: str) -> tuple[DataFrame, DataFrame]:
+    """Typed catalog rows and rejected lines from '::'-delimited catalog files."""
+    parsed = parse_movie_lines(read_lines(spark, path))
+    return movie_lines_accepted(parsed), movie_lines_rejected(parsed)

@@ -10,7 +10,7 @@ def _ts(y, m, d):
 
 
 def test_week_counts_from_first_of_january_and_sunday_is_zero(spark):
-    rows = [(_ts(2021, 1, 1),), (_ts(2021, 1, 3),), (_ts(2020, 12, 31),), (-1,), (10**15,)]
+    rows = [(_ts(2021, 1, 1),), (_ts(2021, 1, 3),), (_ts(2020, 12, 31),), (-1,), (10**15,), (-(9 * 10**18) - 7,)]
     df = spark.createDataFrame(rows, "ts long")
     old = spark.conf.get("spark.sql.session.timeZone")
     try:
@@ -25,4 +25,6 @@ def test_week_counts_from_first_of_january_and_sunday_is_zero(spark):
     assert got[2][:3] == (dt.date(2020, 12, 31), 53, 4)
     assert got[3][:3] == (dt.date(1969, 12, 31), 53, 3)
     assert got[4][:3] == (None, None, None)
-    assert [g[3] for g in got] == [5, 0, 4, 3, (10**15 // 86400 + 4) % 7]
+    assert got[5][:3] == (None, None, None)
+    huge = -(9 * 10**18) - 7
+    assert [g[3] for g in got] == [5, 0, 4, 3, (10**15 // 86400 + 4) % 7, (huge // 86400 + 4) % 7]

@@ -67,3 +67,26 @@ def test_rating_lines_keep_well_formed_and_give_reasons(spark):
     )
     reasons = {r.line: r.reason for r in rating_lines_rejected(parsed).collect()}
     assert reasons == {k: v for k, v in lines.items() if v is not None}
+
+
+def test_text_files_parse_like_line_tables(spark):
+    import os
+    import tempfile
+
+    from ratecraft.sources.lines import read_movie_text, read_rating_text
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    with open(os.path.join(folder, "ratings.dat"), "w", encoding="utf-8", newline="") as f:
+        f.write("1::122::5::838985046\r\n1::185::4.5::838983525\n\n2::x::3::1\n")
+    with open(os.path.join(folder, "movies.dat"), "w", encoding="utf-8", newline="") as f:
+        f.write("1::Toy Story (1995)::Adventure|Animation\n2::Title: With Colon (1997)::Drama::Extra\nbad line\n")
+    ratings, rejected = read_rating_text(spark, os.path.join(folder, "ratings.dat"))
+    assert sorted(tuple(r) for r in ratings.collect()) == [(1, 122, 5.0, 838985046), (1, 185, 4.5, 838983525)]
+    assert sorted(r.reason for r in rejected.collect()) == ["bad_value", "field_count"]
+    movies, bad = read_movie_text(spark, os.path.join(folder, "movies.dat"))
+    got = {r.movie_id: (r.title, r.genres) for r in movies.collect()}
+    assert got == {
+        1: ("Toy Story (1995)", "Adventure|Animation"),
+        2: ("Title: With Colon (1997)", "Drama::Extra"),
+    }
+    assert [r.line for r in bad.collect()] == ["bad line"]
