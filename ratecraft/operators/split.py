@@ -16,7 +16,10 @@ aggregation; running totals over that small table locate the one prefix
 bucket that straddles the cut.  Rows left of it are held out, rows right of it
 are not, and only the rows inside it (about n / 4096 of a stratum) are ranked
 exactly.  If that bucket is still large the search refines by the next three
-hex digits, so the ranked remainder stays small at any data size.
+hex digits, so the ranked remainder stays small at any data size.  Copies of
+one row (equal hashes) are ranked once as a group and re-emitted in bounded
+chunks, so even a row repeated across a third of the data never lands in one
+task.
 """
 
 from __future__ import annotations
@@ -32,8 +35,10 @@ from ratecraft.operators.enrich import ENRICHED_COLUMNS, RATING_COLUMNS
 
 QUANTILE_PROBS = (0.0, 0.25, 0.5, 0.75, 1.0)
 HEX_STEP = 3
-# Rows of one stratum that may be ranked exactly in a single window task.
+# Rows of one stratum's cut bucket below which the prefix search stops refining.
 EXACT_RANK_LIMIT = 1_000_000
+# Copies of one row emitted by one task when a cut bucket is expanded again.
+COPY_CHUNK = 100_000
 # Distinct target values that may be summarised on the driver; beyond this the
 # quantiles come from Spark's exact percentile aggregate.
 VALUE_TABLE_LIMIT = 10_000
@@ -157,16 +162,43 @@ def _flag_smallest(
     p = F.substring("_h", 1, length)
     bound = _lookup(prefix, F.col("_s"), "string")
     outside = keyed.where(p != bound).withColumn("held_out", p < bound)
-    rank = Window.partitionBy("_s").orderBy("_h", *tie_order)
-    inside = (
-        keyed.where(p == bound)
-        .withColumn("_rn", F.row_number().over(rank))
-        .withColumn("held_out", F.col("_rn") <= _lookup(remaining, F.col("_s"), "bigint"))
-        .drop("_rn")
-    )
+    inside = _take_from_bucket(keyed.where(p == bound), remaining, tie_order)
     return outside.unionByName(inside)
 
 
+def _take_from_bucket(bucket: DataFrame, remaining: dict[int, int], tie_order: list[str]) -> DataFrame:
+    """Flag the first ``remaining[s]`` rows of each stratum's cut bucket, in hash order.
+
+    Copies of one row share a hash, so no prefix refinement can split them and
+    they may be a large share of all rows.  The bucket is therefore reduced to
+    distinct rows with their multiplicity (copies collapse map-side), the
+    few distinct rows are ranked, and each row's copies are emitted again in
+    chunks of at most ``COPY_CHUNK``, spread over the cluster, with the right
+    number of them held out.  No task ever holds a whole group of copies.
+    """
+    cols = [c for c in bucket.columns]
+    distinct = bucket.groupBy(*cols).agg(F.count("*").alias("_c"))
+    order = Window.partitionBy("_s").orderBy("_h", *tie_order).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    before = F.coalesce(F.sum("_c").over(order), F.lit(0))
+    want = _lookup(remaining, F.col("_s"), "bigint")
+    ranked = distinct.withColumn(
+        "_take", F.least(F.col("_c"), F.greatest(want - before, F.lit(0)))
+    )
+    chunk = F.lit(COPY_CHUNK)
+    chunks = ranked.withColumn(
+        "_k", F.explode(F.sequence(F.lit(0), F.floor((F.col("_c") - 1) / chunk).cast("bigint")))
+    ).repartition("_h", "_k")
+    size = F.least(chunk, F.col("_c") - F.col("_k") * chunk)
+    held = F.least(size, F.greatest(F.col("_take") - F.col("_k") * chunk, F.lit(0)))
+    flags = F.concat(
+        F.array_repeat(F.lit(True), held.cast("int")),
+        F.array_repeat(F.lit(False), (size - held).cast("int")),
+    )
+    return chunks.select(*cols, F.explode(flags).alias("held_out"))
+
+
 def holdout_split(
     df: DataFrame, p: float = 0.1, seed: int = 1, y: str = "rating"
 ) -> DataFrame:

@@ -80,3 +80,35 @@ def test_three_way_split_laws(spark, data_root):
         rows = split.where(F.col("split") == part)
         for key in ("user_id", "movie_id"):
             assert rows.join(fit.select(key).distinct(), key, "left_anti").count() == 0
+
+
+def test_many_copies_of_one_row_are_split_exactly(spark, monkeypatch):
+    from ratecraft.operators import split
+
+    # Small chunks and a small rank limit exercise the chunked re-emission.
+    monkeypatch.setattr(split, "COPY_CHUNK", 7)
+    monkeypatch.setattr(split, "EXACT_RANK_LIMIT", 10)
+    rows = [(1, 1, 4.0, 100)] * 300 + [(u, u % 7, float(1 + u % 5), u) for u in range(2, 200)]
+    df = spark.createDataFrame(rows, "user_id long, movie_id long, rating double, ts long")
+    flagged = holdout_split(df, 0.3, 1)
+    assert _multiset(flagged) == Counter(rows)
+    cuts = quantile_cuts(df)
+    strata = Counter()
+    held = Counter()
+    for r in flagged.collect():
+        s = 1 + sum(1 for c in cuts[1:-1] if r.rating > c)
+        strata[s] += 1
+        held[s] += r.held_out
+    for s, n in strata.items():
+        assert held[s] == math.ceil(n * 3 / 10)
+
+
+def test_a_stratum_of_identical_rows_is_cut_inside_the_copy_group(spark, monkeypatch):
+    from ratecraft.operators import split
+
+    monkeypatch.setattr(split, "COPY_CHUNK", 7)
+    rows = [(1, 1, 4.0, 100)] * 300
+    df = spark.createDataFrame(rows, "user_id long, movie_id long, rating double, ts long")
+    flagged = holdout_split(df, 0.3, 1).collect()
+    assert len(flagged) == 300
+    assert sum(r.held_out for r in flagged) == 90
