@@ -10,6 +10,9 @@ from ratecraft.plans.ingest import load_movie_lines
 from ratecraft.session import job_folder
 from ratecraft.sources.storage import write_once
 from ratecraft.sources.tables import read_movies, read_ratings
+from ratecraft.plans.sql import (
+    WITH_LINES as _L,
+)
 
 
 def rating_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +50,6 @@ def merge_catalog_release(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- DuckDB statements of the expected results ------------------------------
 
-from ratecraft.plans.sql import WITH_LINES as _L  # noqa: E402
 
 RATING_QUALITY_REPORT_SQL = """SELECT 'null_rating' AS check_name, count(*) FILTER (WHERE rating IS NULL) AS n FROM ratings
 UNION ALL SELECT 'off_scale', count(*) FILTER (WHERE rating IS NOT NULL

@@ -26,6 +26,9 @@ from ratecraft.sources.tables import (
     read_ratings,
     read_table,
 )
+from ratecraft.plans.sql import (
+    WITH_LINES as _L,
+)
 
 RATING_REJECT_SCHEMA = T.StructType(
     [T.StructField("line", T.StringType()), T.StructField("reason", T.StringType())]
@@ -121,7 +124,6 @@ def append_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- DuckDB statements of the expected results ------------------------------
 
-from ratecraft.plans.sql import WITH_LINES as _L  # noqa: E402
 
 LOAD_RATING_LINES_SQL = _L + "SELECT user_id, movie_id, rating, ts FROM rl_ok"
 RATING_LINE_REJECTS_SQL = _L + "SELECT line, reason FROM rl_bad"

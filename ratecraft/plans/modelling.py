@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ratecraft.sources.storage import materialize
 from ratecraft.functions.metrics import clamp, rmse
 from ratecraft.operators.effects import (
     AdditiveModel,
@@ -45,7 +44,19 @@ from ratecraft.plans.context import (
 )
 from ratecraft.plans.ingest import build_joined_ratings
 from ratecraft.session import job_folder
-from ratecraft.sources.storage import is_complete, write_once
+from ratecraft.sources.storage import is_complete, materialize, write_once
+from ratecraft.plans.sql import (
+    ENRICHED_CTE as _ENRICHED,
+    MOVIE_LINES_PARSED as _ML,
+    RATING_LINES_PARSED as _RL,
+    WITH_MODEL as _M,
+    WITH_SPLITS as _S,
+    clamp_sql as _clamp,
+    penalised_effects as _pen,
+    plain_effects as _plain,
+    rmse_sql as _rmse,
+    scored as _scored,
+)
 
 DEFAULT_LAMBDA = 4.0
 SCORES_SCHEMA = T.StructType(
@@ -426,13 +437,6 @@ def raw_archive_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- DuckDB statements of the expected results ------------------------------
 # The plain form: one fit per penalty via a cross join with the grid.
 
-from ratecraft.plans.sql import WITH_MODEL as _M  # noqa: E402
-from ratecraft.plans.sql import WITH_SPLITS as _S  # noqa: E402
-from ratecraft.plans.sql import clamp_sql as _clamp  # noqa: E402
-from ratecraft.plans.sql import penalised_effects as _pen  # noqa: E402
-from ratecraft.plans.sql import plain_effects as _plain  # noqa: E402
-from ratecraft.plans.sql import rmse_sql as _rmse  # noqa: E402
-from ratecraft.plans.sql import scored as _scored  # noqa: E402
 
 _UNPEN = _S.rstrip() + "," + _plain("train", "u") + "\n"
 _PEN4 = _S.rstrip() + "," + _pen("train", "p", "4") + "\n"
@@ -517,9 +521,6 @@ SCORE_VALIDATION_SQL = (
     _M + "SELECT user_id, movie_id, rating, ts, pred, " + _clamp("pred") + " AS pred_clamped FROM final_scored"
 )
 
-from ratecraft.plans.sql import ENRICHED_CTE as _ENRICHED  # noqa: E402
-from ratecraft.plans.sql import MOVIE_LINES_PARSED as _ML  # noqa: E402
-from ratecraft.plans.sql import RATING_LINES_PARSED as _RL  # noqa: E402
 
 # The same leaderboard over ratings joined from the parsed raw lines.
 _RAW_ENRICHED = """enriched AS (

@@ -6,6 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratecraft.operators import profile
 from ratecraft.plans.context import dev_rows, train_rows
+from ratecraft.plans.sql import (
+    DATE as _DATE,
+    WEEK as _WEEK,
+    WITH_SPLITS as _S,
+)
 
 
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,9 +86,6 @@ def popularity_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- DuckDB statements of the expected results ------------------------------
 
-from ratecraft.plans.sql import WEEK as _WEEK  # noqa: E402
-from ratecraft.plans.sql import DATE as _DATE  # noqa: E402
-from ratecraft.plans.sql import WITH_SPLITS as _S  # noqa: E402
 
 TABLE_SHAPE_SQL = _S + "SELECT count(*) AS n_rows, 6 AS n_columns FROM dev"
 RATING_VALUE_COUNTS_SQL = (

@@ -15,6 +15,12 @@ from ratecraft.operators.split import (
 )
 from ratecraft.plans.context import SPLIT_PARAMS, enriched, splits
 from ratecraft.sources.tables import read_ratings
+from ratecraft.plans.sql import (
+    DATE as _DATE,
+    WEEK as _WEEK,
+    WITH_SPLITS as _S,
+)
+from ratecraft.plans.sql import _holdout_stage
 
 RATING_COLS = ["user_id", "movie_id", "rating", "ts"]
 
@@ -87,10 +93,6 @@ def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- DuckDB statements of the expected results ------------------------------
 
-from ratecraft.plans.sql import DATE as _DATE  # noqa: E402
-from ratecraft.plans.sql import WEEK as _WEEK  # noqa: E402
-from ratecraft.plans.sql import WITH_SPLITS as _S  # noqa: E402
-from ratecraft.plans.sql import _holdout_stage  # noqa: E402
 
 _RATINGS_ONLY = (
     "WITH rsrc AS (SELECT user_id, movie_id, rating, ts, CAST(NULL AS VARCHAR) AS title, "

@@ -22,6 +22,14 @@ from ratecraft.sources.lines import parse_rating_lines, rating_lines_accepted, r
 from ratecraft.sources.storage import is_folder
 from ratecraft.sources.tables import LINES_SCHEMA, RATINGS_SCHEMA, table_path
 from ratecraft.streaming.sinks import batch_writer, latest_per_key, read_batches, run_available
+from ratecraft.plans.sql import (
+    DATE as _DATE,
+    DOW as _DOW,
+    RATING_LINES_PARSED as _RL,
+    WEEK as _WEEK,
+    WITH_MODEL as _M,
+    clamp_sql as _clamp,
+)
 
 
 def read_stream(spark: SparkSession, data_dir: str, table: str, schema: T.StructType) -> DataFrame:
@@ -185,12 +193,6 @@ def stream_prediction_error(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- DuckDB statements of the final results (the whole table as one batch) --
 
-from ratecraft.plans.sql import DATE as _DATE  # noqa: E402
-from ratecraft.plans.sql import WEEK as _WEEK  # noqa: E402
-from ratecraft.plans.sql import WITH_MODEL as _M  # noqa: E402
-from ratecraft.plans.sql import RATING_LINES_PARSED as _RL  # noqa: E402
-from ratecraft.plans.sql import DOW as _DOW  # noqa: E402
-from ratecraft.plans.sql import clamp_sql as _clamp  # noqa: E402
 
 STREAM_INGEST_RATING_LINES_SQL = "WITH " + _RL + "\nSELECT user_id, movie_id, rating, ts FROM rl_ok"
 STREAM_RATING_DISTRIBUTION_SQL = "SELECT rating, count(*) AS n FROM ratings GROUP BY rating"
