@@ -26,6 +26,18 @@ def _strip_leading_bom(c: Column) -> Column:
     return F.regexp_replace(c, r"\A\x{FEFF}", "")
 
 
+def _split_once(lines: DataFrame, line: str, fields: Column, name: str) -> DataFrame:
+    """``line`` and its split ``fields`` as column ``name``, computed once per line.
+
+    The split goes through a one-element ``inline``: a generator's output is
+    read by later expressions instead of being inlined into each of them, so
+    the field checks and casts below do not repeat the split per field.
+    """
+    return lines.select(
+        F.inline(F.array(F.struct(F.col(line).alias("line"), fields.alias(name))))
+    )
+
+
 def _as_long(text: Column, pattern: str) -> Column:
     """bigint of ``text`` when it matches ``pattern`` and fits 64 bits, else null."""
     return F.when(text.rlike(pattern), text.try_cast("bigint"))
@@ -39,14 +51,14 @@ def parse_rating_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     decimal and ts an integer (values are not range-checked).  ``reason`` is
     'field_count' or 'bad_value'.
     """
-    text = _strip_trailing_cr(F.col(line))
-    fields = F.split(text, "::", -1)
+    split_lines = _split_once(lines, line, F.split(_strip_trailing_cr(F.col(line)), "::", -1), "_f")
+    fields = F.col("_f")
     user = F.get(fields, 0)
     movie = F.get(fields, 1)
     rating = F.get(fields, 2)
     ts = F.get(fields, 3)
-    parsed = lines.select(
-        F.col(line).alias("line"),
+    parsed = split_lines.select(
+        "line",
         F.size(fields).alias("_n"),
         _as_long(user, ID_FORMAT).alias("user_id"),
         _as_long(movie, ID_FORMAT).alias("movie_id"),
@@ -83,11 +95,13 @@ def parse_movie_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     genres.  A line is accepted when its id is plain digits fitting 64 bits.
     Title and genres are kept exactly as written.
     """
-    text = _strip_trailing_cr(_strip_leading_bom(F.col(line)))
-    parts = F.split(text, "::", 3)
+    parts = F.col("_p")
+    split_lines = _split_once(
+        lines, line, F.split(_strip_trailing_cr(_strip_leading_bom(F.col(line))), "::", 3), "_p"
+    )
     movie = F.get(parts, 0)
-    return lines.select(
-        F.col(line).alias("line"),
+    return split_lines.select(
+        "line",
         _as_long(movie, ID_FORMAT).alias("movie_id"),
         F.coalesce(F.get(parts, 1), F.lit("")).alias("title"),
         F.coalesce(F.get(parts, 2), F.lit("")).alias("genres"),
