@@ -8,7 +8,8 @@ so a job stopped half-way through a write is simply rerun.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -58,6 +59,28 @@ def write_parquet(
     writer.parquet(path)
 
 
+# Folders created by ``materialize`` inside the innermost open scratch scope.
+_SCOPES: list[list[str]] = []
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Delete the intermediate tables made inside the block once it succeeds.
+
+    Only folders that ``materialize`` created in this run, inside this block,
+    are removed; after a failure they are kept.
+    """
+    created: list[str] = []
+    _SCOPES.append(created)
+    try:
+        yield
+    finally:
+        _SCOPES.pop()
+    for path in created:
+        fs, p = _fs_path(spark, path)
+        fs.delete(p, True)
+
+
 def write_once(
     spark: SparkSession,
     path: str,
@@ -73,10 +96,13 @@ def write_once(
     DataFrame's), so later stages start from stored data, not from lineage.
     """
     if not is_complete(spark, path):
-        df = build()
-        if schema is None:
-            schema = df.schema
-        write_parquet(df, path, partition_by)
+        # Intermediate tables of the build are needed only until the result
+        # is committed.
+        with scratch_scope(spark):
+            df = build()
+            if schema is None:
+                schema = df.schema
+            write_parquet(df, path, partition_by)
     elif schema is None:
         return spark.read.parquet(path)
     return read_parquet(spark, path, schema)
@@ -107,13 +133,16 @@ def materialize(df: DataFrame) -> DataFrame:
     Cuts the lineage like a reliable checkpoint but computes ``df`` only once
     (an RDD checkpoint recomputes it) and stores it as compressed Parquet.  If
     an executor is lost later, tasks re-read the stored files instead of
-    recomputing the plan.
+    recomputing the plan.  Inside ``write_once`` the table is removed once the
+    stored result is committed.
     """
     from ratecraft.session import scratch_folder
 
     spark = df.sparkSession
     path = scratch_folder(spark)
     df.write.mode("overwrite").parquet(path)
+    if _SCOPES:
+        _SCOPES[-1].append(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -109,3 +109,24 @@ def test_stream_ingest_quarantines_and_resumes(spark, data_root):
 
     assert n_first == rating_lines_accepted(parse_rating_lines(first)).count()
     assert total == rating_lines_accepted(parse_rating_lines(lines)).count()
+
+
+def test_intermediate_tables_of_a_stored_result_are_removed(spark):
+    import uuid
+
+    from ratecraft.session import NAMESPACE_CONF, work_root
+    from ratecraft.sources.storage import materialize
+
+    old = spark.conf.get(NAMESPACE_CONF, "default")
+    ns = f"scope-{uuid.uuid4().hex[:8]}"
+    spark.conf.set(NAMESPACE_CONF, ns)
+    try:
+        target = os.path.join(_scratch(), "result")
+        kept = materialize(spark.range(3))  # made outside any stored result: kept
+        table = write_once(spark, target, lambda: materialize(spark.range(10)).selectExpr("id * 2 AS x"))
+        assert sorted(r.x for r in table.collect()) == [2 * i for i in range(10)]
+        folder = work_root(spark).replace("file:", "") + f"/ratecraft/{ns}/_intermediate"
+        assert len(os.listdir(folder)) == 1
+        assert kept.count() == 3
+    finally:
+        spark.conf.set(NAMESPACE_CONF, old)
