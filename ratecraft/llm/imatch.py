@@ -29,7 +29,7 @@ _NOTHING = "0" * _DIGITS
 def _terms(text: Column) -> Column:
     """Distinct runs of letters and digits in lower case, sorted."""
     parts = F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+")
-    return F.array_sort(F.array_distinct(parts))
+    return F.sort_array(F.array_distinct(parts))
 
 
 def build_lexicon(docs: DataFrame, min_idf: float = MIN_IDF, max_idf: float = MAX_IDF) -> DataFrame:
@@ -74,7 +74,7 @@ def imatch_fingerprints(texts: DataFrame, lexicon: DataFrame, keys: Sequence[str
         words.join(F.broadcast(known), "term")
         .groupBy(*keys, "_all")
         .agg(F.collect_list(F.when(F.col("term") != "", F.xxhash64("term"))).alias("_found"))
-        .withColumn("_found", F.array_sort("_found"))
+        .withColumn("_found", F.sort_array("_found"))
     )
 
     def digits(value: Column) -> Column:
