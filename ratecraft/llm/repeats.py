@@ -225,7 +225,8 @@ def repeated_spans(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
             anchors, "gram long, context long, doc_id long, start long, passages int"
         )
     )
-    shared = found.groupBy("gram").agg(F.count("*").alias("_n")).where("_n > 1").select("gram")
+    # Stored first, so that the join can split a gram that very many texts share.
+    shared = materialize(found.groupBy("gram").agg(F.count("*").alias("_n")).where("_n > 1").select("gram"))
     shared = materialize(found.join(shared, "gram", "left_semi"))
     contexts = materialize(
         shared.groupBy("gram", "context").agg(
