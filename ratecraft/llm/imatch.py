@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -70,21 +72,30 @@ def imatch_fingerprints(texts: DataFrame, lexicon: DataFrame, keys: Sequence[str
         F.explode(F.array_union(F.array(F.lit("")), F.col("_terms"))).alias("term"),
     )
     known = lexicon.select("term").union(lexicon.sparkSession.createDataFrame([("",)], "term string"))
+
+    def chosen(term: Column, place: int, bits: int) -> Column:
+        return F.shiftrightunsigned(term, 3 * place).bitwiseAND(F.lit((1 << bits) - 1)) == 0
+
+    # Few terms are in any random part; they are gathered apart from the rest.
+    hashed = words.join(F.broadcast(known), "term").withColumn(
+        "_term", F.when(F.col("term") != "", F.xxhash64("term"))
+    )
+    in_a_part = reduce(or_, [chosen(F.col("_term"), i, bits) for i, bits in enumerate(LEXICON_PARTS)])
     found = (
-        words.join(F.broadcast(known), "term")
-        .groupBy(*keys, "_all")
-        .agg(F.collect_list(F.when(F.col("term") != "", F.xxhash64("term"))).alias("_found"))
-        .withColumn("_found", F.sort_array("_found"))
+        hashed.groupBy(*keys, "_all")
+        .agg(
+            F.collect_list("_term").alias("_found"),
+            F.collect_list(F.when(in_a_part, F.col("_term"))).alias("_parted"),
+        )
+        .withColumns({"_found": F.sort_array("_found"), "_parted": F.sort_array("_parted")})
     )
 
     def digits(value: Column) -> Column:
         return F.lpad(F.hex(value.bitwiseAND(F.lit(0xFFFFFFFF))), _DIGITS, "0")
 
     def part(place: int, bits: int) -> Column:
-        chosen = F.filter(
-            "_found", lambda t: F.shiftrightunsigned(t, 3 * place).bitwiseAND(F.lit((1 << bits) - 1)) == 0
-        )
-        return F.when(F.size(chosen) > 0, digits(F.xxhash64(chosen))).otherwise(_NOTHING)
+        terms = F.filter("_parted", lambda t: chosen(t, place, bits))
+        return F.when(F.size(terms) > 0, digits(F.xxhash64(terms))).otherwise(_NOTHING)
 
     whole = digits(F.when(F.size("_found") > 0, F.xxhash64("_found")).otherwise(F.col("_all")))
     parts = [part(i, bits) for i, bits in enumerate(LEXICON_PARTS)]
