@@ -259,12 +259,11 @@ def lambda_sweep(
 
 
 def best_lambda(sweep: DataFrame, digits: int = 6) -> DataFrame:
-    """The penalty with the least RMSE rounded to ``digits``; smaller lam wins ties."""
+    """The penalty with the least RMSE rounded to ``digits``; smaller lam wins ties.
+
+    Always one row; both columns are null if no penalty has an RMSE.
+    """
     ranked = sweep.where(F.col("rmse").isNotNull()).select(
         "lam", "rmse", F.round("rmse", digits).alias("_r")
     )
-    return (
-        ranked.agg(F.min_by(F.struct("lam", "rmse"), F.struct("_r", "lam")).alias("b"))
-        .select("b.lam", "b.rmse")
-        .where(F.col("lam").isNotNull())
-    )
+    return ranked.agg(F.min_by(F.struct("lam", "rmse"), F.struct("_r", "lam")).alias("b")).select("b.lam", "b.rmse")

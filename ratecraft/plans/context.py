@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ratecraft.operators.enrich import ENRICHED_COLUMNS, enrich_ratings
 from ratecraft.operators.split import three_way_split
 from ratecraft.session import job_folder
-from ratecraft.sources.storage import fingerprint, is_complete, write_once
+from ratecraft.sources.storage import fingerprint, path_exists, write_marker, write_once
 from ratecraft.sources.tables import SPLIT_SCHEMA, read_movies, read_ratings, table_path
 
 SPLIT_PARAMS = {"p_validation": 0.1, "p_test": 0.2, "seed_validation": 1, "seed_test": 2}
@@ -26,11 +26,18 @@ def enriched(spark: SparkSession, data_dir: str) -> DataFrame:
 def persist_splits(spark: SparkSession, path: str, build) -> DataFrame:
     """Write the split table partitioned by ``split`` once; read it back typed.
 
-    A complete folder is kept, an incomplete one is replaced.
+    A complete folder is kept, an incomplete one is replaced.  The table is
+    returned only after ``check_no_unseen`` has passed; a marker beside the data
+    records that, so a run that stopped before the check is checked later.
     """
-    return write_once(spark, path, build, schema=SPLIT_SCHEMA, partition_by=["split"]).select(
+    table = write_once(spark, path, build, schema=SPLIT_SCHEMA, partition_by=["split"]).select(
         *SPLIT_SCHEMA.fieldNames()
     )
+    checked = f"{path.rstrip('/')}/_CHECKED"
+    if not path_exists(spark, checked):
+        check_no_unseen(table)
+        write_marker(spark, checked)
+    return table
 
 
 def check_no_unseen(splits: DataFrame) -> None:
@@ -63,15 +70,11 @@ def splits(spark: SparkSession, data_dir: str, source: DataFrame | None = None,
     partitions at the scan.
     """
     folder = folder or split_folder(spark, data_dir)
-    fresh = not is_complete(spark, folder)
-    table = persist_splits(
+    return persist_splits(
         spark,
         folder,
         lambda: three_way_split(source if source is not None else enriched(spark, data_dir), **SPLIT_PARAMS),
     )
-    if fresh:
-        check_no_unseen(table)
-    return table
 
 
 def part(table: DataFrame, *names: str) -> DataFrame:

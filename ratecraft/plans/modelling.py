@@ -35,7 +35,6 @@ from ratecraft.operators.tuning import (
 )
 from ratecraft.plans.context import (
     SPLIT_PARAMS,
-    check_no_unseen,
     inputs_key,
     part,
     persist_splits,
@@ -44,7 +43,7 @@ from ratecraft.plans.context import (
 )
 from ratecraft.plans.ingest import build_joined_ratings
 from ratecraft.session import job_folder
-from ratecraft.sources.storage import is_complete, materialize, write_once
+from ratecraft.sources.storage import materialize, write_once
 from ratecraft.plans.sql import (
     ENRICHED_CTE as _ENRICHED,
     MOVIE_LINES_PARSED as _ML,
@@ -245,15 +244,19 @@ def best_lambda_run(run: SplitRun) -> DataFrame:
     return best_lambda(lambda_sweep_run(run))
 
 
-def chosen_lambda(run: SplitRun) -> float:
-    """The best penalty of the stored sweep (the default if every RMSE is null)."""
-    best = best_lambda_run(run).first()
-    return float(best["lam"]) if best is not None else DEFAULT_LAMBDA
+def chosen_lambda(run: SplitRun) -> float | None:
+    """The best penalty of the stored sweep; None if every RMSE is null."""
+    return best_lambda_run(run).first()["lam"]
 
 
 def final_model_run(run: SplitRun) -> DataFrame:
-    """The penalised model refitted on dev with the best penalty, as an effects table."""
+    """The penalised model refitted on dev with the best penalty, as an effects table.
+
+    Fails if no penalty could be scored: there is no best model to write then.
+    """
     lam = chosen_lambda(run)
+    if lam is None:
+        raise ValueError("no penalty has an RMSE: a test row has no prediction, so there is no best model")
 
     def build() -> DataFrame:
         fit = fit_grid(run.dev, [lam], genre_residual="penalised")
@@ -314,7 +317,12 @@ def scored_validation_run(run: SplitRun) -> DataFrame:
 
 
 def refit_and_validate_run(run: SplitRun) -> DataFrame:
-    """Validation RMSE of the refitted model, raw and clamped, with its penalty."""
+    """Validation RMSE of the refitted model, raw and clamped, with its penalty.
+
+    One row, of nulls if no penalty could be scored.
+    """
+    if chosen_lambda(run) is None:
+        return run.spark.createDataFrame([(None, None, None)], "lam double, rmse_raw double, rmse_clamped double")
     scored = scored_validation_run(run)
     return scored.agg(
         F.lit(chosen_lambda(run)).alias("lam"),
@@ -347,6 +355,10 @@ def unpenalised_ranges(run: SplitRun) -> DataFrame:
 
 
 def prediction_range_run(run: SplitRun) -> DataFrame:
+    """Range of the predictions of steps 4, 5 and 8; step 8 is null without a best model."""
+    if chosen_lambda(run) is None:
+        nothing = run.spark.createDataFrame([(8, None, None)], "step int, min_pred double, max_pred double")
+        return unpenalised_ranges(run).unionByName(nothing)
     step8 = scored_validation_run(run).agg(
         F.lit(8).alias("step"), F.min("pred").alias("min_pred"), F.max("pred").alias("max_pred")
     )
@@ -427,10 +439,7 @@ def raw_archive_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     joined = build_joined_ratings(spark, data_dir)
     key = inputs_key(spark, data_dir, "rating_lines", "movie_lines")
     folder = job_folder(spark, "raw_archive_split", key, sorted(SPLIT_PARAMS.items()))
-    fresh = not is_complete(spark, folder)
     table = persist_splits(spark, folder, lambda: three_way_split(joined, **SPLIT_PARAMS))
-    if fresh:
-        check_no_unseen(table)
     return leaderboard_run(SplitRun(spark, table, folder))
 
 

@@ -47,7 +47,7 @@ def persist_splits_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows, users, movies and unseen-key rows per split."""
+    """Rows, users, movies and unseen-key rows per split; an empty split has a row of zeros."""
     table = splits(spark, data_dir)
     sizes = table.groupBy("split").agg(
         F.count("*").alias("n_rows"),
@@ -70,9 +70,8 @@ def split_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     spark_ = table.sparkSession
     zero = spark_.range(1).select(F.lit("train").alias("split"), F.lit(0).cast("bigint").alias("n_unseen"))
     unseen_rows = zero.unionByName(unseen("test", train)).unionByName(unseen("validation", dev))
-    return sizes.join(unseen_rows, "split", "left").select(
-        "split", "n_rows", "n_users", "n_movies", F.coalesce("n_unseen", F.lit(0)).cast("bigint").alias("n_unseen")
-    )
+    counts = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("n_rows", "n_users", "n_movies", "n_unseen")]
+    return unseen_rows.join(sizes, "split", "left").select("split", *counts)
 
 
 def stratum_summary(spark: SparkSession, data_dir: str) -> DataFrame:

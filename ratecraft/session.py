@@ -8,7 +8,6 @@ one shared, fault-tolerant location.  The library never invents that folder.
 from __future__ import annotations
 
 import hashlib
-from pathlib import Path
 import tempfile
 import uuid
 
@@ -58,17 +57,9 @@ def work_root(spark: SparkSession) -> str:
 NAMESPACE_CONF = "spark.ratecraft.namespace"
 
 
-def _code_digest() -> str:
-    """Digest of this library's source: stored results of other code versions are not reused."""
-    root = Path(__file__).resolve().parent
-    digest = hashlib.sha1()
-    for path in sorted(root.rglob("*.py")):
-        digest.update(str(path.relative_to(root)).encode("utf-8"))
-        digest.update(path.read_bytes())
-    return digest.hexdigest()[:12]
-
-
-CODE_DIGEST = _code_digest()
+# Raised whenever a stored result changes its content, so that results of an
+# earlier release are not reused.
+RESULTS_VERSION = 2
 
 
 def namespace(spark: SparkSession) -> str:
@@ -83,7 +74,7 @@ def job_folder(spark: SparkSession, job: str, *identity: object) -> str:
     parameter or library version gets a different folder, so a rerun reuses
     only output that the same code made from the same inputs.
     """
-    key = "\x1f".join(map(str, (CODE_DIGEST,) + identity))
+    key = "\x1f".join(map(str, (RESULTS_VERSION,) + identity))
     digest = hashlib.sha1(key.encode("utf-8")).hexdigest()[:16]
     return f"{work_root(spark)}/ratecraft/{namespace(spark)}/{job}/{digest}"
 

@@ -8,6 +8,7 @@ so a job stopped half-way through a write is simply rerun.
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -37,12 +38,10 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
-def list_subfolders(spark: SparkSession, path: str) -> list[str]:
-    """Names of the folders directly under ``path`` (empty if it is missing)."""
+def write_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file; Spark's readers skip names that begin with an underscore."""
     fs, p = _fs_path(spark, path)
-    if not fs.exists(p):
-        return []
-    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
+    fs.create(p, True).close()
 
 
 def read_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -59,8 +58,14 @@ def write_parquet(
     writer.parquet(path)
 
 
-# Folders created by ``materialize`` inside the innermost open scratch scope.
-_SCOPES: list[list[str]] = []
+class _Scopes(threading.local):
+    """Per thread, the folders that ``materialize`` created in each open scratch scope."""
+
+    def __init__(self):
+        self.open: list[list[str]] = []
+
+
+_SCOPES = _Scopes()
 
 
 @contextmanager
@@ -71,11 +76,11 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     are removed; after a failure they are kept.
     """
     created: list[str] = []
-    _SCOPES.append(created)
+    _SCOPES.open.append(created)
     try:
         yield
     finally:
-        _SCOPES.pop()
+        _SCOPES.open.pop()
     for path in created:
         fs, p = _fs_path(spark, path)
         fs.delete(p, True)
@@ -141,8 +146,8 @@ def materialize(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = scratch_folder(spark)
     df.write.mode("overwrite").parquet(path)
-    if _SCOPES:
-        _SCOPES[-1].append(path)
+    if _SCOPES.open:
+        _SCOPES.open[-1].append(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

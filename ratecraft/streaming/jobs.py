@@ -32,15 +32,19 @@ from ratecraft.plans.sql import (
 )
 
 
-def read_stream(spark: SparkSession, data_dir: str, table: str, schema: T.StructType) -> DataFrame:
-    """Stream the files of a table, one file per micro-batch.
+def read_stream(
+    spark: SparkSession, data_dir: str, table: str, schema: T.StructType, max_files: int | None = None
+) -> DataFrame:
+    """Stream the files of a table, all new ones in one micro-batch or ``max_files`` at a time.
 
     A table stored as a folder is streamed as is; a table stored as a single
     file is streamed from its folder with a file-name filter, since the file
     source watches folders.
     """
     path = table_path(data_dir, table)
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
+    reader = spark.readStream.schema(schema)
+    if max_files is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files)
     if is_folder(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", path.rsplit("/", 1)[1]).parquet(path.rsplit("/", 1)[0])

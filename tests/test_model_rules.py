@@ -130,7 +130,7 @@ def test_best_lambda_prefers_the_smaller_penalty_on_a_tie(spark):
     assert best.lam == 0.25
     assert best.rmse == pytest.approx(0.90000012)
     empty = spark.createDataFrame([(0.0, None)], "lam double, rmse double")
-    assert best_lambda(empty).count() == 0
+    assert [tuple(r) for r in best_lambda(empty).collect()] == [(None, None)]
 
 
 def test_null_genres_form_one_group(spark):
