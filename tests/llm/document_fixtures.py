@@ -1,3 +1,5 @@
+"""Fixtures of the tests over documents; test modules import them."""
+
 import pytest
 
 

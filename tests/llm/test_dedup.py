@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 import xxhash
 
+from document_fixtures import by_id, documents
 from ratecraft.llm import repeats
 from ratecraft.llm.components import connected_components
 from ratecraft.llm.line_dedup import common_block_lines, patience_matches, remove_shared_lines

@@ -13,6 +13,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from document_fixtures import by_id, documents
 from ratecraft.llm.imatch import build_lexicon, imatch_fingerprints, likeness
 from ratecraft.llm.language import UNDETERMINED, identify_languages, learn_languages
 from ratecraft.llm.mixing import mix_sources, mixed_documents
