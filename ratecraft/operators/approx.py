@@ -82,14 +82,16 @@ def approx_top_movies(ratings: DataFrame, k: int = 100) -> DataFrame:
     return counts.orderBy(F.desc("n"), "movie_id").limit(k)
 
 
-def approx_genre_token_counts(enriched: DataFrame, min_share: float = 0.01) -> DataFrame:
+def approx_genre_token_counts(ratings: DataFrame, movies: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Rows per single genre token for tokens holding at least ``min_share`` of rows.
 
-    Rows are counted per whole combination (partial aggregation), the few
-    combinations are exploded into tokens, and tokens under the share are
-    dropped.  The counts are exact.
+    Rows are counted per movie (partial aggregation) before the catalog is
+    joined, then per whole combination; the few combinations are exploded into
+    tokens, and tokens under the share are dropped.  The counts are exact.
     """
-    per_combo = enriched.groupBy("genres").agg(F.count("*").alias("c")).transform(materialize)
+    per_movie = ratings.groupBy("movie_id").agg(F.count("*").alias("c"))
+    genres = per_movie.join(movies.select("movie_id", "genres"), "movie_id", "left")
+    per_combo = genres.groupBy("genres").agg(F.sum("c").alias("c")).transform(materialize)
     total = per_combo.agg(F.sum("c")).first()[0] or 0
     tokens = per_combo.select(F.explode_outer(F.split("genres", r"\|", -1)).alias("genre"), "c")
     counts = tokens.groupBy("genre").agg(F.sum("c").alias("n"))

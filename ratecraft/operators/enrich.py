@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 RATING_COLUMNS = ["user_id", "movie_id", "rating", "ts"]
 ENRICHED_COLUMNS = RATING_COLUMNS + ["title", "genres"]
@@ -18,3 +19,19 @@ def enrich_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """
     catalog = movies.select("movie_id", "title", "genres")
     return ratings.join(catalog, on="movie_id", how="left").select(*ENRICHED_COLUMNS)
+
+
+def number_catalog_rows(movies: DataFrame) -> DataFrame:
+    """The catalog with ``catalog_row``, which counts the rows of one movie_id from 1.
+
+    Movie id and catalog row together name one catalog row, so a job can carry
+    two numbers through its passes and join title and genres at the end.
+    """
+    order = Window.partitionBy("movie_id").orderBy(F.asc_nulls_last("title"), F.asc_nulls_last("genres"))
+    return movies.select("movie_id", "title", "genres", F.row_number().over(order).alias("catalog_row"))
+
+
+def match_catalog_rows(ratings: DataFrame, numbered: DataFrame) -> DataFrame:
+    """The rows of ``enrich_ratings`` with ``catalog_row`` in place of title and genres."""
+    keys = numbered.select("movie_id", "catalog_row")
+    return ratings.join(keys, "movie_id", "left").select(*RATING_COLUMNS, "catalog_row")

@@ -1,9 +1,8 @@
 """Profiles of rated data: counts, patterns, genres, calendar and popularity.
 
 Each function takes the rows to profile (dev or train of the split) and
-returns a small result table.  Pattern counts share one scan; genre tokens are
-counted per whole combination first and only then exploded, so the explode
-touches a few hundred rows instead of every rating.
+returns a small result table.  Patterns and genre tokens are applied to the
+counts per distinct text, a few thousand rows instead of every rating.
 """
 
 from __future__ import annotations
@@ -51,8 +50,10 @@ def distinct_entities(df: DataFrame) -> DataFrame:
 
 
 def _labelled_counts(df: DataFrame, column: str, labelled: Sequence[tuple[str, str]], label_name: str) -> DataFrame:
+    """Rows that match each pattern; every distinct text is tested once."""
+    texts = df.groupBy(column).agg(F.count("*").alias("rows"))
     aggs = [
-        F.count_if(F.coalesce(F.col(column).rlike(p), F.lit(False))).cast("bigint").alias(f"c{i}")
+        F.coalesce(F.sum(F.when(F.col(column).rlike(p), F.col("rows"))), F.lit(0)).alias(f"c{i}")
         for i, (_, p) in enumerate(labelled)
     ]
     pairs = F.array(
@@ -61,11 +62,11 @@ def _labelled_counts(df: DataFrame, column: str, labelled: Sequence[tuple[str, s
             for i, (label, _) in enumerate(labelled)
         ]
     )
-    return df.agg(*aggs).select(F.inline(pairs))
+    return texts.agg(*aggs).select(F.inline(pairs))
 
 
 def genre_pattern_counts(df: DataFrame, patterns: Sequence[str] = DEFAULT_GENRE_PATTERNS) -> DataFrame:
-    """Rows whose genres contain a (case-sensitive) match of each pattern; one scan."""
+    """Rows whose genres contain a (case-sensitive) match of each pattern."""
     return _labelled_counts(df, "genres", [(p, p) for p in patterns], "pattern").drop("pos")
 
 
@@ -82,7 +83,7 @@ def genre_token_counts(df: DataFrame, sep: str = "|") -> DataFrame:
 def title_pattern_counts(
     df: DataFrame, labelled: Sequence[tuple[str, str]] = DEFAULT_TITLE_PATTERNS
 ) -> DataFrame:
-    """Rows whose title matches each labelled pattern; one scan."""
+    """Rows whose title matches each labelled pattern."""
     return _labelled_counts(df, "title", labelled, "label").drop("pos")
 
 

@@ -11,73 +11,49 @@ used for rating benchmarks, but is exact and reproducible on any cluster:
   depend on partitioning, task retries or lost executors.
 
 Finding "the k smallest hashes per stratum" never sorts the data.  Rows are
-counted per (stratum, 3-hex-digit hash prefix) with map-side partial
-aggregation; running totals over that small table locate the one prefix
-bucket that straddles the cut.  Rows left of it are held out, rows right of it
-are not, and only the rows inside it (about n / 4096 of a stratum) are ranked
-exactly.  If that bucket is still large the search refines by the next three
-hex digits, so the ranked remainder stays small at any data size.  Copies of
-one row (equal hashes) are ranked once as a group and re-emitted in bounded
-chunks, so even a row repeated across a third of the data never lands in one
-task.
+counted per (rating, 3-hex-digit hash prefix) with map-side partial
+aggregation; running totals over that small table locate the one prefix bucket
+per stratum that straddles the cut.  A second pass writes the rows once: those
+left of the bucket are held out, those right of it are not.  Only the bucket
+(about n / 4096 rows) is looked at again: three more digits narrow it to about
+n / 16 million rows, and these are ranked.  Copies of one row (equal hashes) are
+ranked once as a group and re-emitted in bounded chunks, so even a row repeated
+across a third of the data never lands in one task.
 """
 
 from __future__ import annotations
 
-import math
-from fractions import Fraction
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratecraft.sources.storage import materialize
-from ratecraft.operators.enrich import ENRICHED_COLUMNS, RATING_COLUMNS
 
 QUANTILE_PROBS = (0.0, 0.25, 0.5, 0.75, 1.0)
+# Hex digits by which a hash prefix grows from one search level to the next.
 HEX_STEP = 3
-# Rows of one stratum's cut bucket below which the prefix search stops refining.
-EXACT_RANK_LIMIT = 1_000_000
 # Copies of one row emitted by one task when a cut bucket is expanded again.
 COPY_CHUNK = 100_000
-# Distinct target values that may be summarised on the driver; beyond this the
-# quantiles come from Spark's exact percentile aggregate.
-VALUE_TABLE_LIMIT = 10_000
-
-
-def _interpolated_quantiles(value_counts: list[tuple[float, int]], probs) -> list[float]:
-    """Quantiles with linear interpolation at position (n - 1) * p."""
-    value_counts = sorted(value_counts)
-    n = sum(c for _, c in value_counts)
-
-    def order_stat(i: int) -> float:
-        seen = 0
-        for v, c in value_counts:
-            seen += c
-            if i < seen:
-                return v
-        return value_counts[-1][0]
-
-    out = []
-    for p in probs:
-        pos = (n - 1) * p
-        lo = math.floor(pos)
-        hi = math.ceil(pos)
-        v_lo, v_hi = order_stat(lo), order_stat(hi)
-        out.append(v_lo + (pos - lo) * (v_hi - v_lo))
-    return out
+
+
+def _value_counts(df: DataFrame, y: str) -> DataFrame:
+    return df.where(F.col(y).isNotNull()).groupBy(F.col(y).alias("_y")).agg(F.count("*").alias("_n"))
+
+
+def _cuts(values: DataFrame) -> list[float]:
+    """Sorted distinct quantiles of ``_y``, each value weighted by its count ``_n``.
+
+    One task merges the distinct values, which suits a rating scale; a target
+    with billions of distinct values would need to be binned first.
+    """
+    found = values.agg(F.percentile("_y", list(QUANTILE_PROBS), F.col("_n"))).first()[0]
+    return sorted(set(found or []))
 
 
 def quantile_cuts(df: DataFrame, y: str = "rating") -> list[float]:
     """Sorted distinct 0/25/50/75/100% quantiles of ``y`` (nulls ignored)."""
-    values = df.where(F.col(y).isNotNull()).groupBy(y).count()
-    rows = values.limit(VALUE_TABLE_LIMIT + 1).collect()
-    if not rows:
-        return []
-    if len(rows) <= VALUE_TABLE_LIMIT:
-        qs = _interpolated_quantiles([(r[0], r[1]) for r in rows], QUANTILE_PROBS)
-    else:
-        qs = df.agg(F.percentile(F.col(y), list(QUANTILE_PROBS))).first()[0]
-    return sorted(set(float(q) for q in qs))
+    return _cuts(_value_counts(df, y))
 
 
 def stratum_of(y: Column, cuts: list[float]) -> Column:
@@ -88,6 +64,11 @@ def stratum_of(y: Column, cuts: list[float]) -> Column:
     return stratum.cast("int")
 
 
+def _quota(n: Column, p: float) -> Column:
+    """ceil(n * p) in exact decimal arithmetic: 30 * 0.1 is 3, not 3.0000000000000004."""
+    return F.ceil(n * F.lit(Decimal(str(p)))).cast("bigint")
+
+
 def split_hash(seed: int, rating: str = "rating") -> Column:
     """Lowercase md5 hex of 'seed:user_id:movie_id:R:ts'."""
     return F.md5(
@@ -103,172 +84,111 @@ def split_hash(seed: int, rating: str = "rating") -> Column:
 
 
 def _lookup(mapping: dict, key: Column, value_type: str) -> Column:
-    """Look ``key`` up in a small driver-side dict baked into the plan."""
+    """Look ``key`` up in a dict of a few strata baked into the plan."""
     pairs = []
     for k, v in mapping.items():
         pairs += [F.lit(k), F.lit(v).cast(value_type)]
     return F.element_at(F.create_map(*pairs), key)
 
 
-def _boundaries(counts: DataFrame, remaining: dict[int, int]) -> list:
-    """Per stratum, the prefix bucket where the running count reaches the quota."""
-    running = Window.partitionBy("_s").orderBy("_p").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    counts = counts.withColumn("_cum", F.sum("count").over(running))
-    return (
-        counts.where(F.col("_cum") >= _lookup(remaining, F.col("_s"), "bigint"))
+def _cut_buckets(counts: DataFrame, quota: dict[int, int]) -> tuple[dict[int, str], dict[int, int]]:
+    """Per stratum, the prefix whose running count reaches the quota, and what is left to take in it.
+
+    ``counts`` holds (``_s``, ``_p``, ``_n``): at most 4096 prefixes a stratum.
+    """
+    running = Window.partitionBy("_s").orderBy("_p").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    reached = (
+        counts.withColumn("_cum", F.sum("_n").over(running))
+        .where(F.col("_cum") >= _lookup(quota, F.col("_s"), "bigint"))
         .groupBy("_s")
-        .agg(F.min_by(F.struct("_p", "count", "_cum"), F.col("_p")).alias("b"))
+        .agg(F.min_by(F.struct("_p", (F.col("_cum") - F.col("_n")).alias("before")), F.col("_p")).alias("b"))
         .collect()
     )
+    return {r["_s"]: r.b["_p"] for r in reached}, {r["_s"]: quota[r["_s"]] - r.b["before"] for r in reached}
 
 
-def _flag_smallest(
-    keyed: DataFrame,
-    quota: dict[int, int],
-    tie_order: list[str],
-    first_counts: DataFrame | None = None,
-) -> DataFrame:
-    """Add ``held_out``: the ``quota[s]`` rows of smallest ``_h`` per ``_s``.
+def _take_from_bucket(bucket: DataFrame, quota: dict[int, int], tie_order: list[str]) -> DataFrame:
+    """Flag the first ``quota[s]`` rows of each stratum's cut bucket, in hash order.
 
-    ``first_counts`` may hold the (``_s``, ``_p``, count) table of the first
-    prefix level, already aggregated by the caller in a shared pass.
-    """
-    prefix: dict[int, str] = {s: "" for s in quota}
-    remaining = dict(quota)
-    length = 0
-    while True:
-        next_length = length + HEX_STEP
-        if length == 0 and first_counts is not None:
-            counts = first_counts
-        else:
-            rows = keyed
-            if length:
-                rows = rows.where(
-                    F.substring("_h", 1, length) == _lookup(prefix, F.col("_s"), "string")
-                )
-            counts = rows.groupBy("_s", F.substring("_h", 1, next_length).alias("_p")).count()
-        largest = 0
-        for row in _boundaries(counts, remaining):
-            before = row.b["_cum"] - row.b["count"]
-            remaining[row["_s"]] -= before
-            prefix[row["_s"]] = row.b["_p"]
-            largest = max(largest, row.b["count"])
-        length = next_length
-        if largest <= EXACT_RANK_LIMIT or length >= 32:
-            break
-
-    p = F.substring("_h", 1, length)
-    bound = _lookup(prefix, F.col("_s"), "string")
-    outside = keyed.where(p != bound).withColumn("held_out", p < bound)
-    inside = _take_from_bucket(keyed.where(p == bound), remaining, tie_order)
-    return outside.unionByName(inside)
-
-
-def _take_from_bucket(bucket: DataFrame, remaining: dict[int, int], tie_order: list[str]) -> DataFrame:
-    """Flag the first ``remaining[s]`` rows of each stratum's cut bucket, in hash order.
-
-    Copies of one row share a hash, so no prefix refinement can split them and
-    they may be a large share of all rows.  The bucket is therefore reduced to
-    distinct rows with their multiplicity (copies collapse map-side), the
-    few distinct rows are ranked, and each row's copies are emitted again in
-    chunks of at most ``COPY_CHUNK``, spread over the cluster, with the right
-    number of them held out.  No task ever holds a whole group of copies.
+    ``bucket`` holds distinct rows with their number of copies ``_c``.  Copies
+    share a hash, so no prefix can split them and they may be a large share of
+    all rows.  They are therefore ranked as one and emitted again in chunks of
+    at most ``COPY_CHUNK``, spread over the cluster, with the right number of
+    them held out.  No task ever holds a whole group of copies.
     """
-    cols = [c for c in bucket.columns]
-    distinct = bucket.groupBy(*cols).agg(F.count("*").alias("_c"))
-    order = Window.partitionBy("_s").orderBy("_h", *tie_order).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
+    prefix = F.substring("_h", 1, 2 * HEX_STEP)
+    counts = bucket.groupBy("_s", prefix.alias("_p")).agg(F.sum("_c").alias("_n"))
+    bounds, left = _cut_buckets(counts, quota)
+    bound = _lookup(bounds, F.col("_s"), "string")
+    order = Window.partitionBy("_s").orderBy("_h", *tie_order).rowsBetween(Window.unboundedPreceding, -1)
     before = F.coalesce(F.sum("_c").over(order), F.lit(0))
-    want = _lookup(remaining, F.col("_s"), "bigint")
-    ranked = distinct.withColumn(
-        "_take", F.least(F.col("_c"), F.greatest(want - before, F.lit(0)))
-    )
+    room = F.greatest(_lookup(left, F.col("_s"), "bigint") - before, F.lit(0))
+    ranked = bucket.where(prefix == bound).withColumn("_take", F.least(F.col("_c"), room))
+    settled = bucket.where(prefix != bound).withColumn("_take", F.when(prefix < bound, F.col("_c")).otherwise(0))
+
     chunk = F.lit(COPY_CHUNK)
-    chunks = ranked.withColumn(
-        "_k", F.explode(F.sequence(F.lit(0), F.floor((F.col("_c") - 1) / chunk).cast("bigint")))
-    ).repartition("_h", "_k")
+    chunks = (
+        ranked.unionByName(settled)
+        .withColumn("_k", F.explode(F.sequence(F.lit(0), F.floor((F.col("_c") - 1) / chunk).cast("bigint"))))
+        .repartition("_h", "_k")
+    )
     size = F.least(chunk, F.col("_c") - F.col("_k") * chunk)
     held = F.least(size, F.greatest(F.col("_take") - F.col("_k") * chunk, F.lit(0)))
     flags = F.concat(
         F.array_repeat(F.lit(True), held.cast("int")),
         F.array_repeat(F.lit(False), (size - held).cast("int")),
     )
-    return chunks.select(*cols, F.explode(flags).alias("held_out"))
+    return chunks.withColumn("held_out", F.explode(flags)).drop("_s", "_h", "_c", "_take", "_k")
 
 
-def holdout_split(
-    df: DataFrame, p: float = 0.1, seed: int = 1, y: str = "rating"
-) -> DataFrame:
+def holdout_split(df: DataFrame, p: float = 0.1, seed: int = 1, y: str = "rating") -> DataFrame:
     """Mark a seeded, stratified share ``p`` of rows as ``held_out``.
 
     Rows with a null ``y`` are dropped first.  Returns the input columns plus
     ``held_out``; exactly ``ceil(n * p)`` rows of every stratum are held out.
-
-    One aggregation pass counts rows per (value of ``y``, hash prefix); the
-    quantile cuts, stratum sizes and first-level cut buckets all come from
-    that small table.  A final pass flags the rows.
+    The result is read from a stored copy of the rows, so keep ``df`` narrow and
+    join wide attributes afterwards.
     """
-    # The hash is computed once and stored with the rows: the counting pass
-    # and both flagging branches read it instead of hashing every row again.
-    base = df.where(F.col(y).isNotNull()).withColumn("_h", split_hash(seed, y)).transform(materialize)
-    h = F.col("_h")
-    cells = (
-        base.groupBy(F.col(y).alias("_y"), F.substring(h, 1, HEX_STEP).alias("_p"))
-        .count()
+    rows = df.where(F.col(y).isNotNull()).withColumn("_p", F.substring(split_hash(seed, y), 1, HEX_STEP))
+    cells = rows.groupBy(F.col(y).alias("_y"), "_p").agg(F.count("*").alias("_n")).transform(materialize)
+    cuts = _cuts(cells)
+    if not cuts:
+        return rows.drop("_p").withColumn("held_out", F.lit(False))
+    counts = cells.groupBy(stratum_of(F.col("_y"), cuts).alias("_s"), "_p").agg(F.sum("_n").alias("_n"))
+    quota = {r["_s"]: r.q for r in counts.groupBy("_s").agg(_quota(F.sum("_n"), p).alias("q")).collect()}
+    bounds, left = _cut_buckets(counts, quota)
+
+    # Null marks the rows of the cut buckets, which are settled below.
+    stratum = stratum_of(F.col(y), cuts)
+    bound = _lookup(bounds, stratum, "string")
+    flagged = (
+        rows.withColumn("held_out", F.when(F.col("_p") != bound, F.col("_p") < bound))
+        .drop("_p")
         .transform(materialize)
     )
-    values = cells.groupBy("_y").agg(F.sum("count").alias("n")).limit(VALUE_TABLE_LIMIT + 1).collect()
-    if not values:
-        return base.drop("_h").withColumn("held_out", F.lit(False))
-    first_counts = None
-    if len(values) <= VALUE_TABLE_LIMIT:
-        value_counts = [(float(r["_y"]), int(r["n"])) for r in values]
-        cuts = sorted(set(_interpolated_quantiles(value_counts, QUANTILE_PROBS)))
-        sizes: dict[int, int] = {}
-        for v, n in value_counts:
-            s = 1 + sum(1 for c in cuts[1:-1] if v > c)
-            sizes[s] = sizes.get(s, 0) + n
-        first_counts = cells.groupBy(stratum_of(F.col("_y"), cuts).alias("_s"), "_p").agg(
-            F.sum("count").alias("count")
-        )
-    else:
-        cuts = quantile_cuts(base, y)
-        sizes = {
-            r["_s"]: r["count"]
-            for r in base.groupBy(stratum_of(F.col(y), cuts).alias("_s")).count().collect()
-        }
-    keyed = base.withColumn("_s", stratum_of(F.col(y), cuts))
-    # ceil(n * p) in exact decimal arithmetic: 30 * 0.1 is 3, not 3.0000000000000004.
-    share = Fraction(str(p))
-    quota = {s: int(math.ceil(n * share)) for s, n in sizes.items()}
-    tie = [y] + [c for c in df.columns if c != y]
-    return _flag_smallest(keyed, quota, tie, first_counts).drop("_s", "_h")
-
-
-def stratum_table(df: DataFrame, p: float = 0.1, seed: int = 1, y: str = "rating") -> DataFrame:
-    """Strata of ``holdout_split``: bounds, sizes and held-out counts."""
-    base = df.where(F.col(y).isNotNull())
-    cuts = quantile_cuts(base, y)
-    spark = df.sparkSession
-    if not cuts:
-        return spark.createDataFrame(
-            [], "stratum int, low double, high double, n bigint, n_held_out bigint"
-        )
-    if len(cuts) == 1:
-        bounds = {1: (cuts[0], cuts[0])}
-    else:
-        bounds = {i + 1: (cuts[i], cuts[i + 1]) for i in range(len(cuts) - 1)}
-    low = _lookup({k: v[0] for k, v in bounds.items()}, F.col("stratum"), "double")
-    high = _lookup({k: v[1] for k, v in bounds.items()}, F.col("stratum"), "double")
-    flagged = holdout_split(df, p, seed, y)
-    return (
-        flagged.groupBy(stratum_of(F.col(y), cuts).alias("stratum"))
-        .agg(F.count("*").alias("n"), F.count_if("held_out").cast("bigint").alias("n_held_out"))
-        .select("stratum", low.alias("low"), high.alias("high"), "n", "n_held_out")
+    bucket = (
+        flagged.where(F.col("held_out").isNull())
+        .select(*df.columns, stratum.alias("_s"), split_hash(seed, y).alias("_h"))
+        .groupBy(*df.columns, "_s", "_h")
+        .agg(F.count("*").alias("_c"))
+        .transform(materialize)
     )
+    settled = _take_from_bucket(bucket, left, [y] + [c for c in df.columns if c != y])
+    return flagged.where(F.col("held_out").isNotNull()).unionByName(settled.transform(materialize))
+
+
+def stratum_table(df: DataFrame, p: float = 0.1, y: str = "rating") -> DataFrame:
+    """Strata of ``holdout_split``: bounds, sizes and held-out counts.
+
+    All of these follow from the counts per value of ``y``, so no row is hashed.
+    """
+    values = _value_counts(df, y).transform(materialize)
+    cuts = _cuts(values)
+    bounds = dict(enumerate(zip(cuts, cuts[1:]), start=1)) or {1: tuple(cuts * 2) or (None, None)}
+    sizes = values.groupBy(stratum_of(F.col("_y"), cuts).alias("stratum")).agg(F.sum("_n").alias("n"))
+    low = _lookup({s: b[0] for s, b in bounds.items()}, F.col("stratum"), "double")
+    high = _lookup({s: b[1] for s, b in bounds.items()}, F.col("stratum"), "double")
+    return sizes.select("stratum", low.alias("low"), high.alias("high"), "n", _quota(F.col("n"), p).alias("n_held_out"))
 
 
 def seen_key_flags(flagged: DataFrame, keys=("movie_id", "user_id")) -> DataFrame:
@@ -296,61 +216,58 @@ def cold_start_repair(
     'train' or 'holdout'; the two sides together equal the input.
     """
     columns = columns or [c for c in flagged.columns if c != "held_out"]
-    held = seen_key_flags(flagged, keys)
+    return _sides(flagged, seen_key_flags(flagged, keys), keys, columns)
+
+
+def _sides(flagged: DataFrame, held: DataFrame, keys, columns: list[str]) -> DataFrame:
     keep = F.lit(True)
     for key in keys:
         keep = keep & F.col(f"seen_{key}")
     train = flagged.where(~F.col("held_out")).select(*columns, F.lit("train").alias("side"))
-    holdout = held.select(
-        *columns, F.when(keep, "holdout").otherwise("train").alias("side")
-    )
-    return train.unionByName(holdout)
+    return train.unionByName(held.select(*columns, F.when(keep, "holdout").otherwise("train").alias("side")))
+
+
+def _first_stage(df: DataFrame, p: float, seed: int) -> tuple[DataFrame, DataFrame]:
+    """Judged held-out rows of a stage, and all rows with their ``side`` after the repair.
+
+    The judged rows, a share ``p`` of the input, are stored: the next stage reads
+    its input several times and must not repeat the joins that judge them.
+    """
+    flagged = holdout_split(df, p, seed)
+    held = seen_key_flags(flagged).transform(materialize)
+    return held, _sides(flagged, held, ("movie_id", "user_id"), df.columns)
 
 
 def three_way_split(
-    enriched: DataFrame,
+    df: DataFrame,
     p_validation: float = 0.1,
     p_test: float = 0.2,
     seed_validation: int = 1,
     seed_test: int = 2,
 ) -> DataFrame:
-    """Split enriched ratings into 'train', 'test' and 'validation'.
+    """Add ``split``: 'train', 'test' or 'validation'.
 
     Stage 1 holds out validation from all non-null ratings; stage 2 holds out
-    test from the rest (dev).  Each stage repairs cold starts.  The flagged
-    rows of each stage and the repaired first stage are stored once in the
-    work folder: the repair reads its input four ways (training keys, held-out
-    rows, kept rows) and must not recompute the hashing for each.
+    test from the rest (dev).  Each stage repairs cold starts.
     """
-    cols = [c for c in ENRICHED_COLUMNS if c in enriched.columns]
-    base = enriched.select(*cols).where(F.col("rating").isNotNull())
-    flagged1 = holdout_split(base, p_validation, seed_validation).transform(materialize)
-    stage1 = cold_start_repair(flagged1, columns=cols).transform(materialize)
-    validation = stage1.where(F.col("side") == "holdout").select(
-        *cols, F.lit("validation").alias("split")
-    )
-    dev = stage1.where(F.col("side") == "train").select(*cols)
-    flagged2 = holdout_split(dev, p_test, seed_test).transform(materialize)
-    stage2 = cold_start_repair(flagged2, columns=cols)
-    dev_split = stage2.select(
-        *cols, F.when(F.col("side") == "holdout", "test").otherwise("train").alias("split")
-    )
+    _, stage1 = _first_stage(df, p_validation, seed_validation)
+    validation = stage1.where(F.col("side") == "holdout").select(*df.columns, F.lit("validation").alias("split"))
+    dev = stage1.where(F.col("side") == "train").select(*df.columns)
+    stage2 = cold_start_repair(holdout_split(dev, p_test, seed_test))
+    dev_split = stage2.select(*df.columns, F.when(F.col("side") == "holdout", "test").otherwise("train").alias("split"))
     return dev_split.unionByName(validation)
 
 
 def repair_moves(
-    enriched: DataFrame,
+    df: DataFrame,
     p_validation: float = 0.1,
     p_test: float = 0.2,
     seed_validation: int = 1,
     seed_test: int = 2,
 ) -> DataFrame:
     """Per split stage: rows held out, rows with an unseen movie/user, rows moved."""
-    cols = [c for c in ENRICHED_COLUMNS if c in enriched.columns]
-    base = enriched.select(*cols).where(F.col("rating").isNotNull())
 
-    def report(flagged: DataFrame, stage: str) -> DataFrame:
-        held = seen_key_flags(flagged)
+    def report(held: DataFrame, stage: str) -> DataFrame:
         return held.agg(
             F.lit(stage).alias("stage"),
             F.count("*").alias("n_held_out"),
@@ -361,21 +278,8 @@ def repair_moves(
             .alias("n_moved"),
         )
 
-    stage1 = holdout_split(base, p_validation, seed_validation).transform(materialize)
-    first = report(stage1, "validation")
-    dev = cold_start_repair(stage1, columns=cols).where(F.col("side") == "train").select(*cols)
-    dev = dev.transform(materialize)
-    second = report(holdout_split(dev, p_test, seed_test).transform(materialize), "test")
-    return first.unionByName(second)
-
-
-__all__ = [
-    "RATING_COLUMNS",
-    "cold_start_repair",
-    "holdout_split",
-    "quantile_cuts",
-    "repair_moves",
-    "seen_key_flags",
-    "stratum_table",
-    "three_way_split",
-]
+    held, stage1 = _first_stage(df, p_validation, seed_validation)
+    dev = stage1.where(F.col("side") == "train").select(*df.columns)
+    return report(held, "validation").unionByName(
+        report(seen_key_flags(holdout_split(dev, p_test, seed_test)), "test")
+    )

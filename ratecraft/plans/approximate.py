@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ratecraft.operators import approx
-from ratecraft.plans.context import enriched
-from ratecraft.sources.tables import read_ratings
+from ratecraft.sources.tables import read_movies, read_ratings
 
 
 def approx_distinct_entities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,4 +25,4 @@ def approx_user_activity_percentiles(spark: SparkSession, data_dir: str) -> Data
 
 
 def approx_genre_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx.approx_genre_token_counts(enriched(spark, data_dir))
+    return approx.approx_genre_token_counts(read_ratings(spark, data_dir), read_movies(spark, data_dir))

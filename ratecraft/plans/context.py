@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratecraft.operators.enrich import ENRICHED_COLUMNS, enrich_ratings
+from ratecraft.operators.enrich import ENRICHED_COLUMNS, enrich_ratings, match_catalog_rows, number_catalog_rows
 from ratecraft.operators.split import three_way_split
 from ratecraft.session import job_folder
 from ratecraft.sources.storage import fingerprint, path_exists, write_marker, write_once
@@ -63,17 +63,23 @@ def split_folder(spark: SparkSession, data_dir: str) -> str:
     )
 
 
-def splits(spark: SparkSession, data_dir: str, source: DataFrame | None = None, folder: str | None = None) -> DataFrame:
+def split_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Three-way split of the enriched ratings; title and genres join the finished split."""
+    numbered = number_catalog_rows(movies)
+    parts = three_way_split(match_catalog_rows(ratings, numbered), **SPLIT_PARAMS)
+    return parts.join(numbered, ["movie_id", "catalog_row"], "left").select(*SPLIT_SCHEMA.fieldNames())
+
+
+def splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored three-way split of the enriched ratings (built on first use).
 
     Later jobs start from this table; filtering on ``split`` prunes the other
     partitions at the scan.
     """
-    folder = folder or split_folder(spark, data_dir)
     return persist_splits(
         spark,
-        folder,
-        lambda: three_way_split(source if source is not None else enriched(spark, data_dir), **SPLIT_PARAMS),
+        split_folder(spark, data_dir),
+        lambda: split_ratings(read_ratings(spark, data_dir), read_movies(spark, data_dir)),
     )
 
 
@@ -86,13 +92,5 @@ def train_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return part(splits(spark, data_dir), "train")
 
 
-def test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return part(splits(spark, data_dir), "test")
-
-
 def dev_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return part(splits(spark, data_dir), "train", "test")
-
-
-def validation_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return part(splits(spark, data_dir), "validation")

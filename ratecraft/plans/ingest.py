@@ -103,23 +103,18 @@ def build_joined_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ratings after appending the parsed new lines exactly once.
+    """The ratings table with the parsed new lines appended exactly once.
 
-    The appended batch is a table of its own, committed atomically and keyed
-    by the input files; a rerun finds the committed batch and does not add it
-    again.  The result is the base table and every committed batch, with a
-    ``source`` column.
+    The table is stored with one partition per ``source`` ('base' or 'lines') and
+    committed as a whole, keyed by the input files.  A rerun finds the committed
+    table and adds nothing; a run that stopped half-way is written again.
     """
     typed, _ = load_rating_lines(spark, data_dir)
-    folder = job_folder(
-        spark, "append_rating_lines", inputs_key(spark, data_dir, "ratings", "rating_lines")
-    )
-    batch_schema = T.StructType(RATINGS_SCHEMA.fields + [T.StructField("source", T.StringType())])
-    batch = write_once(
-        spark, f"{folder}/batches/lines", lambda: typed.withColumn("source", F.lit("lines")), batch_schema
-    )
+    folder = job_folder(spark, "append_rating_lines", inputs_key(spark, data_dir, "ratings", "rating_lines"))
+    schema = T.StructType(RATINGS_SCHEMA.fields + [T.StructField("source", T.StringType())])
     base = read_ratings(spark, data_dir).withColumn("source", F.lit("base"))
-    return base.unionByName(batch)
+    appended = base.unionByName(typed.withColumn("source", F.lit("lines")))
+    return write_once(spark, f"{folder}/ratings", lambda: appended, schema, partition_by=["source"])
 
 
 # --- DuckDB statements of the expected results ------------------------------

@@ -23,7 +23,6 @@ from ratecraft.operators.effects import (
     predict,
     user_effect,
 )
-from ratecraft.operators.split import three_way_split
 from ratecraft.operators.tuning import (
     best_lambda,
     fit_grid,
@@ -40,8 +39,9 @@ from ratecraft.plans.context import (
     persist_splits,
     split_folder,
     splits,
+    split_ratings,
 )
-from ratecraft.plans.ingest import build_joined_ratings
+from ratecraft.plans.ingest import build_joined_ratings, load_movie_lines, load_rating_lines
 from ratecraft.session import job_folder
 from ratecraft.sources.storage import materialize, write_once
 from ratecraft.plans.sql import (
@@ -436,10 +436,12 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_archive_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """From raw line files: parse, join, split, fit, tune, validate, leaderboard."""
-    joined = build_joined_ratings(spark, data_dir)
+    build_joined_ratings(spark, data_dir)
+    ratings, _ = load_rating_lines(spark, data_dir)
+    catalog, _ = load_movie_lines(spark, data_dir)
     key = inputs_key(spark, data_dir, "rating_lines", "movie_lines")
     folder = job_folder(spark, "raw_archive_split", key, sorted(SPLIT_PARAMS.items()))
-    table = persist_splits(spark, folder, lambda: three_way_split(joined, **SPLIT_PARAMS))
+    table = persist_splits(spark, folder, lambda: split_ratings(ratings, catalog.distinct()))
     return leaderboard_run(SplitRun(spark, table, folder))
 
 

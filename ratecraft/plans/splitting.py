@@ -5,16 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratecraft.sources.storage import materialize
 from ratecraft.functions.calendar import with_calendar
+from ratecraft.operators.enrich import match_catalog_rows, number_catalog_rows
 from ratecraft.operators.split import (
     cold_start_repair,
     holdout_split,
     repair_moves,
     stratum_table,
 )
-from ratecraft.plans.context import SPLIT_PARAMS, enriched, splits
-from ratecraft.sources.tables import read_ratings
+from ratecraft.plans.context import SPLIT_PARAMS, splits
+from ratecraft.sources.tables import read_movies, read_ratings
 from ratecraft.plans.sql import (
     DATE as _DATE,
     WEEK as _WEEK,
@@ -22,8 +22,6 @@ from ratecraft.plans.sql import (
 )
 from ratecraft.plans.sql import _holdout_stage
 
-RATING_COLS = ["user_id", "movie_id", "rating", "ts"]
-
 
 def holdout_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratings (non-null rating) with ``held_out`` for p = 0.1, seed 1."""
@@ -32,8 +30,7 @@ def holdout_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cold_start_repair_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holdout above with cold starts moved back: ``side`` train/holdout."""
-    flagged = holdout_split(read_ratings(spark, data_dir), 0.1, 1).transform(materialize)
-    return cold_start_repair(flagged, columns=RATING_COLS)
+    return cold_start_repair(holdout_split(read_ratings(spark, data_dir), 0.1, 1))
 
 
 def three_way_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,15 +71,19 @@ def split_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return unseen_rows.join(sizes, "split", "left").select("split", *counts)
 
 
+def _narrow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enriched ratings with a catalog row number in place of title and genres."""
+    return match_catalog_rows(read_ratings(spark, data_dir), number_catalog_rows(read_movies(spark, data_dir)))
+
+
 def stratum_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strata of the first holdout (p 0.1, seed 1) over enriched non-null ratings."""
-    base = enriched(spark, data_dir)
-    return stratum_table(base, SPLIT_PARAMS["p_validation"], SPLIT_PARAMS["seed_validation"])
+    return stratum_table(_narrow(spark, data_dir), SPLIT_PARAMS["p_validation"])
 
 
 def repair_moves_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out rows, unseen-key rows and moved rows per split stage."""
-    return repair_moves(enriched(spark, data_dir), **SPLIT_PARAMS)
+    return repair_moves(_narrow(spark, data_dir), **SPLIT_PARAMS)
 
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,6 +38,12 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
+def complete_tables(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the fully committed tables directly under ``folder``."""
+    fs, p = _fs_path(spark, f"{folder.rstrip('/')}/*/_SUCCESS")
+    return [marker.getPath().getParent().getName() for marker in fs.globStatus(p) or []]
+
+
 def write_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file; Spark's readers skip names that begin with an underscore."""
     fs, p = _fs_path(spark, path)
@@ -149,5 +155,3 @@ def materialize(df: DataFrame) -> DataFrame:
     if _SCOPES.open:
         _SCOPES.open[-1].append(path)
     return spark.read.schema(df.schema).parquet(path)
-
-

@@ -21,7 +21,7 @@ from ratecraft.session import job_folder
 from ratecraft.sources.lines import parse_rating_lines, rating_lines_accepted, rating_lines_rejected
 from ratecraft.sources.storage import is_folder
 from ratecraft.sources.tables import LINES_SCHEMA, RATINGS_SCHEMA, table_path
-from ratecraft.streaming.sinks import batch_writer, latest_per_key, read_batches, run_available
+from ratecraft.streaming.sinks import batch_writer, current_values, read_batches, run_available
 from ratecraft.plans.sql import (
     DATE as _DATE,
     DOW as _DOW,
@@ -63,11 +63,10 @@ def _running_aggregate(
     # Keyed by the table's location, not its files: a stream resumes over a
     # growing table and only reads files it has not seen.
     folder = job_folder(spark, job, table_path(data_dir, table), *identity)
-    log = f"{folder}/changes"
-    writer = aggregated.writeStream.outputMode("update").foreachBatch(batch_writer((log, lambda b: b)))
-    run_available(writer, f"{folder}/checkpoint")
-    schema = aggregated.schema
-    return latest_per_key(read_batches(spark, log, schema), keys, values)
+    changes = (f"{folder}/changes", lambda batch: batch)
+    writer = aggregated.writeStream.outputMode("update").foreachBatch(batch_writer(changes))
+    last_batch = run_available(writer, f"{folder}/checkpoint")
+    return current_values(spark, folder, aggregated.schema, keys, values, last_batch)
 
 
 def stream_ingest_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,6 +136,22 @@ def stream_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stream_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running ratings per user, and the 50th, 90th and 99th percentile of these counts.
+
+    A percentile is the smallest count that enough users stay at or below.  Users
+    are reduced to a count per distinct activity before the percentiles are
+    taken, so their memory grows with the distinct counts only.
+    """
+    counts = read_stream(spark, data_dir, "ratings", RATINGS_SCHEMA).groupBy("user_id").agg(F.count("*").alias("n"))
+    state = _running_aggregate(spark, data_dir, "stream_user_activity", "ratings", counts, ["user_id"], ["n"])
+    shares = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+    found = state.agg(*[F.expr(f"percentile_disc({q}) WITHIN GROUP (ORDER BY n)").alias(m) for m, q in shares.items()])
+    measures = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("bigint").alias("n")) for m in shares])
+    percentiles = found.select(F.inline(measures)).select("measure", F.lit(None).cast("bigint").alias("user_id"), "n")
+    return state.select(F.lit("user").alias("measure"), "user_id", "n").unionByName(percentiles)
+
+
 def stream_weekly_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running mean rating per week of year, years pooled."""
     weeks = (
@@ -206,6 +221,12 @@ FROM ratings WHERE rating IS NOT NULL GROUP BY movie_id"""
 STREAM_DAILY_ACTIVITY_SQL = f"""SELECT rating_date, count(*) AS n_ratings, count(DISTINCT user_id) AS n_users,
        avg(rating) AS avg_rating
 FROM (SELECT *, {_DATE} AS rating_date FROM ratings) WHERE rating_date IS NOT NULL GROUP BY rating_date"""
+STREAM_USER_ACTIVITY_SQL = """WITH users AS (SELECT user_id, count(*) AS n FROM ratings GROUP BY user_id),
+steps AS (SELECT n, sum(count(*)) OVER (ORDER BY n) AS upto, (SELECT count(*) FROM users) AS total FROM users GROUP BY n)
+SELECT 'user' AS measure, user_id, n FROM users
+UNION ALL SELECT 'p50', NULL, min(n) FROM steps WHERE upto * 100 >= total * 50
+UNION ALL SELECT 'p90', NULL, min(n) FROM steps WHERE upto * 100 >= total * 90
+UNION ALL SELECT 'p99', NULL, min(n) FROM steps WHERE upto * 100 >= total * 99"""
 STREAM_WEEKLY_AVERAGE_SQL = f"""SELECT week, avg(rating) AS avg_rating, count(*) AS n
 FROM (SELECT rating, {_WEEK} AS week FROM ratings WHERE rating IS NOT NULL)
 WHERE week IS NOT NULL GROUP BY week"""

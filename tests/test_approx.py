@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 
 from ratecraft.operators import approx
+from ratecraft.plans import approximate
 from ratecraft.plans.context import enriched
 from ratecraft.sources.tables import read_ratings
 
@@ -67,7 +68,7 @@ def test_genre_tokens_over_one_percent(spark, data_root):
         for token in (r.genres.split("|") if r.genres is not None else [None]):
             exact[token] += 1
     n = len(rows)
-    got = {r.genre: r.n for r in approx.approx_genre_token_counts(enriched(spark, f"{data_root}/sf0.01")).collect()}
+    got = {r.genre: r.n for r in approximate.approx_genre_token_counts(spark, f"{data_root}/sf0.01").collect()}
     for token, c in exact.items():
         if c >= 0.01 * n:
             assert abs(got[token] - c) <= 0.01 * c

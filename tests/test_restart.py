@@ -7,9 +7,11 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from ratecraft.plans import modelling
+from ratecraft.plans import ingest, modelling
+from ratecraft.sources import storage
 from ratecraft.sources.storage import is_complete, write_once
 from ratecraft.streaming import jobs as streams
+from ratecraft.streaming import sinks
 
 
 def _scratch() -> str:
@@ -92,6 +94,62 @@ def test_streams_resume_without_loss_or_repeats(spark, data_root):
     assert again == got
 
 
+def test_snapshots_of_a_stream_survive_a_stop(spark, monkeypatch):
+    data = os.path.join(_scratch(), "data")
+    table = os.path.join(data, "ratings.parquet")
+    schema = "user_id long, movie_id long, rating double, ts long"
+
+    def arrive(*users):
+        spark.createDataFrame([(u, 1, 3.0, 1) for u in users], schema).coalesce(1).write.mode("append").parquet(table)
+
+    def counts():
+        rows = streams.stream_user_activity(spark, data).collect()
+        return {r.user_id if r.measure == "user" else r.measure: r.n for r in rows}
+
+    monkeypatch.setattr(sinks, "SNAPSHOT_EVERY", 2)
+    arrive(1, 1, 1, 2)
+    assert counts() == {1: 3, 2: 1, "p50": 1, "p90": 3, "p99": 3}
+
+    def stop(current, path):
+        current.limit(1).write.parquet(path)
+        os.remove(os.path.join(path.replace("file:", ""), "_SUCCESS"))
+        raise RuntimeError("stopped")
+
+    arrive(2, 3)
+    with monkeypatch.context() as patch:
+        patch.setattr(sinks, "write_parquet", stop)
+        with pytest.raises(RuntimeError):
+            counts()
+    assert counts() == {1: 3, 2: 2, 3: 1, "p50": 2, "p90": 3, "p99": 3}
+    for n in range(3, 7):
+        arrive(2)
+        assert counts() == {1: 3, 2: n, 3: 1, "p50": 3, "p90": n, "p99": n}
+
+
+def test_lines_are_appended_once_though_the_job_stops(spark, data_root, monkeypatch):
+    data = f"{data_root}/odd"
+    expected = ingest.load_rating_lines_job(spark, data).count() + spark.read.parquet(f"{data}/ratings.parquet").count()
+    real_write = storage.write_parquet
+
+    def stop(df, path, partition_by=None):
+        real_write(df, path, partition_by)
+        os.remove(os.path.join(path.replace("file:", ""), "_SUCCESS"))
+        raise RuntimeError("stopped")
+
+    old = spark.conf.get("spark.ratecraft.namespace")
+    spark.conf.set("spark.ratecraft.namespace", f"{old}-append")
+    try:
+        ingest.load_rating_lines_job(spark, data)
+        with monkeypatch.context() as patch:
+            patch.setattr(storage, "write_parquet", stop)
+            with pytest.raises(RuntimeError):
+                ingest.append_rating_lines(spark, data)
+        assert ingest.append_rating_lines(spark, data).count() == expected
+        assert ingest.append_rating_lines(spark, data).count() == expected
+    finally:
+        spark.conf.set("spark.ratecraft.namespace", old)
+
+
 def test_stream_ingest_quarantines_and_resumes(spark, data_root):
     lines = spark.read.parquet(f"{data_root}/sf0.001/rating_lines.parquet")
     first, second = lines.randomSplit([0.5, 0.5], seed=2)

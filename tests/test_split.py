@@ -85,9 +85,8 @@ def test_three_way_split_laws(spark, data_root):
 def test_many_copies_of_one_row_are_split_exactly(spark, monkeypatch):
     from ratecraft.operators import split
 
-    # Small chunks and a small rank limit exercise the chunked re-emission.
+    # Small chunks exercise the chunked re-emission.
     monkeypatch.setattr(split, "COPY_CHUNK", 7)
-    monkeypatch.setattr(split, "EXACT_RANK_LIMIT", 10)
     rows = [(1, 1, 4.0, 100)] * 300 + [(u, u % 7, float(1 + u % 5), u) for u in range(2, 200)]
     df = spark.createDataFrame(rows, "user_id long, movie_id long, rating double, ts long")
     flagged = holdout_split(df, 0.3, 1)
