@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratecraft.operators import quality
 from ratecraft.plans.context import inputs_key
-from ratecraft.plans.ingest import load_movie_lines
+from ratecraft.plans.ingest import append_rating_lines, load_movie_lines
 from ratecraft.session import job_folder
 from ratecraft.sources.storage import write_once
-from ratecraft.sources.tables import read_movies, read_ratings
+from ratecraft.sources.tables import ENRICHED_SCHEMA, read_movies, read_ratings
 from ratecraft.plans.sql import (
     WITH_LINES as _L,
 )
@@ -48,6 +48,19 @@ def merge_catalog_release(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_once(spark, f"{folder}/catalog", lambda: merged)
 
 
+def refresh_curated_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append new ratings, update the catalog and store one clean rating per user and movie.
+
+    Rows set aside are stored beside the curated table, with the reason.
+    """
+    ratings = append_rating_lines(spark, data_dir)
+    current, set_aside = quality.curate_ratings(ratings, merge_catalog_release(spark, data_dir))
+    key = inputs_key(spark, data_dir, "ratings", "movies", "rating_lines", "movie_lines")
+    folder = job_folder(spark, "refresh_curated_ratings", key)
+    write_once(spark, f"{folder}/set_aside", lambda: set_aside)
+    return write_once(spark, f"{folder}/curated", lambda: current, ENRICHED_SCHEMA)
+
+
 # --- DuckDB statements of the expected results ------------------------------
 
 
@@ -93,3 +106,15 @@ UNION ALL
 SELECT movie_id, t, g, 'inserted' FROM per
 WHERE v = 1 AND movie_id NOT IN (SELECT movie_id FROM movies)"""
 )
+REFRESH_CURATED_RATINGS_SQL = (
+    MERGE_CATALOG_RELEASE_SQL.replace("SELECT m.movie_id,", ", merged AS (SELECT m.movie_id,", 1)
+    + """),
+catalog AS (SELECT * FROM merged QUALIFY row_number() OVER (PARTITION BY movie_id ORDER BY title, genres) = 1),
+good AS (
+  SELECT * FROM (SELECT user_id, movie_id, rating, ts FROM ratings UNION ALL SELECT * FROM rl_ok)
+  WHERE rating BETWEEN 0.5 AND 5 AND rating * 2 = floor(rating * 2) AND ts BETWEEN 788918400 AND 1577836799
+)
+SELECT user_id, g.movie_id, arg_max(rating, (ts, rating)) AS rating, max(ts) AS ts,
+       any_value(c.title) AS title, any_value(c.genres) AS genres
+FROM good g JOIN catalog c ON g.movie_id = c.movie_id GROUP BY user_id, g.movie_id"""
+)
