@@ -232,16 +232,17 @@ def score_grid(fit: GridFit, test: DataFrame, lo: float = 1.0, hi: float = 5.0)
         aggs += [sse(c).alias(f"{step}_sse"), nulls(c).alias(f"{step}_null")]
     pen = [k for k in range(1, len(fit.slots))]
     aggs += [sse(preds[f"pen{k}"]).alias(f"pen{k}_sse") for k in pen]
-    aggs += [nulls(preds[f"pen{k}"]).alias(f"pen{k}_null") for k in pen]
+    # A row lacks the same effects under every penalty, so one count serves all.
+    aggs += [nulls(preds[f"pen{k}"]).alias("pen_null") for k in pen[:1]]
     summed = rows.agg(*aggs)
 
-    def rmse_of(name: str) -> Column:
-        return F.when(F.col(f"{name}_null") == 0, F.sqrt(F.col(f"{name}_sse") / F.col("n")))
+    def rmse_of(name: str, missing: str | None = None) -> Column:
+        return F.when(F.col(missing or f"{name}_null") == 0, F.sqrt(F.col(f"{name}_sse") / F.col("n")))
 
     return summed.select(
         *[rmse_of(s).alias(s) for s in ("step1", "step2", "step3", "step4", "step5")],
         F.array(*[F.lit(fit.slots[k]) for k in pen]).alias("lams"),
-        F.array(*[rmse_of(f"pen{k}") for k in pen]).alias("rmses"),
+        F.array(*[rmse_of(f"pen{k}", "pen_null") for k in pen]).alias("rmses"),
     )
 
 
