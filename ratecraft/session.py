@@ -2,7 +2,7 @@
 
 Jobs that write tables (splits, models, quarantines, stream state) write under
 the folder that ``spark.checkpoint.dir`` names, so a cluster points every job at
-one shared, fault-tolerant location.  The library never invents that folder.
+one shared, fault-tolerant location.  Only a local session may leave it unset.
 """
 
 from __future__ import annotations
@@ -13,22 +13,6 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings that suit these jobs at any scale: adaptive execution re-plans joins
-# from runtime sizes and splits skewed shuffle partitions (one movie can hold a
-# large share of all ratings).
-RECOMMENDED_CONF = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.session.timeZone": "UTC",
-}
-
-
-def apply_recommended_conf(spark: SparkSession) -> None:
-    """Set the runtime SQL options above on an existing session."""
-    for key, value in RECOMMENDED_CONF.items():
-        spark.conf.set(key, value)
-
 
 def work_root(spark: SparkSession) -> str:
     """The shared folder for written tables and checkpoints.
