@@ -1,8 +1,9 @@
 """Delete passages that a document shares, line by line, with an earlier one.
 
-Documents that overlap are found through the hashes of lines that they share;
-each such pair is aligned with a patience diff, and the common blocks are deleted
-from the later document.
+Documents that overlap are found through the hashes of lines that they share.
+Many lines are common ("Contents", a name), so a short one counts together with
+those after it, which makes a rare key.  Each pair of documents found that way is
+aligned with a patience diff, and the common blocks are deleted from the later one.
 """
 
 from __future__ import annotations
@@ -11,7 +12,10 @@ from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,10 +25,20 @@ from ratecraft.sources.storage import materialize
 # closing formula or a licence line.
 MIN_BLOCK_CHARS = 150
 
-# A line tells documents apart unless it is in more than this share of them (and
-# in more than MANY_DOCS).
-RARE_SHARE = 0.5
-MANY_DOCS = 1_000
+
+def block_keys(hashes: np.ndarray, sizes: np.ndarray, min_chars: int) -> np.ndarray:
+    """Hashes of the shortest blocks of at least ``min_chars`` characters.
+
+    One block begins at every line that isn't blank, unless the text ends before
+    it is long enough.  Any longer common block of two texts holds such a block
+    at its first line, so the texts share a key.
+    """
+    total = np.concatenate([[0], np.cumsum(sizes)])
+    stops = np.searchsorted(total, total[:-1] + min_chars)
+    starts = np.flatnonzero((sizes > 0) & (stops <= len(sizes)))
+    data = hashes.astype("<i8").tobytes()
+    keys = [xxhash.xxh64_intdigest(data[8 * i : 8 * j]) for i, j in zip(starts.tolist(), stops[starts].tolist())]
+    return np.unique(np.array(keys, dtype=np.uint64)).view(np.int64)
 
 
 def patience_matches(a: list[int], b: list[int]) -> list[tuple[int, int]]:
@@ -100,31 +114,31 @@ def remove_shared_lines(docs: DataFrame, min_block_chars: int = MIN_BLOCK_CHARS)
     Returns ``doc_id``, ``n_lines``, ``n_removed`` and the new ``text``.
 
     Lines are cut at line feeds and compared exactly.  A document is aligned with
-    the first holder of each of its lines, so the number of pairs is at most the
-    number of lines, however many documents share one.  An exact copy loses all
-    its lines if they reach ``min_block_chars``.  Null texts stay null and empty
+    the first holder of each of its blocks (see ``block_keys``), so the number of
+    pairs is at most the number of lines, however many documents share one.  An
+    exact copy loses all its lines if they reach ``min_block_chars``.  Null texts stay null and empty
     ones empty.  An empty table gives an empty result.
     """
+    @F.pandas_udf("array<long>")
+    def keys(hashes: pd.Series, sizes: pd.Series) -> pd.Series:
+        return pd.Series([block_keys(h, s, min_block_chars) for h, s in zip(hashes, sizes)], dtype=object)
+
     split = F.split("text", "\n")
     lines = materialize(
-        docs.where("text IS NOT NULL").select(
+        docs.where("text IS NOT NULL")
+        .select(
             F.col("doc_id").cast("long").alias("doc_id"),
             F.transform(split, lambda x: F.xxhash64(x)).alias("hashes"),
             F.transform(split, lambda x: F.length(F.trim(x))).alias("sizes"),
         )
+        .withColumn("keys", keys("hashes", "sizes"))
     )
-    filled = F.filter(F.arrays_zip("hashes", "sizes"), lambda x: x["sizes"] > 0)
-    single = lines.select(
-        "doc_id", F.explode(F.array_distinct(F.transform(filled, lambda x: x["hashes"]))).alias("line")
-    )
-    most = max(MANY_DOCS, int(lines.count() * RARE_SHARE))
-    shared = (
-        single.groupBy("line")
-        .agg(F.count("*").alias("_n"), F.min("doc_id").alias("first"))
-        .where((F.col("_n") > 1) & (F.col("_n") <= most))
-        .select("line", "first")
+    single = lines.select("doc_id", F.explode("keys").alias("key"))
+    # Stored first, so that the join can split a key that very many texts share.
+    shared = materialize(
+        single.groupBy("key").agg(F.count("*").alias("_n"), F.min("doc_id").alias("first")).where("_n > 1").drop("_n")
     )
-    pairs = single.join(shared, "line").where("first < doc_id").select("doc_id", "first").distinct()
+    pairs = single.join(shared, "key").where("first < doc_id").select("doc_id", "first").distinct()
     first = lines.select(F.col("doc_id").alias("first"), F.col("hashes").alias("others"))
     aligned = pairs.join(first, "first").join(lines, "doc_id").select("doc_id", "hashes", "sizes", "others")
 

@@ -10,7 +10,7 @@ import xxhash
 from document_fixtures import by_id, documents
 from ratecraft.llm import repeats
 from ratecraft.llm.components import connected_components
-from ratecraft.llm.line_dedup import common_block_lines, patience_matches, remove_shared_lines
+from ratecraft.llm.line_dedup import block_keys, common_block_lines, patience_matches, remove_shared_lines
 from ratecraft.llm.simhash import BKForest, drop_near_duplicates, fingerprint_text, simhash_near_duplicates
 
 PARAGRAPH = " ".join(f"word{i}" for i in range(60))
@@ -107,6 +107,30 @@ def test_later_documents_lose_shared_blocks(documents, by_id):
     assert [found[i].n_removed for i in (1, 2, 3, 4)] == [0, 1, 2, 0]
 
 
+def test_block_keys_name_the_shortest_blocks():
+    hashes, sizes = np.array([5, 6, 0, 7, 8]), np.array([60, 60, 0, 60, 200])
+    keys = set(block_keys(hashes, sizes, 100).tolist())
+    assert len(keys) == 4
+    assert set(block_keys(hashes[:2], sizes[:2], 100).tolist()) < keys
+    assert set(block_keys(hashes[4:], sizes[4:], 100).tolist()) < keys
+    assert not len(block_keys(hashes[:1], sizes[:1], 100)) and not len(block_keys(hashes[:0], sizes[:0], 100))
+
+
+def test_a_block_is_found_though_each_of_its_lines_was_seen_before(documents, by_id):
+    lines = [f"{i} " + "line of eighty characters " * 3 for i in range(3)]
+    rows = [(i, f"{line}\nalone {i}") for i, line in enumerate(lines)]
+    block = "\n".join(lines)
+    rows += [(10, f"first holder\n{block}"), (11, f"own\n{block}\nend")]
+    found = by_id(remove_shared_lines(documents(rows)))
+    assert found[10].n_removed == 0 and found[11].text == "own\nend"
+
+
+def test_blocks_that_most_documents_have_go_too(documents, by_id):
+    rows = [(i, f"text {i}\n{PARAGRAPH}") for i in range(40)]
+    found = by_id(remove_shared_lines(documents(rows)))
+    assert [found[i].text for i in range(40)] == [rows[0][1], *(f"text {i}" for i in range(1, 40))]
+
+
 def plain_removal(texts, length):
     times = Counter(t[i : i + length] for t in texts for i in range(len(t) - length + 1))
     rows = []
