@@ -5,6 +5,7 @@ import pytest
 from ratecraft.operators.backtest import yearly_backtest
 from ratecraft.operators.effects import AdditiveModel
 from ratecraft.operators.quality import curate_ratings
+from ratecraft.operators import similar
 from ratecraft.operators.recommend import recommend_movies
 
 RATINGS = "user_id long, movie_id long, rating double, ts long"
@@ -28,6 +29,29 @@ def test_each_user_gets_the_best_unseen_movies(spark):
     }
 
 
+@pytest.mark.parametrize("block", [1_000, 1])
+def test_similar_movies_agree_over_common_users(spark, monkeypatch, block):
+    for name in ("BLOCK_MOVIES", "BLOCK_RATINGS", "_PAIRS"):
+        monkeypatch.setattr(similar, name, block)
+    by_movie = {
+        1: {1: 1.0, 2: 2.0, 3: 3.0},
+        2: {1: 2.0, 2: 3.0, 3: 4.0, 9: 1.0},  # as movie 1, one higher
+        3: {1: 3.0, 2: 2.0, 3: 1.0},  # the reverse of movie 1
+        4: {1: 3.3, 2: 3.3, 3: 3.3},  # all equal
+        5: {1: 1.0, 2: 3.0, 3: 2.0},  # correlation with movie 1: 0.5
+        6: {1: 1.0, 9: 5.0},  # too few
+    }
+    rows = [(u, m, r, 5) for m, users in by_movie.items() for u, r in users.items()]
+    rows += [(1, 1, 5.0, 1), (1, 1, None, 9)]
+    found = similar.similar_movies(spark.createDataFrame(rows, RATINGS), min_common=3, k=2).collect()
+    assert {(r.movie_id, r.rank): (r.similar_id, r.n_common, r.similarity) for r in found} == {
+        (1, 1): (2, 3, 1.0), (1, 2): (5, 3, 0.5),
+        (2, 1): (1, 3, 1.0), (2, 2): (5, 3, 0.5),
+        (3, 1): (5, 3, -0.5), (3, 2): (1, 3, -1.0),
+        (5, 1): (1, 3, 0.5), (5, 2): (2, 3, 0.5),
+    }
+
+
 def test_a_year_is_predicted_from_earlier_years_only(spark):
     rows = [(1, 1, 5.0, Y1996), (2, 2, 3.0, Y1996), (1, 1, 4.0, Y1997), (3, 3, 2.0, Y1997), (1, 1, None, Y1997), (1, 1, 1.0, 0)]
     (row,) = yearly_backtest(spark.createDataFrame(rows, RATINGS)).collect()
