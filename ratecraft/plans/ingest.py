@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,7 +22,6 @@ from ratecraft.sources.lines import (
 from ratecraft.sources.storage import write_once
 from ratecraft.sources.tables import (
     ENRICHED_SCHEMA,
-    MOVIES_SCHEMA,
     RATINGS_SCHEMA,
     read_movies,
     read_ratings,
@@ -30,40 +31,26 @@ from ratecraft.plans.sql import (
     WITH_LINES as _L,
 )
 
-RATING_REJECT_SCHEMA = T.StructType(
-    [T.StructField("line", T.StringType()), T.StructField("reason", T.StringType())]
-)
-MOVIE_REJECT_SCHEMA = T.StructType([T.StructField("line", T.StringType())])
-
 
-def _folder(spark: SparkSession, data_dir: str, job: str, table: str) -> str:
-    return job_folder(spark, job, inputs_key(spark, data_dir, table))
+def _parse_once(
+    spark: SparkSession, data_dir: str, table: str, parse: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The parsed lines of ``table``, stored with accepted and rejected lines in a partition each."""
+    folder = job_folder(spark, f"load_{table}", inputs_key(spark, data_dir, table))
+    parsed = parse(read_table(spark, data_dir, table))
+    return write_once(spark, f"{folder}/parsed", lambda: parsed, parsed.schema, partition_by=["accepted"])
 
 
 def load_rating_lines(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Parse ``rating_lines``; write typed ratings and the quarantine.
-
-    Returns (typed ratings, rejected lines with reason), both read back from
-    their written tables.
-    """
-    folder = _folder(spark, data_dir, "load_rating_lines", "rating_lines")
-    parsed = parse_rating_lines(read_table(spark, data_dir, "rating_lines"))
-    typed = write_once(spark, f"{folder}/typed", lambda: rating_lines_accepted(parsed), RATINGS_SCHEMA)
-    rejects = write_once(
-        spark, f"{folder}/quarantine", lambda: rating_lines_rejected(parsed), RATING_REJECT_SCHEMA
-    )
-    return typed, rejects
+    """Parse ``rating_lines`` into typed ratings and the quarantine (line, reason)."""
+    parsed = _parse_once(spark, data_dir, "rating_lines", parse_rating_lines)
+    return rating_lines_accepted(parsed), rating_lines_rejected(parsed)
 
 
 def load_movie_lines(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Parse ``movie_lines``; write the typed catalog and the quarantine."""
-    folder = _folder(spark, data_dir, "load_movie_lines", "movie_lines")
-    parsed = parse_movie_lines(read_table(spark, data_dir, "movie_lines"))
-    typed = write_once(spark, f"{folder}/typed", lambda: movie_lines_accepted(parsed), MOVIES_SCHEMA)
-    rejects = write_once(
-        spark, f"{folder}/quarantine", lambda: movie_lines_rejected(parsed), MOVIE_REJECT_SCHEMA
-    )
-    return typed, rejects
+    """Parse ``movie_lines`` into the typed catalog and the quarantine (line)."""
+    parsed = _parse_once(spark, data_dir, "movie_lines", parse_movie_lines)
+    return movie_lines_accepted(parsed), movie_lines_rejected(parsed)
 
 
 def load_rating_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:

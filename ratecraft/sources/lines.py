@@ -44,7 +44,9 @@ def _as_long(text: Column, pattern: str) -> Column:
 
 
 def parse_rating_lines(lines: DataFrame, line: str = "line") -> DataFrame:
-    """Typed fields plus ``reason`` (null for accepted lines).
+    """Typed fields, ``reason`` (null for accepted lines) and ``accepted``.
+
+    ``line`` keeps the text of rejected lines only.
 
     Accepted: after removing one trailing carriage return the line splits on
     '::' into exactly four fields, ids are digits, the rating is a plain
@@ -76,19 +78,24 @@ def parse_rating_lines(lines: DataFrame, line: str = "line") -> DataFrame:
         .when(~ok_values, "bad_value")
         .otherwise(F.lit(None).cast("string"))
     )
-    return parsed.withColumn("reason", reason).drop("_n")
+    return (
+        parsed.withColumn("reason", reason)
+        .withColumn("accepted", F.col("reason").isNull())
+        .withColumn("line", F.when(~F.col("accepted"), F.col("line")))
+        .drop("_n")
+    )
 
 
 def rating_lines_accepted(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("reason").isNull()).select("user_id", "movie_id", "rating", "ts")
+    return parsed.where("accepted").select("user_id", "movie_id", "rating", "ts")
 
 
 def rating_lines_rejected(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("reason").isNotNull()).select("line", "reason")
+    return parsed.where(~F.col("accepted")).select("line", "reason")
 
 
 def parse_movie_lines(lines: DataFrame, line: str = "line") -> DataFrame:
-    """Typed catalog fields plus ``accepted``.
+    """Typed catalog fields plus ``accepted``; ``line`` keeps the text of rejected lines only.
 
     One leading byte-order mark and one trailing carriage return are removed;
     the text is split at the first two '::' only, so later '::' stay in
@@ -100,12 +107,15 @@ def parse_movie_lines(lines: DataFrame, line: str = "line") -> DataFrame:
         lines, line, F.split(_strip_trailing_cr(_strip_leading_bom(F.col(line))), "::", 3), "_p"
     )
     movie = F.get(parts, 0)
-    return split_lines.select(
+    parsed = split_lines.select(
         "line",
         _as_long(movie, ID_FORMAT).alias("movie_id"),
         F.coalesce(F.get(parts, 1), F.lit("")).alias("title"),
         F.coalesce(F.get(parts, 2), F.lit("")).alias("genres"),
-    ).withColumn("accepted", F.col("movie_id").isNotNull())
+    )
+    return parsed.withColumn("line", F.when(F.col("movie_id").isNull(), F.col("line"))).withColumn(
+        "accepted", F.col("movie_id").isNotNull()
+    )
 
 
 def movie_lines_accepted(parsed: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -131,10 +132,14 @@ def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
         if not fs.exists(p):
             parts.append(f"{path}:missing")
             continue
-        files = fs.listFiles(p, True)
-        while files.hasNext():
-            status = files.next()
-            parts.append(f"{status.getPath()}:{status.getLen()}:{status.getModificationTime()}")
+        status = fs.getFileStatus(p)
+        if not status.isDirectory():
+            parts.append(f"{path}:{status.getLen()}:{status.getModificationTime()}")
+            continue
+        # Spark lists the folder's files, however many; none is opened.
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+        each = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+        parts.append(f"{path}:{files.agg(F.count('*'), F.sum(each)).first()}")
     return "|".join(sorted(parts))
 
 

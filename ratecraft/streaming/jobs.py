@@ -18,7 +18,7 @@ from ratecraft.functions.calendar import utc_date, week_of_year, weekday_from_ts
 from ratecraft.functions.metrics import clamp
 from ratecraft.plans.modelling import final_model_run, model_from_export, split_run
 from ratecraft.session import job_folder
-from ratecraft.sources.lines import parse_rating_lines, rating_lines_accepted, rating_lines_rejected
+from ratecraft.sources.lines import parse_rating_lines, rating_lines_accepted
 from ratecraft.sources.storage import is_folder
 from ratecraft.sources.tables import LINES_SCHEMA, RATINGS_SCHEMA, table_path
 from ratecraft.streaming.sinks import batch_writer, current_values, read_batches, run_available
@@ -63,24 +63,18 @@ def _running_aggregate(
     # Keyed by the table's location, not its files: a stream resumes over a
     # growing table and only reads files it has not seen.
     folder = job_folder(spark, job, table_path(data_dir, table), *identity)
-    changes = (f"{folder}/changes", lambda batch: batch)
-    writer = aggregated.writeStream.outputMode("update").foreachBatch(batch_writer(changes))
+    writer = aggregated.writeStream.outputMode("update").foreachBatch(batch_writer(f"{folder}/changes"))
     last_batch = run_available(writer, f"{folder}/checkpoint")
     return current_values(spark, folder, aggregated.schema, keys, values, last_batch)
 
 
 def stream_ingest_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse streamed rating lines; append typed rows and quarantine the rest."""
+    """Parse streamed rating lines; append typed rows, with rejected lines in a partition of their own."""
     folder = job_folder(spark, "stream_ingest_rating_lines", table_path(data_dir, "rating_lines"))
     parsed = parse_rating_lines(read_stream(spark, data_dir, "rating_lines", LINES_SCHEMA))
-    writer = parsed.writeStream.foreachBatch(
-        batch_writer(
-            (f"{folder}/typed", rating_lines_accepted),
-            (f"{folder}/quarantine", rating_lines_rejected),
-        )
-    )
+    writer = parsed.writeStream.foreachBatch(batch_writer(f"{folder}/parsed", ["accepted"]))
     run_available(writer, f"{folder}/checkpoint")
-    return read_batches(spark, f"{folder}/typed", RATINGS_SCHEMA).drop("batch")
+    return rating_lines_accepted(read_batches(spark, f"{folder}/parsed", parsed.schema))
 
 
 def stream_rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,12 +24,11 @@ from ratecraft.sources.storage import complete_tables, path_exists, read_parquet
 SNAPSHOT_EVERY = 10
 
 
-def batch_writer(*targets: tuple[str, Callable[[DataFrame], DataFrame]]):
-    """A ``foreachBatch`` function writing each target's rows to ``<path>/batch=<id>``."""
+def batch_writer(path: str, partition_by: Sequence[str] = ()) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function writing each batch to ``<path>/batch=<id>``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        for path, select in targets:
-            select(batch).write.mode("overwrite").parquet(f"{path}/batch={batch_id:012d}")
+        batch.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{path}/batch={batch_id:012d}")
 
     return write
 

@@ -35,6 +35,16 @@ def test_write_once_reuses_complete_and_replaces_incomplete(spark):
     assert second.count() == 5 and len(calls) == 1
 
 
+def test_a_new_input_file_changes_the_key_of_stored_results(spark):
+    folder = os.path.join(_scratch(), "table")
+    missing = storage.fingerprint(spark, [folder])
+    spark.range(3).coalesce(1).write.parquet(folder)
+    first = storage.fingerprint(spark, [folder])
+    assert first == storage.fingerprint(spark, [folder]) != missing
+    spark.range(3).coalesce(1).write.mode("append").parquet(folder)
+    assert storage.fingerprint(spark, [folder]) != first
+
+
 def test_sweep_resumes_without_refitting_finished_batches(spark, data_root, monkeypatch):
     run = modelling.split_run(spark, f"{data_root}/sf0.001")
     grid = [0.0, 1.0, 2.0, 3.0]
