@@ -29,9 +29,10 @@ from pyspark.sql import functions as F
 
 from ratecraft.sources.storage import materialize
 from ratecraft.functions.calendar import weekday_from_ts
-from ratecraft.functions.metrics import clamp
 
 GENRE_MIN_COUNT = 1000
+
+
 def with_weekday(df: DataFrame, ts: str = "ts") -> DataFrame:
     return df.withColumn("day_of_week", weekday_from_ts(ts))
 
@@ -206,8 +207,3 @@ def predict(
         scored = scored.join(genre, scored["genres"].eqNullSafe(genre["_genres"]), "left")
         pred = pred + F.coalesce(F.col("g"), F.lit(0.0))
     return scored.select(*cols, pred.alias("pred"))
-
-
-def clamp_predictions(df: DataFrame, lo: float = 1.0, hi: float = 5.0, pred: str = "pred") -> DataFrame:
-    """Add ``pred_clamped``: ``pred`` held to [lo, hi], null kept null."""
-    return df.withColumn(f"{pred}_clamped", clamp(pred, lo, hi))
