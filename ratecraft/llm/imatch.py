@@ -66,10 +66,12 @@ def imatch_fingerprints(texts: DataFrame, lexicon: DataFrame, keys: Sequence[str
     row's terms meet again in the task that split them, before any shuffle.
     """
     # The empty term is in every text and in the lexicon, so every row comes back.
-    words = texts.select(*keys, _terms(F.col("text")).alias("_terms")).select(
-        *keys,
-        F.xxhash64("_terms").alias("_all"),
-        F.explode(F.array_union(F.array(F.lit("")), F.col("_terms"))).alias("term"),
+    # The hash of all terms is a column before the terms are spread, so that it is
+    # computed once for each text and not for each term.
+    words = (
+        texts.select(*keys, _terms(F.col("text")).alias("_terms"))
+        .withColumn("_all", F.xxhash64("_terms"))
+        .select(*keys, "_all", F.explode(F.array_union(F.array(F.lit("")), F.col("_terms"))).alias("term"))
     )
     known = lexicon.select("term").union(lexicon.sparkSession.createDataFrame([("",)], "term string"))
 
