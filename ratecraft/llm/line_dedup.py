@@ -3,7 +3,8 @@
 Documents that overlap are found through the hashes of lines that they share.
 Many lines are common ("Contents", a name), so a short one counts together with
 those after it, which makes a rare key.  Each pair of documents found that way is
-aligned with a patience diff, and the common blocks are deleted from the later one.
+aligned with a patience diff, and the common blocks are deleted from the later one,
+those that stand repeated or in another order included.
 """
 
 from __future__ import annotations
@@ -26,19 +27,30 @@ from ratecraft.sources.storage import materialize
 MIN_BLOCK_CHARS = 150
 
 
-def block_keys(hashes: np.ndarray, sizes: np.ndarray, min_chars: int) -> np.ndarray:
-    """Hashes of the shortest blocks of at least ``min_chars`` characters.
+def shortest_blocks(
+    hashes: np.ndarray, sizes: np.ndarray, min_chars: int
+) -> tuple[list[int], list[int], np.ndarray]:
+    """Starts, stops and hashes of the shortest blocks of at least ``min_chars`` characters.
 
-    One block begins at every line that isn't blank, unless the text ends before
-    it is long enough.  Any longer common block of two texts holds such a block
-    at its first line, so the texts share a key.
+    One block begins and one ends at every line that isn't blank, unless the text
+    is too short on that side.  Together these blocks hold every line, other than
+    blank ones at the edges, of any longer block.
     """
     total = np.concatenate([[0], np.cumsum(sizes)])
-    stops = np.searchsorted(total, total[:-1] + min_chars)
-    starts = np.flatnonzero((sizes > 0) & (stops <= len(sizes)))
+    filled = np.flatnonzero(sizes > 0)
+    stops = np.searchsorted(total, total[filled] + min_chars)
+    starts = np.searchsorted(total, total[filled + 1] - min_chars, "right") - 1
+    from_line = np.stack([filled, stops], axis=1)[stops <= len(sizes)]
+    to_line = np.stack([starts, filled + 1], axis=1)[starts >= 0]
+    blocks = np.unique(np.concatenate([from_line, to_line]), axis=0)
     data = hashes.astype("<i8").tobytes()
-    keys = [xxhash.xxh64_intdigest(data[8 * i : 8 * j]) for i, j in zip(starts.tolist(), stops[starts].tolist())]
-    return np.unique(np.array(keys, dtype=np.uint64)).view(np.int64)
+    keys = [xxhash.xxh64_intdigest(data[8 * i : 8 * j]) for i, j in blocks.tolist()]
+    return blocks[:, 0].tolist(), blocks[:, 1].tolist(), np.array(keys, dtype=np.uint64).view(np.int64)
+
+
+def block_keys(hashes: np.ndarray, sizes: np.ndarray, min_chars: int) -> np.ndarray:
+    """Distinct hashes of the ``shortest_blocks``; texts with a common block share a key."""
+    return np.unique(shortest_blocks(hashes, sizes, min_chars)[2])
 
 
 def patience_matches(a: list[int], b: list[int]) -> list[tuple[int, int]]:
@@ -92,18 +104,41 @@ def _longest_increasing(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
 
 
 def common_block_lines(a: list[int], sizes: list[int], b: list[int], min_chars: int) -> list[int]:
-    """Lines of ``a`` in blocks of at least ``min_chars`` characters that ``b`` has too."""
-    found, block, chars = [], [], 0
+    """Lines of ``a`` in blocks of at least ``min_chars`` characters that ``b`` has too.
+
+    A patience diff aligns what stands in the same order.  Blocks that it leaves
+    out, since they are repeated or moved, are looked up by their hashes.
+    """
+    found, block, chars = set(), [], 0
     last = (-2, -2)
     for i, j in [*patience_matches(a, b), (-1, -1)]:
         if (i, j) != (last[0] + 1, last[1] + 1):
             if chars >= min_chars:
-                found += block
+                found.update(block)
             block, chars = [], 0
         if i >= 0:
             block.append(i)
             chars += sizes[i]
         last = (i, j)
+    others = set(b)
+    if any(size and i not in found and line in others for i, (line, size) in enumerate(zip(a, sizes))):
+        found.update(_blocks_anywhere(a, sizes, b, min_chars))
+    return sorted(found)
+
+
+def _blocks_anywhere(a: list[int], sizes: list[int], b: list[int], min_chars: int) -> set[int]:
+    """Lines of the shortest blocks of ``a`` that stand anywhere in ``b``."""
+    # A line that only b has can't be in a common block, so its size is of no account.
+    size_of = dict(zip(a, sizes))
+    b_sizes = np.array([size_of.get(line, min_chars) for line in b])
+    starts, _, keys = shortest_blocks(np.array(b), b_sizes, min_chars)
+    place = dict(zip(keys.tolist(), starts))
+    found = set()
+    starts, stops, keys = shortest_blocks(np.array(a), np.array(sizes), min_chars)
+    for i, stop, key in zip(starts, stops, keys.tolist()):
+        j = place.get(key)
+        if j is not None and a[i:stop] == b[j : j + stop - i]:
+            found.update(range(i, stop))
     return found
 
 
@@ -114,8 +149,8 @@ def remove_shared_lines(docs: DataFrame, min_block_chars: int = MIN_BLOCK_CHARS)
     Returns ``doc_id``, ``n_lines``, ``n_removed`` and the new ``text``.
 
     Lines are cut at line feeds and compared exactly.  A document is aligned with
-    the first holder of each of its blocks (see ``block_keys``), so the number of
-    pairs is at most the number of lines, however many documents share one.  An
+    the first holder of each of its blocks (see ``shortest_blocks``), so the number of
+    pairs is at most twice the number of lines, however many documents share one.  An
     exact copy loses all its lines if they reach ``min_block_chars``.  Null texts stay null and empty
     ones empty.  An empty table gives an empty result.
     """

@@ -131,6 +131,32 @@ def test_blocks_that_most_documents_have_go_too(documents, by_id):
     assert [found[i].text for i in range(40)] == [rows[0][1], *(f"text {i}" for i in range(1, 40))]
 
 
+def test_repeated_and_moved_passages_of_the_first_holder_go(documents, by_id):
+    p1, p2, q = PARAGRAPH, PARAGRAPH.replace("word", "term"), PARAGRAPH.replace("word", "name")
+    rows = [
+        (1, "\n".join([p1, p2, "x", p1, p2])),
+        (2, "\n".join(["y", p1, p2, "z"])),
+        (3, "\n".join(["first", q, "between", p2 + "!", "last"])),
+        (4, "\n".join(["own", p2 + "!", "other", q, "end"])),
+    ]
+    found = by_id(remove_shared_lines(documents(rows)))
+    assert [found[i].text for i in (1, 2, 3, 4)] == [rows[0][1], "y\nz", rows[2][1], "own\nother\nend"]
+
+
+def test_shared_blocks_match_brute_force(documents, by_id):
+    rng = random.Random(6)
+    lines = ["", "a", "bcd", "efghi", "jklmnopq"]
+    texts = [rng.choices(lines, k=rng.randint(1, 9)) for _ in range(60)]
+    found = by_id(remove_shared_lines(documents([(i, "\n".join(t)) for i, t in enumerate(texts)]), 12))
+    earlier = set()
+    for i, text in enumerate(texts):
+        blocks = [(a, b) for a in range(len(text)) for b in range(a + 1, len(text) + 1) if len("".join(text[a:b])) >= 12]
+        gone = {k for a, b in blocks if tuple(text[a:b]) in earlier for k in range(a, b)}
+        kept = [line for k, line in enumerate(text) if line and k not in gone]
+        assert [line for line in found[i].text.split("\n") if line] == kept
+        earlier |= {tuple(text[a:b]) for a, b in blocks}
+
+
 def plain_removal(texts, length):
     times = Counter(t[i : i + length] for t in texts for i in range(len(t) - length + 1))
     rows = []
