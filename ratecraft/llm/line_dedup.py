@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from ratecraft.sources.storage import materialize
 
 # A common block is deleted if it has this many characters: a paragraph, not a
-# closing formula or a licence line.
+# closing formula or a licence line.  Copies of a whole text go at any length.
 MIN_BLOCK_CHARS = 150
 
 
@@ -53,6 +53,11 @@ def block_keys(hashes: np.ndarray, sizes: np.ndarray, min_chars: int) -> np.ndar
     return np.unique(shortest_blocks(hashes, sizes, min_chars)[2])
 
 
+def text_key(hashes: np.ndarray) -> int:
+    """Hash of all lines of a text, which only its exact copies share."""
+    return int(np.uint64(xxhash.xxh64_intdigest(hashes.astype("<i8").tobytes(), 1)).view(np.int64))
+
+
 def patience_matches(a: list[int], b: list[int]) -> list[tuple[int, int]]:
     """Pairs of positions that a patience diff aligns, in order.
 
@@ -151,12 +156,16 @@ def remove_shared_lines(docs: DataFrame, min_block_chars: int = MIN_BLOCK_CHARS)
     Lines are cut at line feeds and compared exactly.  A document is aligned with
     the first holder of each of its blocks (see ``shortest_blocks``), so the number of
     pairs is at most twice the number of lines, however many documents share one.  An
-    exact copy loses all its lines if they reach ``min_block_chars``.  Null texts stay null and empty
-    ones empty.  An empty table gives an empty result.
+    exact copy loses all its lines, however short it is.  Null texts stay null and
+    blank ones as they are.  An empty table gives an empty result.
     """
     @F.pandas_udf("array<long>")
     def keys(hashes: pd.Series, sizes: pd.Series) -> pd.Series:
-        return pd.Series([block_keys(h, s, min_block_chars) for h, s in zip(hashes, sizes)], dtype=object)
+        found = [
+            np.append(block_keys(h, s, min_block_chars), text_key(h)) if s.any() else np.empty(0, np.int64)
+            for h, s in zip(hashes, sizes)
+        ]
+        return pd.Series(found, dtype=object)
 
     split = F.split("text", "\n")
     lines = materialize(
@@ -180,7 +189,10 @@ def remove_shared_lines(docs: DataFrame, min_block_chars: int = MIN_BLOCK_CHARS)
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             columns = (batch.column(c).to_pylist() for c in ("hashes", "sizes", "others"))
-            found = [common_block_lines(a, sizes, b, min_block_chars) for a, sizes, b in zip(*columns)]
+            found = [
+                list(range(len(a))) if a == b else common_block_lines(a, sizes, b, min_block_chars)
+                for a, sizes, b in zip(*columns)
+            ]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(found, pa.list_(pa.int32()))], names=["doc_id", "found"]
             )

@@ -143,6 +143,13 @@ def test_repeated_and_moved_passages_of_the_first_holder_go(documents, by_id):
     assert [found[i].text for i in (1, 2, 3, 4)] == [rows[0][1], "y\nz", rows[2][1], "own\nother\nend"]
 
 
+def test_copies_of_short_texts_go_whole(documents, by_id):
+    texts = ["two\nlines", "two", "two\nlines", "lines\ntwo", " \n", " \n", "two"]
+    found = by_id(remove_shared_lines(documents(list(enumerate(texts)))))
+    assert [found[i].text for i in range(7)] == ["two\nlines", "two", "", "lines\ntwo", " \n", " \n", ""]
+    assert [found[i].n_removed for i in range(7)] == [0, 0, 2, 0, 0, 0, 1]
+
+
 def test_shared_blocks_match_brute_force(documents, by_id):
     rng = random.Random(6)
     lines = ["", "a", "bcd", "efghi", "jklmnopq"]
@@ -152,6 +159,7 @@ def test_shared_blocks_match_brute_force(documents, by_id):
     for i, text in enumerate(texts):
         blocks = [(a, b) for a in range(len(text)) for b in range(a + 1, len(text) + 1) if len("".join(text[a:b])) >= 12]
         gone = {k for a, b in blocks if tuple(text[a:b]) in earlier for k in range(a, b)}
+        gone |= set(range(len(text))) if text in texts[:i] else set()
         kept = [line for k, line in enumerate(text) if line and k not in gone]
         assert [line for line in found[i].text.split("\n") if line] == kept
         earlier |= {tuple(text[a:b]) for a, b in blocks}
