@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ratecraft.llm.common import DOCUMENT_COLUMNS, read_documents
 from ratecraft.llm.jobs import tokenizer_path
-from ratecraft.llm.language import UNDETERMINED, identify_languages, learn_languages
+from ratecraft.llm.language import keep_known_languages, learn_languages
 from ratecraft.llm.line_dedup import remove_shared_lines
 from ratecraft.llm.mixing import mixed_documents
 from ratecraft.llm.sentence_pieces import encode_documents
@@ -19,11 +19,10 @@ from ratecraft.llm.simhash import drop_near_duplicates
 from ratecraft.sources.storage import materialize
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language can't be told: null texts and texts without a letter."""
+def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop texts without a letter and texts in none of the languages that the labels name."""
     docs = docs.select(*DOCUMENT_COLUMNS)
-    found = identify_languages(docs, learn_languages(docs)).where(F.col("lang_pred") != UNDETERMINED)
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_semi")
+    return keep_known_languages(docs, learn_languages(docs))
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,7 +52,7 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 STAGES = [
-    ("language identification", keep_known_languages),
+    ("language identification", drop_unknown_languages),
     ("line deduplication", drop_shared_lines),
     ("near-duplicate removal", drop_near_copies),
     ("source mixing", mix),

@@ -24,6 +24,10 @@ SAMPLE_DOCS = 2_000
 PROFILE_GRAMS = 60_000
 SLOT_BITS = 21
 UNDETERMINED = "und"
+# Texts in a language that isn't learned mostly score below this, texts in a
+# learned one above it, if its profile has at least LEARNED_GRAMS n-grams.
+MIN_SCORE = 0.5
+LEARNED_GRAMS = 16_000
 _BATCH_BYTES = 1 << 19
 _WORD = 64  # languages in one machine word
 
@@ -62,6 +66,7 @@ class LanguageFilter:
     languages: list[str]
     slots: np.ndarray
     false_rate: np.ndarray
+    well_learned: set[str]
 
     @classmethod
     def build(cls, profiles: dict[str, np.ndarray]) -> LanguageFilter:
@@ -76,7 +81,8 @@ class LanguageFilter:
             float(((slots[:, i // _WORD] >> np.uint64(i % _WORD)) & np.uint64(1)).mean())
             for i in range(len(languages))
         ]
-        return cls(languages, slots, np.array(filled) ** 2)
+        well_learned = {language for language in languages if len(profiles[language]) >= LEARNED_GRAMS}
+        return cls(languages, slots, np.array(filled) ** 2, well_learned)
 
     def shares(self, texts: list[str | None]) -> np.ndarray:
         """Per text and language, the share of the text's n-grams that the language has."""
@@ -104,6 +110,16 @@ class LanguageFilter:
         )
 
 
+    def matches(self, texts: list[str | None], labels: list[str | None]) -> list[bool]:
+        """Which texts may be in a known language; see ``keep_known_languages``."""
+        return [
+            text is not None
+            and _LETTER.search(text) is not None
+            and (score >= MIN_SCORE or not {language, label or language} <= self.well_learned)
+            for text, label, language, score in zip(texts, labels, *self.predict(texts))
+        ]
+
+
 def _places(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return grams >> np.uint64(64 - SLOT_BITS), (grams >> np.uint64(8)) & np.uint64((1 << SLOT_BITS) - 1)
 
@@ -176,3 +192,21 @@ def identify_languages(docs: DataFrame, languages: LanguageFilter) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         run, "doc_id long, lang_pred string, score double"
     )
+
+
+def keep_known_languages(docs: DataFrame, languages: LanguageFilter) -> DataFrame:
+    """Drop null texts, texts without a letter and those that match no learned language.
+
+    Uses ``text`` and ``lang``; columns are unchanged.  A text matches if it
+    scores ``MIN_SCORE``.  The score says nothing about a language that was
+    learned from few texts or not at all, so a text stays if its label, or the
+    language found, is one of those.  Repeated rows are judged each.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(languages)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, _BATCH_BYTES):
+            texts, labels = (batch.column(c).to_pylist() for c in ("text", "lang"))
+            yield batch.filter(pa.array(shared.value.matches(texts, labels), pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
