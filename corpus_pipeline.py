@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratecraft.llm.common import DOCUMENT_COLUMNS, read_documents
+from ratecraft.llm.common import DOCUMENT_COLUMNS, drop_repeated_rows, read_documents
 from ratecraft.llm.jobs import tokenizer_path
 from ratecraft.llm.language import keep_known_languages, learn_languages
 from ratecraft.llm.line_dedup import remove_shared_lines
@@ -27,6 +27,7 @@ def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take out blocks of lines that an earlier document has; ``n_chars`` follows the text."""
+    docs = drop_repeated_rows(docs)
     rest = remove_shared_lines(docs).select("doc_id", "text")
     return (
         docs.select("doc_id", "lang", "source")
@@ -43,7 +44,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Bring the sources to their target weights; a document may occur twice."""
-    return mixed_documents(docs)
+    return mixed_documents(drop_repeated_rows(docs))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -21,6 +21,13 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "documents"))
 
 
+def drop_repeated_rows(docs: DataFrame) -> DataFrame:
+    """Keep one of several equal rows.  Only if a ``doc_id`` repeats are whole rows compared."""
+    if docs.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return docs
+    return docs.distinct()
+
+
 def text_slices(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that each slice holds about ``max_bytes`` of text.
 

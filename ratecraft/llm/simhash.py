@@ -19,6 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratecraft.llm.common import drop_repeated_rows
 from ratecraft.llm.components import connected_components
 from ratecraft.sources.storage import materialize
 
@@ -253,8 +254,9 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep the document with the smallest doc_id of each group of near-duplicates.
 
-    Columns are unchanged.  ``doc_id`` must not be null.
+    Columns are unchanged.  ``doc_id`` must not be null.  Of repeated rows one stays.
     """
+    docs = drop_repeated_rows(docs)
     groups = simhash_near_duplicates(docs, shingle_words, max_bits)
     first = groups.where("doc_id = component_id").select("doc_id").distinct()
     return docs.join(first, "doc_id", "left_semi")

@@ -29,3 +29,16 @@ def test_texts_in_no_learned_language_go(spark, documents, monkeypatch):
     rows += [(203, text("cc"), "cc", "s0")]
     kept = corpus_pipeline.drop_unknown_languages(spark, documents(rows), "")
     assert {r.doc_id for r in kept.collect()} == {*range(120), 200, 203}
+
+
+def test_repeated_rows_do_not_multiply(spark, documents):
+    rows = [(i, " ".join(f"{c}{k}" for k in range(40)), "en", "s0") for i, c in enumerate("abc")]
+    once, repeated = documents(rows), documents(rows + rows[:1] * 2)
+
+    def ids(stage, docs):
+        return sorted(r.doc_id for r in stage(spark, docs, "").collect())
+
+    assert ids(corpus_pipeline.drop_unknown_languages, repeated) == [0, 0, 0, 1, 2]
+    for stage in (corpus_pipeline.drop_shared_lines, corpus_pipeline.drop_near_copies):
+        assert ids(stage, repeated) == [0, 1, 2]
+    assert ids(corpus_pipeline.mix, repeated) == ids(corpus_pipeline.mix, once)
