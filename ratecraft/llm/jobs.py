@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ratecraft.llm.common import read_documents
 from ratecraft.llm.language import identify_languages, learn_languages
 from ratecraft.llm.line_dedup import remove_shared_lines
+from ratecraft.llm.main_text import extract_main_text
 from ratecraft.llm.mixing import mix_sources
 from ratecraft.llm.quality import judge_quality
 from ratecraft.llm.repeats import remove_repeats
@@ -90,3 +91,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens of every document under a byte-level BPE vocabulary."""
     return token_counts(read_documents(spark, data_dir), tokenizer_path("byte_bpe_50k.json"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page."""
+    return extract_main_text(spark.read.parquet(table_path(data_dir, "pages")))
