@@ -99,21 +99,25 @@ def best_matches(
     # The least score that still changes a range's result.
     wanted = low.copy()
     groups, scores, ids = (np.empty(0, np.int64) for _ in range(3))
+    windows = []
     if len(anchors) and len(rows):
         nearest = np.stack(rows["angles"])
         rows = rows.iloc[np.lexsort((nearest.min(axis=1), nearest.argmin(axis=1)))]
         a, b = as_matrix(anchors["vector"]), as_matrix(rows["vector"])
         width = min(a.shape[1], b.shape[1])
         a, b = a[:, :width], b[:, :width]
-    for start in range(0, len(rows) if len(anchors) else 0, WINDOW_ROWS):
-        window = rows.iloc[start : start + WINDOW_ROWS]
-        least, greatest = score_bounds(anchors, window)
+        for start in range(0, len(rows), WINDOW_ROWS):
+            part = slice(start, start + WINDOW_ROWS)
+            windows.append((rows.iloc[part], b[part], *score_bounds(anchors, rows.iloc[part])))
+        # High scores come first, as they rule out later windows.
+        windows.sort(key=lambda window: -window[3].sum())
+    for window, vectors, least, greatest in windows:
         reached = (wanted <= high) & (greatest[:, None] >= wanted) & (least[:, None] <= high)
         use = np.flatnonzero(reached.any(axis=1))
         if not len(use):
             continue
         top = anchors["norm"].max() * window["norm"].max() * (1 + 1e-9)
-        products = exact_products(a[use], b[start : start + WINDOW_ROWS], top)
+        products = exact_products(a[use], vectors, top)
         match_ids = window["vec_id"].to_numpy()
         fits = (anchors["label"].to_numpy()[use, None] == window["label"].to_numpy()) == same_label
         fits &= anchors["vec_id"].to_numpy()[use, None] != match_ids

@@ -51,7 +51,7 @@ def test_negatives_match_a_search_over_all_rows(spark, monkeypatch, block):
 
 def with_angles(vectors, labels):
     rows = pd.DataFrame({"vec_id": range(len(vectors)), "label": labels, "vector": list(vectors)})
-    return next(angles_to(vectors[:8])([rows]))
+    return next(angles_to(vectors[::150])([rows]))
 
 
 def test_bounds_hold_and_spare_distant_windows(monkeypatch):
