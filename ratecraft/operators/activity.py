@@ -23,15 +23,24 @@ def movie_mean_shifts(ratings: DataFrame) -> DataFrame:
     rated = ratings.where(F.col("rating").isNotNull() & F.col("ts").between(*TS_WINDOW))
     days = rated.groupBy("movie_id", epoch_day("ts").alias("day")).agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
     before = Window.partitionBy("movie_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    after = Window.partitionBy("movie_id").orderBy("day").rowsBetween(0, Window.unboundedFollowing)
-    splits = days.select(
+    whole = Window.partitionBy("movie_id")
+    summed = days.select(
         "movie_id",
         "day",
         F.sum("n").over(before).alias("n_before"),
-        F.sum("n").over(after).alias("n_after"),
-        (F.sum("total").over(before) / F.sum("n").over(before)).alias("avg_before"),
-        (F.sum("total").over(after) / F.sum("n").over(after)).alias("avg_after"),
-    ).where("n_before IS NOT NULL")
+        F.sum("total").over(before).alias("_before"),
+        F.sum("n").over(whole).alias("_n"),
+        F.sum("total").over(whole).alias("_total"),
+    )
+    n_after = F.col("_n") - F.col("n_before")
+    splits = summed.where("n_before IS NOT NULL").select(
+        "movie_id",
+        "day",
+        "n_before",
+        n_after.alias("n_after"),
+        (F.col("_before") / F.col("n_before")).alias("avg_before"),
+        ((F.col("_total") - F.col("_before")) / n_after).alias("avg_after"),
+    )
     gain = (
         F.col("n_before") * F.col("n_after") / (F.col("n_before") + F.col("n_after"))
         * (F.col("avg_after") - F.col("avg_before")) ** 2

@@ -23,6 +23,7 @@ from ratecraft.operators.effects import (
     predict,
     user_effect,
 )
+from ratecraft.operators.intervals import rmse_intervals
 from ratecraft.operators.tuning import (
     best_lambda,
     fit_grid,
@@ -45,6 +46,7 @@ from ratecraft.plans.ingest import build_joined_ratings, load_movie_lines, load_
 from ratecraft.session import job_folder
 from ratecraft.sources.storage import materialize, write_once
 from ratecraft.plans.sql import (
+    DOW as _DOW,
     ENRICHED_CTE as _ENRICHED,
     MOVIE_LINES_PARSED as _ML,
     RATING_LINES_PARSED as _RL,
@@ -389,6 +391,26 @@ def leaderboard_run(run: SplitRun) -> DataFrame:
     return write_once(run.spark, run.folder("model_leaderboard"), build, LEADERBOARD_SCHEMA)
 
 
+def leaderboard_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """RMSE of each leaderboard step and its gain, with standard errors over the drawing of users.
+
+    Steps 1 to 6 predict test, 7 and 8 validation, so step 7 has no gain.  Models are
+    not refitted.  Without a best penalty, steps 6 to 8 are null.
+    """
+    run = split_run(spark, data_dir)
+    lam = chosen_lambda(run)
+    fit = fit_grid(run.train, [lam or 0.0])
+    rows = scoring_rows(fit, run.test)
+    found = grid_predictions(fit, rows)
+    clamped = {step: clamp(found[f"step{step}"]) for step in (4, 5)}
+    best = found["pen1"] if lam is not None else F.lit(None).cast("double")
+    on_test = rmse_intervals(rows, {step: found[f"step{step}"] for step in (1, 2, 3)} | clamped | {6: best})
+    if lam is None:
+        return on_test.unionByName(spark.createDataFrame([(7, *[None] * 4), (8, *[None] * 4)], on_test.schema))
+    scored = scored_validation_run(run)
+    return on_test.unionByName(rmse_intervals(scored, {7: F.col("pred"), 8: F.col("pred_clamped")}))
+
+
 def movie_user_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Steps 1 to 3: mean, + movie, + user effects, fitted on train, scored on test."""
     run = split_run(spark, data_dir)
@@ -475,7 +497,7 @@ EFFECT_MAGNITUDE_SQL = (
     + "SELECT (SELECT max(abs(d_i)) FROM u_di) AS max_abs_weekday, (SELECT max(abs(g)) FROM u_g) AS max_abs_genre"
 )
 _STEPS = (
-    "steps AS (SELECT t.rating, m.mu AS p1, m.mu + bi.b_i AS p2, m.mu + bi.b_i + bu.b_u AS p3, "
+    "steps AS (SELECT t.user_id, t.rating, m.mu AS p1, m.mu + bi.b_i AS p2, m.mu + bi.b_i + bu.b_u AS p3, "
     "m.mu + bi.b_i + bu.b_u + di.d_i AS p4, m.mu + bi.b_i + bu.b_u + di.d_i + coalesce(g.g, 0) AS p5 "
     "FROM test t CROSS JOIN u_mu m LEFT JOIN u_bi bi ON t.movie_id = bi.movie_id "
     "LEFT JOIN u_bu bu ON t.user_id = bu.user_id "
@@ -520,6 +542,36 @@ _LEADER_ROWS = [
     f"SELECT 8, '{METHODS[8]}', {_rmse('rating', _clamp('pred'))} FROM final_scored",
 ]
 MODEL_LEADERBOARD_SQL = _M.rstrip() + ",\n" + _STEPS + "\nUNION ALL ".join(_LEADER_ROWS)
+LEADERBOARD_INTERVALS_SQL = (
+    _M.rstrip()
+    + ",\n"
+    + _STEPS.rstrip()
+    + f""",
+penalised AS (
+  SELECT t.user_id, t.rating, (SELECT mu FROM sw_mu) + bi.b_i + bu.b_u + di.d_i + coalesce(g.g, 0) AS p6
+  FROM test t CROSS JOIN best b
+  LEFT JOIN sw_bi bi ON bi.lam = b.lam AND bi.movie_id = t.movie_id
+  LEFT JOIN sw_bu bu ON bu.lam = b.lam AND bu.user_id = t.user_id
+  LEFT JOIN sw_di di ON di.lam = b.lam AND di.day_of_week = {_DOW.replace("ts", "t.ts")}
+  LEFT JOIN sw_g g ON g.lam = b.lam AND g.genres IS NOT DISTINCT FROM t.genres
+),
+errors AS (
+  SELECT user_id, unnest([1, 2, 3, 4, 5]) AS step,
+         rating - unnest([p1, p2, p3, {_clamp("p4")}, {_clamp("p5")}]) AS e FROM steps
+  UNION ALL SELECT user_id, 6, rating - p6 FROM penalised
+  UNION ALL SELECT user_id, unnest([7, 8]), rating - unnest([pred, {_clamp("pred")}]) FROM final_scored
+),
+totals AS (SELECT step, count(*) AS n, sqrt(avg(e * e)) AS rmse FROM errors GROUP BY step),
+shares AS (
+  SELECT user_id, step, (sum(e * e) - any_value(rmse) ** 2 * count(*)) / (2 * any_value(rmse) * any_value(n)) AS a
+  FROM errors JOIN totals USING (step) GROUP BY user_id, step
+)
+SELECT CAST(t.step AS INTEGER) AS step, t.rmse, p.rmse - t.rmse AS gain, sqrt(sum(u.a ** 2)) AS rmse_se,
+       sqrt(sum((v.a - u.a) ** 2)) AS gain_se
+FROM totals t JOIN shares u ON u.step = t.step LEFT JOIN totals p ON p.step = t.step - 1 AND t.step <> 7
+LEFT JOIN shares v ON v.user_id = u.user_id AND v.step = p.step
+GROUP BY t.step, t.rmse, p.rmse"""
+)
 EXPORT_FINAL_MODEL_SQL = (
     _M
     + """SELECT 'mu' AS effect, CAST(NULL AS VARCHAR) AS key, mu AS value, (SELECT count(*) FROM dev) AS n FROM f_mu

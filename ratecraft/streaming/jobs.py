@@ -10,7 +10,7 @@ No watermark is set: late rows, however late, update their day or key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -160,6 +160,26 @@ def stream_weekly_average(spark: SparkSession, data_dir: str) -> DataFrame:
     return state.select("week", (F.col("s") / F.col("n")).alias("avg_rating"), "n")
 
 
+def stream_top_movies(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` most-rated movies of each UTC month, ties to the smaller id; late rows count.
+
+    State is one exact count per month and movie: it grows with the catalog and the
+    months, not with the ratings.
+    """
+    month = F.trunc(utc_date("ts"), "month")
+    counts = (
+        read_stream(spark, data_dir, "ratings", RATINGS_SCHEMA)
+        .withColumn("month", month)
+        .where("month IS NOT NULL")
+        .groupBy("month", "movie_id")
+        .agg(F.count("*").alias("n"))
+    )
+    state = _running_aggregate(spark, data_dir, "stream_top_movies", "ratings", counts, ["month", "movie_id"], ["n"])
+    order = Window.partitionBy("month").orderBy(F.desc("n"), "movie_id")
+    ranked = state.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return ranked.select("month", "rank", "movie_id", "n")
+
+
 def stream_prediction_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC day, the RMSE of the exported final model on newly streamed lines.
 
@@ -248,3 +268,8 @@ pe AS (
 SELECT rating_date, count(*) AS n, sqrt(avg((rating - pred) * (rating - pred))) AS rmse
 FROM pe WHERE rating_date IS NOT NULL GROUP BY rating_date"""
 )
+STREAM_TOP_MOVIES_SQL = f"""SELECT month, CAST(row_number() OVER (PARTITION BY month ORDER BY n DESC, movie_id) AS INTEGER) AS rank, movie_id, n
+FROM (
+  SELECT CAST(date_trunc('month', {_DATE}) AS DATE) AS month, movie_id, count(*) AS n
+  FROM ratings WHERE {_DATE} IS NOT NULL GROUP BY ALL
+) QUALIFY rank <= 10"""
