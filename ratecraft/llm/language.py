@@ -8,7 +8,6 @@ filter's false positives add.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -31,13 +30,17 @@ LEARNED_GRAMS = 16_000
 _BATCH_BYTES = 1 << 19
 _WORD = 64  # languages in one machine word
 
-_LETTER = re.compile(r"[^\W\d_]")
 # Bytes that aren't part of a letter read as a space; bytes above 127 belong to
 # letters beyond ASCII.
 _LETTERS_ONLY = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256))
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
+def has_letter(text: str | None) -> bool:
+    """True if the text has a letter of any script; numbers such as ½ or ² are none."""
+    return any(map(str.isalpha, text or ""))
+
+
 def _grams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all n-grams of the texts, and the position where each text's begin.
 
@@ -103,7 +106,7 @@ class LanguageFilter:
             return [UNDETERMINED] * len(texts), [0.0] * len(texts)
         shares = self.shares(texts)
         best = shares.argmax(axis=1)
-        found = [t is not None and _LETTER.search(t) is not None for t in texts]
+        found = [has_letter(t) for t in texts]
         return (
             [self.languages[b] if ok else UNDETERMINED for b, ok in zip(best, found)],
             [float(shares[i, b]) if ok else 0.0 for i, (b, ok) in enumerate(zip(best, found))],
@@ -113,8 +116,7 @@ class LanguageFilter:
     def matches(self, texts: list[str | None], labels: list[str | None]) -> list[bool]:
         """Which texts may be in a known language; see ``keep_known_languages``."""
         return [
-            text is not None
-            and _LETTER.search(text) is not None
+            has_letter(text)
             and (score >= MIN_SCORE or not {language, label or language} <= self.well_learned)
             for text, label, language, score in zip(texts, labels, *self.predict(texts))
         ]

@@ -119,8 +119,6 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
         F.ceil(F.col("taken") / F.greatest(F.col("size"), F.lit(1))).cast("int").alias("_copies"),
     )
     chosen = takes.where("_copies > 0")
-    return (
-        docs.join(chosen, docs["doc_id"] == chosen["_id"])
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-        .select(*[docs[c] for c in docs.columns])
-    )
+    columns = [docs[c] for c in docs.columns]
+    copies = F.explode(F.sequence(F.lit(1), chosen["_copies"]))
+    return docs.join(chosen, docs["doc_id"] == chosen["_id"]).select(*columns, copies).select(*columns)

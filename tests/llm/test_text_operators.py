@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 from document_fixtures import by_id, documents
 from ratecraft.llm.imatch import build_lexicon, imatch_fingerprints, likeness
-from ratecraft.llm.language import UNDETERMINED, identify_languages, learn_languages
+from ratecraft.llm.language import UNDETERMINED, has_letter, identify_languages, learn_languages
 from ratecraft.llm.mixing import mix_sources, mixed_documents
 from ratecraft.llm.quality import is_risk_below, judge_quality, measure_text
 from ratecraft.llm.sentence_pieces import PieceModel, encode_documents
@@ -98,6 +98,10 @@ def plain_measures(text):
     return len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text or "")), copies, len(repeated)
 
 
+def test_numbers_are_no_letters():
+    assert [has_letter(t) for t in (None, "", "½ ² 12 _", "½ x", "日", "é")] == [False, False, False, True, True, True]
+
+
 def test_measures_follow_their_definitions():
     rng = random.Random(1)
     texts = [None, "", " \n ", "a", "a a a a a", "a b c a b c", "x\nx\n\n\ny \nx", "# * | é\x1f<"]
@@ -166,6 +170,12 @@ def test_mix_meets_every_budget(documents, by_id):
     assert mix_sources(documents([])).count() == 0
 
 
+def test_mixed_documents_keep_columns_of_any_name(documents):
+    docs = documents([(1, "a b c"), (2, "d")]).withColumns({name: F.lit(7) for name in ("_copies", "_id", "_copy", "col")})
+    found = mixed_documents(docs)
+    assert found.columns == docs.columns and {r._copies for r in found.collect()} == {7}
+
+
 def test_one_more_shard_only_takes_rows():
     keys = np.random.default_rng(1).integers(0, 1 << 63, 20_000, dtype=np.uint64)
     for shards in (1, 2, 7, 24):
