@@ -25,6 +25,9 @@ from ratecraft.sources.storage import materialize
 # A common block is deleted if it has this many characters: a paragraph, not a
 # closing formula or a licence line.  Copies of a whole text go at any length.
 MIN_BLOCK_CHARS = 150
+# Between two documents that share such a block, further blocks count from this size
+# where a patience diff aligns them.
+ALIGNED_BLOCK_CHARS = 50
 
 
 def shortest_blocks(
@@ -108,17 +111,21 @@ def _longest_increasing(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return run[::-1]
 
 
-def common_block_lines(a: list[int], sizes: list[int], b: list[int], min_chars: int) -> list[int]:
+def common_block_lines(
+    a: list[int], sizes: list[int], b: list[int], min_chars: int, aligned_chars: int | None = None
+) -> list[int]:
     """Lines of ``a`` in blocks of at least ``min_chars`` characters that ``b`` has too.
 
-    A patience diff aligns what stands in the same order.  Blocks that it leaves
-    out, since they are repeated or moved, are looked up by their hashes.
+    A patience diff aligns what stands in the same order; such blocks count from
+    ``aligned_chars`` if given.  Blocks that it leaves out, since they are repeated or
+    moved, are looked up by their hashes.
     """
+    aligned_chars = min_chars if aligned_chars is None else aligned_chars
     found, block, chars = set(), [], 0
     last = (-2, -2)
     for i, j in [*patience_matches(a, b), (-1, -1)]:
         if (i, j) != (last[0] + 1, last[1] + 1):
-            if chars >= min_chars:
+            if chars >= aligned_chars:
                 found.update(block)
             block, chars = [], 0
         if i >= 0:
@@ -147,7 +154,9 @@ def _blocks_anywhere(a: list[int], sizes: list[int], b: list[int], min_chars: in
     return found
 
 
-def remove_shared_lines(docs: DataFrame, min_block_chars: int = MIN_BLOCK_CHARS) -> DataFrame:
+def remove_shared_lines(
+    docs: DataFrame, min_block_chars: int = MIN_BLOCK_CHARS, aligned_chars: int = ALIGNED_BLOCK_CHARS
+) -> DataFrame:
     """Take out of every document the blocks of lines that an earlier one has too.
 
     Uses ``doc_id``, which must be unique, and ``text``; smaller ids are earlier.
@@ -155,8 +164,8 @@ def remove_shared_lines(docs: DataFrame, min_block_chars: int = MIN_BLOCK_CHARS)
 
     Lines are cut at line feeds and compared exactly.  A document is aligned with
     the first holder of each of its blocks (see ``shortest_blocks``), so the number of
-    pairs is at most twice the number of lines, however many documents share one.  An
-    exact copy loses all its lines, however short it is.  Null texts stay null and
+    pairs is at most twice the number of lines, however many documents share one.
+    Shorter blocks go too, from ``aligned_chars``, where the two align.  An exact copy loses all its lines, however short it is.  Null texts stay null and
     blank ones as they are.  An empty table gives an empty result.
     """
     @F.pandas_udf("array<long>")
@@ -190,7 +199,7 @@ def remove_shared_lines(docs: DataFrame, min_block_chars: int = MIN_BLOCK_CHARS)
         for batch in batches:
             columns = (batch.column(c).to_pylist() for c in ("hashes", "sizes", "others"))
             found = [
-                list(range(len(a))) if a == b else common_block_lines(a, sizes, b, min_block_chars)
+                list(range(len(a))) if a == b else common_block_lines(a, sizes, b, min_block_chars, aligned_chars)
                 for a, sizes, b in zip(*columns)
             ]
             yield pa.RecordBatch.from_arrays(

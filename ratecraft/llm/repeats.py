@@ -291,7 +291,8 @@ def repeated_spans(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
         .select("doc_id", "start", "text")
         .mapInArrow(passages, "passage long, doc_id long, start long")
     )
-    twice = single.groupBy("passage").agg(F.count("*").alias("_n")).where("_n > 1").select("passage")
+    # Stored first, so that the join can split a passage that very many texts share.
+    twice = materialize(single.groupBy("passage").agg(F.count("*").alias("_n")).where("_n > 1").select("passage"))
     counted = single.join(twice, "passage", "left_semi").select(
         "doc_id", "start", (F.col("start") + length).alias("stop")
     )

@@ -27,6 +27,9 @@ SHINGLE_WORDS = 3
 MAX_BITS = 3
 _BITS = 64
 _SPAN = _BITS + 1
+# Codes of one shard that are searched in one task, and a bound on its blocks.
+SHARD_CODES = 100_000
+_BLOCKS = 1 << 24
 # Hamming distances computed at once while a batch of queries walks the trees.
 _FRONTIER = 2_000_000
 
@@ -211,14 +214,24 @@ def link_fingerprints(codes: DataFrame, radius: int = MAX_BITS) -> DataFrame:
     Codes are sharded so that any two within the radius share a shard (see
     ``_shard_keys``), and each shard's BK-tree is built and searched where its
     codes are.  A shard reports one link for each code that has any, to the
-    smallest code it is connected with, not all its pairs.
+    smallest code it is connected with, not all its pairs.  A shard of very many codes is
+    dealt into blocks, and every two blocks are searched together in a task of their own.
     """
     masks = _shard_keys(radius)
     sharded = codes.select(
         "code", "node", F.posexplode(F.array(*[F.lit(m) for m in masks])).alias("mask", "_bits")
     ).select("mask", F.col("code").bitwiseAND(F.col("_bits")).alias("shard"), "code", "node")
+    large = sharded.groupBy("mask", "shard").agg((F.count("*") / SHARD_CODES).cast("int").alias("_more")).where("_more > 0")
+    blocks = F.coalesce("_more", F.lit(0)).cast("long") + 1
+    pair = F.least("_block", "_other") * _BLOCKS + F.greatest("_block", "_other")
+    dealt = (
+        sharded.join(materialize(large), ["mask", "shard"], "left")
+        .withColumn("_block", F.pmod(F.xxhash64("code"), blocks))
+        .withColumn("_other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+        .select((F.col("mask") * F.lit(_BLOCKS**2) + pair).alias("mask"), "shard", "code", "node")
+    )
     edges = (
-        sharded.repartition("mask", "shard")
+        dealt.repartition("mask", "shard")
         .sortWithinPartitions("mask", "shard", "node")
         .mapInArrow(_search_shards(radius), "a long, b long")
     )

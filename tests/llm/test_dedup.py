@@ -8,7 +8,7 @@ import pytest
 import xxhash
 
 from document_fixtures import by_id, documents
-from ratecraft.llm import repeats
+from ratecraft.llm import line_dedup, repeats, simhash
 from ratecraft.llm.components import connected_components
 from ratecraft.llm.line_dedup import block_keys, common_block_lines, patience_matches, remove_shared_lines
 from ratecraft.llm.simhash import BKForest, drop_near_duplicates, fingerprint_text, simhash_near_duplicates
@@ -46,7 +46,9 @@ def test_bk_trees_find_exactly_the_close_codes():
     assert found == expected
 
 
-def test_near_duplicate_groups_match_brute_force(documents, by_id):
+@pytest.mark.parametrize("shard_codes", [100_000, 3])
+def test_near_duplicate_groups_match_brute_force(documents, by_id, monkeypatch, shard_codes):
+    monkeypatch.setattr(simhash, "SHARD_CODES", shard_codes)
     rng = random.Random(4)
     words = [f"w{i}" for i in range(400)]
     texts = [None, "", " ", "one", "one"]
@@ -89,6 +91,21 @@ def test_only_long_blocks_count():
     assert common_block_lines([1, 2, 7, 3], [60, 60, 5, 60], [1, 2, 8, 3], 100) == [0, 1]
 
 
+def test_aligned_lines_of_paired_documents_go_though_they_are_short(documents, by_id, monkeypatch):
+    line = "A line of sixty characters that both of the documents have."
+    first, later = [PARAGRAPH, "one", line, "two"], ["three", PARAGRAPH, "four", line, "five"]
+    found = by_id(remove_shared_lines(documents([(1, "\n".join(first)), (2, "\n".join(later)), (3, line)])))
+    assert found[2].text == "three\nfour\nfive"
+    # A document that shares nothing longer isn't compared at all.
+    assert found[3].text == line
+    sizes = [len(text) for text in later]
+    number = {text: i for i, text in enumerate(dict.fromkeys(first + later))}
+    a, b = ([number[text] for text in lines] for lines in (later, first))
+    assert common_block_lines(a, sizes, b, 150, 50) == [1, 3]
+    monkeypatch.setattr(line_dedup, "patience_matches", lambda a, b: [])
+    assert common_block_lines(a, sizes, b, 150, 50) == [1]
+
+
 def test_later_documents_lose_shared_blocks(documents, by_id):
     other = PARAGRAPH.replace("word", "term")
     rows = [
