@@ -14,20 +14,19 @@ from pyspark.sql import functions as F
 from ratecraft.functions.metrics import clamp
 from ratecraft.operators.effects import AdditiveModel
 from ratecraft.operators.enrich import number_catalog_rows
+from ratecraft.operators.ranking import with_place
 from ratecraft.sources.storage import materialize
 
 
 def rank_catalog(model: AdditiveModel, movies: DataFrame) -> DataFrame:
-    """Movies with a movie effect by falling merit: ``place`` from 1, ties to the smaller id.
-
-    The ranking sorts the catalog, which does not grow with the ratings, in one task.
-    """
+    """Movies with a movie effect by falling merit: ``place`` from 1, ties to the smaller id."""
     genre = model.genre.select(F.col("genres").alias("_genres"), "g")
     known = number_catalog_rows(movies).where("catalog_row = 1").join(model.movie.select("movie_id", "b_i"), "movie_id")
     merit = F.col("b_i") + F.coalesce("g", F.lit(0.0))
     scored = known.join(genre, F.col("genres").eqNullSafe(F.col("_genres")), "left").withColumn("merit", merit)
-    order = Window.orderBy(F.desc(F.round("merit", 9)), "movie_id")
-    return scored.select("movie_id", "title", "merit", F.row_number().over(order).alias("place"))
+    return with_place(
+        scored.select("movie_id", "title", "merit"), [F.desc(F.round("merit", 9)), F.asc("movie_id")]
+    )
 
 
 def recommend_movies(model: AdditiveModel, ratings: DataFrame, movies: DataFrame, k: int = 10) -> DataFrame:

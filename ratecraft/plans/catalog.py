@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratecraft.operators import quality
+from ratecraft.operators import core, quality
 from ratecraft.plans.context import inputs_key
 from ratecraft.plans.ingest import append_rating_lines, load_movie_lines
 from ratecraft.session import job_folder
@@ -35,6 +35,12 @@ def latest_rating_per_pair(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.latest_rating_per_pair(read_ratings(spark, data_dir))
 
 
+def rating_core(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The current ratings among users and movies that each have at least ``k`` of them; stored."""
+    folder = job_folder(spark, "rating_core", inputs_key(spark, data_dir, "ratings"), k)
+    return write_once(spark, folder, lambda: core.rating_core(latest_rating_per_pair(spark, data_dir), k))
+
+
 def catalog_duplicate_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.catalog_duplicate_titles(read_movies(spark, data_dir))
 
@@ -87,6 +93,19 @@ FROM (SELECT user_id, movie_id, rating, ts, count(*) AS c FROM ratings GROUP BY
 GROUP BY user_id, movie_id HAVING sum(c) >= 2"""
 LATEST_RATING_PER_PAIR_SQL = """SELECT user_id, movie_id, arg_max(rating, (ts, rating)) AS rating, max(ts) AS ts
 FROM ratings WHERE rating IS NOT NULL GROUP BY user_id, movie_id"""
+# Every turn keeps the rows whose user and movie both had ten rows in the turn before.
+RATING_CORE_SQL = f"""WITH RECURSIVE latest AS ({LATEST_RATING_PER_PAIR_SQL}),
+peel AS (
+  SELECT 0 AS turn, *, count(*) OVER (PARTITION BY user_id) AS of_user, count(*) OVER (PARTITION BY movie_id) AS of_movie
+  FROM latest
+  UNION ALL
+  SELECT turn + 1, user_id, movie_id, rating, ts,
+         count(*) OVER (PARTITION BY user_id), count(*) OVER (PARTITION BY movie_id)
+  FROM peel
+  WHERE of_user >= 10 AND of_movie >= 10 AND (SELECT min(least(of_user, of_movie)) FROM peel) < 10
+)
+SELECT user_id, movie_id, rating, ts FROM peel
+WHERE turn = (SELECT max(turn) FROM peel) AND of_user >= 10 AND of_movie >= 10"""
 CATALOG_DUPLICATE_TITLES_SQL = r"""SELECT title, list_sort(list(movie_id)) AS movie_ids
 FROM (SELECT regexp_replace(title, '^\s+|\s+$', '', 'g') AS title, movie_id FROM movies)
 GROUP BY title HAVING count(DISTINCT movie_id) >= 2"""
