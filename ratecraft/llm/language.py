@@ -131,14 +131,14 @@ def learn_languages(
 ) -> LanguageFilter:
     """Learn a filter from documents with a known language (``text``, ``lang``).
 
-    About ``sample_docs`` whole documents of each language, chosen by a hash of
-    the text, give its profile: the ``profile_grams`` n-grams that it uses most,
+    About ``sample_docs`` different whole texts of each language, chosen by their hash,
+    give its profile, each counted once however many copies it has: the ``profile_grams`` n-grams that it uses most,
     without those that another language uses over four times as often.  Rows
     without text or language are left out.  The filter's size is fixed and the
     profiles are bounded by the parameters, whatever the size of the table.
     """
     known = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("lang", "text")
-    sizes = known.groupBy("lang").agg(F.count("*").alias("_n"))
+    sizes = known.groupBy("lang").agg(F.approx_count_distinct("text").alias("_n"))
     place = F.shiftrightunsigned(F.xxhash64("text"), 33) / F.lit(float(1 << 31))
     sample = known.join(F.broadcast(sizes), "lang").where(place < F.lit(float(sample_docs)) / F.col("_n"))
 
@@ -153,7 +153,7 @@ def learn_languages(
                     names=["lang", "gram", "n"],
                 )
 
-    counts = sample.select("lang", "text").mapInArrow(count, "lang string, gram long, n long")
+    counts = sample.select("lang", "text").distinct().mapInArrow(count, "lang string, gram long, n long")
     counts = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")).where("n > 1")
     share = F.col("n") / F.sum("n").over(Window.partitionBy("lang"))
     most = F.max("share").over(Window.partitionBy("gram"))

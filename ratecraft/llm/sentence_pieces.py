@@ -22,8 +22,10 @@ from pyspark.sql import functions as F
 from ratecraft.llm.common import text_slices
 
 BATCH_BYTES = 4 << 20
-# Encoded words that a worker keeps for the next batches.
+# Encoded words that a worker keeps for the next batches, and their greatest length,
+# which together bound the memory they take.
 KEPT_WORDS = 600_000
+KEPT_LENGTH = 64
 SPACE = "▁"
 
 _NEVER = np.iinfo(np.int64).max
@@ -73,6 +75,9 @@ class PieceModel:
         # No piece holds a line feed, so words end there too.
         self.lines_part = self.of_char[ord("\n")] == self.size
         self.width = self.size + 1 + len(inner)
+        # Neighbouring characters of pieces: between any other two, no merge happens.
+        beside = {(a, b) for p in symbols for a, b in zip(p, p[1:])}
+        self.beside = np.array(sorted(symbols[a] * self.width + symbols[b] for a, b in beside), dtype=np.int64)
         score = {i: library.get_score(i) for i in range(self.size)}
         ranks = {s: r for r, s in enumerate(sorted(set(score.values()), reverse=True))}
         rank = np.full(self.width, -1, dtype=np.int64)
@@ -101,6 +106,17 @@ class PieceModel:
         at = np.minimum(np.searchsorted(self.pairs, key), len(self.pairs) - 1)
         return np.where(self.pairs[at] == key, self.merged[at], -1)
 
+    def _cut(self, symbol: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """Number the parts of words that can be encoded on their own.
+
+        Long words without a space fall into short parts, so that their number of
+        rounds doesn't grow with their length.
+        """
+        key = symbol[:-1] * self.width + symbol[1:]
+        at = np.minimum(np.searchsorted(self.beside, key), len(self.beside) - 1)
+        apart = (word[1:] != word[:-1]) | (self.beside[at] != key)
+        return np.concatenate([[0], np.cumsum(apart)])
+
     def _before_interruption(self, found, symbol, word, piece) -> np.ndarray:
         """Which of the merges at ``found`` come before any other merge of their word.
 
@@ -136,6 +152,8 @@ class PieceModel:
         chars = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), dtype="<u4")
         symbol, place = self.of_char[chars], np.arange(len(chars))
         word = np.repeat(np.arange(len(words)), lengths)
+        if len(word):
+            word = self._cut(symbol, word)
         done_symbol, done_place = [], []
         piece = np.full(len(symbol), -1, dtype=np.int64)
         joined = np.flatnonzero(word[1:] == word[:-1])
@@ -208,8 +226,8 @@ class PieceModel:
     def encode(self, texts: list[str], known: dict[str, bytes] | None = None) -> list[bytes]:
         """Ids of each text, begin and end included, as little-endian 32-bit integers.
 
-        ``known`` keeps encoded words from call to call; it is emptied at
-        ``KEPT_WORDS`` words.
+        ``known`` keeps encoded words of up to ``KEPT_LENGTH`` characters from call to
+        call; it is emptied at ``KEPT_WORDS`` words.
         """
         known = {} if known is None else known
         cut = [self.words(t) for t in texts]
@@ -222,7 +240,11 @@ class PieceModel:
         if missing:
             known.update(zip(missing, self.encode_words(missing)))
         begin, end = (np.uint32(i).astype("<u4").tobytes() for i in (self.begin, self.end))
-        return [b"".join([begin, *map(known.__getitem__, w), end]) for w in cut]
+        ids = [b"".join([begin, *map(known.__getitem__, w), end]) for w in cut]
+        for word in missing:
+            if len(word) > KEPT_LENGTH:
+                del known[word]
+        return ids
 
     def decode(self, ids: bytes) -> str:
         """The text of ids in the form that ``encode`` returns."""

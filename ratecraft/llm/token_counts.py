@@ -20,8 +20,10 @@ from tokenizers import Tokenizer
 from ratecraft.llm.common import text_slices
 
 BATCH_BYTES = 4 << 20
-# Distinct pieces whose counts a worker keeps for the next batches.
+# Distinct pieces whose counts a worker keeps for the next batches, and their greatest
+# length, which together bound the memory they take.
 KEPT_PIECES = 1_000_000
+KEPT_LENGTH = 64
 
 # White space between two other characters: a space belongs to the word after it
 # and a line feed stands alone, so a text can be cut there without changing its
@@ -59,7 +61,11 @@ def count_tokens(texts: list[str], definition: str) -> list[int]:
         missing = needed
     missing = list(missing)
     known.update(zip(missing, map(len, tokenizer.encode_batch_fast(missing, add_special_tokens=False))))
-    return [sum(map(known.__getitem__, pieces)) for pieces in cut]
+    counts = [sum(map(known.__getitem__, pieces)) for pieces in cut]
+    for piece in missing:
+        if len(piece) > KEPT_LENGTH:
+            del known[piece]
+    return counts
 
 
 def token_counts(docs: DataFrame, tokenizer_file: str, limit: int = 512) -> DataFrame:

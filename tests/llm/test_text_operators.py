@@ -10,12 +10,20 @@ import zlib
 import numpy as np
 import pytest
 import sentencepiece
+import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from document_fixtures import by_id, documents
-from ratecraft.llm.imatch import build_lexicon, imatch_fingerprints, likeness
-from ratecraft.llm.language import UNDETERMINED, has_letter, identify_languages, learn_languages
+from ratecraft.llm.imatch import LEXICON_PARTS, build_lexicon, imatch_fingerprints, likeness
+from ratecraft.llm.language import (
+    UNDETERMINED,
+    LanguageFilter,
+    _grams,
+    has_letter,
+    identify_languages,
+    learn_languages,
+)
 from ratecraft.llm.mixing import mix_sources, mixed_documents
 from ratecraft.llm.quality import is_risk_below, judge_quality, measure_text
 from ratecraft.llm.sentence_pieces import PieceModel, encode_documents
@@ -49,6 +57,19 @@ def test_pieces_equal_the_library():
         assert model.decode(ids) == library.decode(expected)
 
 
+def test_long_unbroken_texts_equal_the_library_and_are_not_kept():
+    with open(PIECE_MODEL, "rb") as f:
+        model = PieceModel(f.read())
+    library = sentencepiece.SentencePieceProcessor(model_file=PIECE_MODEL)
+    rng = random.Random(8)
+    letters = ["etaoins", "abcdefghijklmnopqrstuvwxyzABCDEFGH0123456789+/", "ab", "=", "執行漢字é"]
+    texts = ["".join(rng.choices(c, k=20_000)) for c in letters] + ["short words"]
+    known = {}
+    for text, ids in zip(texts, model.encode(texts, known)):
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_bos=True, add_eos=True)
+    assert set(known) == {"▁short", "▁words"}
+
+
 def test_encoded_documents_decode_to_their_text(documents, by_id):
     found = by_id(encode_documents(documents([(1, "Hello  world"), (2, None), (3, "")]), PIECE_MODEL))
     assert {i: r.decoded for i, r in found.items()} == {1: "Hello  world", 2: "", 3: ""}
@@ -85,6 +106,32 @@ def test_languages_are_told_apart_on_held_out_texts(documents, by_id):
     assert [r.lang_pred for r in identify_languages(documents([(1, "abc")]), nothing).collect()] == [UNDETERMINED]
 
 
+def test_shares_are_those_of_plain_sets():
+    rng = random.Random(4)
+    texts = {k: [" ".join("".join(rng.choices(v, k=5)) for _ in range(30)) for _ in range(40)] for k, v in
+             {"aa": "abcdef", "bb": "cdefgh", "cc": "éèxyz"}.items()}
+    filter_ = LanguageFilter.build({k: np.unique(_grams(v)[0]) for k, v in texts.items()})
+
+    def plain(text):
+        spelled = re.sub(r"[^a-zéè]", " ", f" {text.lower()}").encode() + b" " * 5
+        return [bytes(spelled[i : i + 5]) for i in range(len(spelled) - 4)]
+
+    has = {k: {g for t in v for g in plain(t)} for k, v in texts.items()}
+    asked = [t[:90] + "9 Zz" + u[50:120] for v in texts.values() for t, u in zip(v, reversed(texts["bb"]))]
+    for text, shares in zip(asked, filter_.shares(asked)):
+        grams = plain(text)
+        exact = [sum(g in has[k] for g in grams) / len(grams) for k in sorted(has)]
+        assert shares == pytest.approx(exact, abs=0.06)
+
+
+def test_copies_of_one_text_do_not_fill_the_sample(documents):
+    rng = random.Random(5)
+    texts = [" ".join("".join(rng.choices("abcdefgh", k=4)) for _ in range(30)) for _ in range(40)]
+    once = documents([(i, t) for i, t in enumerate(texts)])
+    often = documents([(i, t) for i, t in enumerate(texts + texts[:1] * 3000)])
+    assert (learn_languages(often).slots == learn_languages(once).slots).all()
+
+
 def plain_measures(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     runs = [tuple(words[i : i + 3]) for i in range(len(words) - 2)]
@@ -185,6 +232,21 @@ def test_one_more_shard_only_takes_rows():
         assert moved.mean() == pytest.approx(1 / (shards + 1), rel=0.15)
 
 
+def plain_jump_hash(key, shards):
+    at, following = -1, 0
+    while following < shards:
+        at = following
+        key = (key * 2862933555777941757 + 1) % 2**64
+        following = int((at + 1) * (2**31 / ((key >> 33) + 1)))
+    return at
+
+
+def test_shards_are_those_of_one_key_at_a_time():
+    keys = [0, 1, 2**63, 2**64 - 1, *map(int, np.random.default_rng(2).integers(0, 1 << 63, 2000))]
+    for shards in (1, 2, 24, 1000):
+        assert jump_hash(np.array(keys, dtype=np.uint64), shards).tolist() == [plain_jump_hash(k, shards) for k in keys]
+
+
 def test_slots_are_gapless(documents, by_id):
     rows = [(i * 7 - 50, f"text é {i % 5}") for i in range(300)] + [(9999, None)]
     found = by_id(shard_documents(documents(rows), 5))
@@ -214,6 +276,40 @@ def test_fingerprints_depend_on_telling_terms_only(documents):
     assert len({found[i] for i in range(200)}) == 200
 
 
+def plain_fingerprint(text, lexicon):
+    """All steps for one text, with hashes of lists chained as Spark chains them."""
+
+    def chained(parts):
+        seed = 42
+        for part in parts:
+            seed = xxhash.xxh64_intdigest(part, seed)
+        return seed
+
+    def signed(value):
+        return value - 2**64 if value >= 2**63 else value
+
+    terms = sorted(set(re.split(r"[\W_]+", (text or "").lower())), key=str.encode)
+    hashes = sorted(signed(chained([t.encode()])) for t in terms if t in lexicon)
+
+    def digits(values):
+        return f"{chained(v.to_bytes(8, 'little', signed=True) for v in values) % 2**32:08x}"
+
+    parts = [[h for h in hashes if (h % 2**64 >> 3 * i) % 2**bits == 0] for i, bits in enumerate(LEXICON_PARTS)]
+    whole = digits(hashes) if hashes else f"{chained(t.encode() for t in terms) % 2**32:08x}"
+    return whole + "".join(digits(p) if p else "0" * 8 for p in parts)
+
+
+def test_fingerprints_equal_plain_ones(documents):
+    rng = random.Random(12)
+    words = [f"Term{i}" for i in range(900)] + ["É", "執行"]
+    texts = [" ".join(rng.choices(words, k=rng.randrange(300))) for _ in range(60)] + [None, "", " ", "only_unknown", "a, b"]
+    docs = documents(list(enumerate(texts)))
+    lexicon = build_lexicon(docs, min_idf=0.5, max_idf=5.0)
+    terms = {r.term for r in lexicon.collect()}
+    found = {r.doc_id: r.fingerprint for r in imatch_fingerprints(docs, lexicon, ["doc_id"]).collect()}
+    assert found == {i: plain_fingerprint(t, terms) for i, t in enumerate(texts)}
+
+
 def test_likeness_grows_with_shared_terms(spark, documents):
     rng = random.Random(2)
     words = [f"term{i}" for i in range(300)]
