@@ -29,12 +29,12 @@ CONFIDENCE = 0.95
 STRATA = (0, 150, 400)
 
 # Rules in per mille of words or of characters, and the cutoffs that each may
-# take, from lenient to strict.
+# take, from lenient to strict.  A text without words has no such measure: null.
 RULES = {
-    "symbols": "1000 * n_symbols / word_chars",
-    "repeats": "1000 * n_repeat_words / n_words",
-    "duplicate_lines": "1000 * n_dup_lines / n_words",
-    "long_words": "100 * word_chars / n_words",
+    "symbols": "try_divide(1000 * n_symbols, word_chars)",
+    "repeats": "try_divide(1000 * n_repeat_words, n_words)",
+    "duplicate_lines": "try_divide(1000 * n_dup_lines, n_words)",
+    "long_words": "try_divide(100 * word_chars, n_words)",
 }
 GRID = 64
 _SPACES = " \t\n\v\f\r"

@@ -178,6 +178,17 @@ def test_cutoffs_spare_good_documents(spark, documents, by_id):
     assert [r.kept for r in unlabelled] == [True, True]
 
 
+def test_texts_without_words_fail_where_one_rule_holds_for_several_lengths(spark, documents, by_id):
+    """Both lengths get cutoffs of the same rules, which a text without words must pass through."""
+    words = [f"w{i}" for i in range(200)]
+    clean = [(i, " ".join(words[: 60 + 120 * (i % 2)])) for i in range(2400)]
+    noisy = [(5000 + i, " ".join(w + "#" for w in words[: 60 + 120 * (i % 2)])) for i in range(10)]
+    labels = spark.createDataFrame([(i, 1) for i, _ in clean] + [(i, 0) for i, _ in noisy], "doc_id long, quality int")
+    found = by_id(judge_quality(documents(clean + noisy + [(9000, None), (9001, ""), (9002, " \n")]), labels))
+    assert all(found[i].kept for i, _ in clean) and not any(found[i].kept for i, _ in noisy)
+    assert all(found[i].base_failed and not found[i].kept for i in (9000, 9001, 9002))
+
+
 def plain_targets(sizes, weights=(5, 2, 1), share=1.5, most=2.0):
     names = sorted(sizes, key=lambda s: (s is None, s or ""))
     weight = {s: weights[i % 3] for i, s in enumerate(names)}
