@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from itertools import product
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratecraft.functions.calendar import epoch_day, utc_date, weekday_from_ts
@@ -67,29 +69,43 @@ def activity_cube(ratings: DataFrame) -> DataFrame:
     """Ratings, raters and mean rating by year, weekday and whole or half stars, with all subtotals.
 
     ``by_year``, ``by_weekday`` and ``by_stars`` tell which dimensions a row is divided
-    by; a null value of a dimension is a group of its own there.  Rows are first summed
-    up per user, so that counting raters needs no second pass over the ratings.
+    by; a null value of a dimension is a group of its own there.  Ratings are summed up
+    over their combinations of values, a small table.  Raters are counted from one list
+    per user of the combinations that the user rated in, so that subtotals never
+    multiply the rows that are shuffled.
     """
     stars = F.when(F.col("rating") == F.floor("rating"), "whole").when(F.col("rating").isNotNull(), "half")
-    per_user = (
-        ratings.select(
-            "user_id",
-            "rating",
-            F.year(utc_date("ts")).alias("year"),
-            weekday_from_ts("ts").alias("day_of_week"),
-            stars.alias("stars"),
-        )
-        .groupBy("user_id", "year", "day_of_week", "stars")
-        .agg(F.count("*").alias("n"), F.count("rating").alias("rated"), F.sum("rating").alias("total"))
+    values = ["year", "day_of_week", "stars"]
+    dated = ratings.select(
+        "user_id",
+        "rating",
+        F.year(utc_date("ts")).alias("year"),
+        weekday_from_ts("ts").alias("day_of_week"),
+        stars.alias("stars"),
+    )
+    flags = ["by_year", "by_weekday", "by_stars"]
+    subsets = list(product([True, False], repeat=3))
+
+    def grouped(cell: Column) -> list[Column]:
+        """The group that a combination of values falls into, for each subset of the dimensions."""
+        return [
+            F.struct(
+                *[F.lit(divided).alias(flag) for flag, divided in zip(flags, subset)],
+                *[F.when(F.lit(divided), cell[v]).alias(v) for v, divided in zip(values, subset)],
+            )
+            for subset in subsets
+        ]
+
+    summed = dated.groupBy(*values).agg(F.count("*").alias("n"), F.count("rating").alias("rated"), F.sum("rating").alias("total"))
+    totals = (
+        summed.select(F.inline(F.array(*grouped(F.struct(*values)))), "n", "rated", "total")
+        .groupBy(*flags, *values)
+        .agg(F.sum("n").alias("n_ratings"), (F.sum("total") / F.nullif(F.sum("rated"), F.lit(0))).alias("avg_rating"))
     )
-    return ratings.sparkSession.sql(
-        """WITH users AS (
-          SELECT grouping(year) = 0 AS by_year, grouping(day_of_week) = 0 AS by_weekday, grouping(stars) = 0 AS by_stars,
-                 year, day_of_week, stars, sum(n) AS n, sum(rated) AS rated, sum(total) AS total
-          FROM {per_user} GROUP BY user_id, CUBE (year, day_of_week, stars)
-        )
-        SELECT by_year, by_weekday, by_stars, year, day_of_week, stars,
-               sum(n) AS n_ratings, count(*) AS n_users, sum(total) / nullif(sum(rated), 0) AS avg_rating
-        FROM users GROUP BY ALL""",
-        per_user=per_user,
+    users = dated.select("user_id", *values).distinct().groupBy("user_id").agg(F.collect_list(F.struct(*values)).alias("cells"))
+    groups = F.array_distinct(F.flatten(F.transform("cells", lambda cell: F.array(*grouped(cell)))))
+    raters = users.select(F.inline(groups)).groupBy(*flags, *values).agg(F.count("*").alias("n_users"))
+    same = [F.col(f"t.{c}").eqNullSafe(F.col(f"r.{c}")) for c in flags + values]
+    return totals.alias("t").join(raters.alias("r"), same).select(
+        *[f"t.{c}" for c in flags + values], "n_ratings", "n_users", "avg_rating"
     )

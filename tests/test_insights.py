@@ -125,3 +125,9 @@ def test_subtotals_add_up_and_stay_apart_from_nulls(spark):
     assert (total.n_users, total.avg_rating) == (2, 3.875)
     years = {r.year: (r.n_ratings, r.n_users) for r in found if r.by_year and not (r.by_weekday or r.by_stars)}
     assert years == {2000: (3, 2), None: (2, 1)}
+
+
+def test_subtotals_do_not_multiply_the_rows_of_users(spark):
+    rows = spark.createDataFrame([(1, 1, 4.0, Y2000)], RATINGS)
+    plan = activity_cube(rows)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Expand" not in plan
