@@ -112,6 +112,16 @@ def test_grid_fit_equals_separate_fits(spark, data_root):
         assert grid_genre == pytest.approx(genre, rel=1e-9, abs=1e-15)
 
 
+def test_many_penalties_are_summed_up_where_a_users_ratings_meet(spark, hand):
+    train, _ = hand
+    fit = fit_grid(train, [0.5 * i for i in range(20)])
+    plan = fit.user._jdf.queryExecution().sparkPlan().toString()
+    # From the result down to the stored rows: sums first, so only ratings are shuffled.
+    assert plan.index("partial_sum") < plan.index("RepartitionByExpression" if "RepartitionByExpression" in plan else "Exchange")
+    few = {r.user_id: r.bu[1] for r in fit_grid(train, [1.0]).user.collect()}
+    assert {r.user_id: r.bu[3] for r in fit.user.collect()} == pytest.approx(few)
+
+
 def test_weekday_penalty_divides_the_mean_again(spark):
     df = _rows(spark, [(1, 1, 5), (2, 1, 3), (1, 2, 4), (2, 2, 2)])
     mean_form = fit_additive_model(df, lam=2.0, penalised=True, shrink="mean")
