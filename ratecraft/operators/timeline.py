@@ -45,13 +45,14 @@ def previous_ratings(new: DataFrame, known: DataFrame) -> DataFrame:
     """
     moments = (
         known.where("rating IS NOT NULL")
-        .select("movie_id", "ts", "rating")
-        .unionByName(new.select("movie_id", "ts", F.lit(None).cast("double").alias("rating")))
+        .select("movie_id", "ts", "rating", F.lit(False).alias("asked"))
+        .unionByName(new.select("movie_id", "ts", F.lit(None).cast("double").alias("rating"), F.lit(True).alias("asked")))
         .groupBy("movie_id", "ts")
-        .agg(F.max("rating").alias("rating"))
+        .agg(F.max("rating").alias("rating"), F.max("asked").alias("asked"))
     )
     rated = F.when(F.col("rating").isNotNull(), F.struct("ts", "rating"))
-    found = with_last(materialize(moments), "movie_id", rated, "_previous").select("movie_id", "ts", "_previous")
+    # Only the moments of new ratings go on to the joins.
+    found = with_last(materialize(moments), "movie_id", rated, "_previous").where("asked").select("movie_id", "ts", "_previous")
     return new.join(found, ["movie_id", "ts"], "left").select(
         "user_id", "movie_id", "rating", "ts", F.col("_previous.ts").alias("prev_ts"), F.col("_previous.rating").alias("prev_rating")
     )

@@ -97,6 +97,14 @@ def test_the_last_earlier_rating_crosses_days(spark):
     assert sorted((r.movie_id, r.ts) for r in found if r.prev_ts is None) == [(7, 10), (9, 5)]
 
 
+def test_only_moments_of_new_ratings_are_joined(spark):
+    new, known = (spark.createDataFrame([(1, 1, 4.0, ts)], RATINGS) for ts in (90, 60))
+    plan = previous_ratings(new, known)._jdf.queryExecution().optimizedPlan().toString()
+    lines = plan.splitlines()
+    asked = next(i for i, line in enumerate(lines) if "Filter" in line and "asked" in line)
+    assert any("Window" in line for line in lines[asked:]) and sum("Join" in line for line in lines[:asked]) == 2
+
+
 def test_a_late_row_joins_two_sittings(spark):
     rows = [(1, 1, 4.0, DAY - 1000), (1, 2, None, DAY + 1800), (1, 2, 2.0, 9 * DAY), (2, 1, None, -(2**63)), (2, 1, None, 2**63 - 1)]
     apart = {tuple(r) for r in rating_sittings(spark.createDataFrame(rows, RATINGS)).collect()}

@@ -53,13 +53,13 @@ def test_similar_movies_agree_over_common_users(spark, monkeypatch, block):
 
 
 def test_ratings_are_shuffled_once_for_all_pairs_of_their_movie(spark):
-    """Popular movies 1 to 3 each lack pairs of their own with less popular ones, which hold them."""
+    """The less popular movie of a pair holds it, so the most popular one, 1, holds none."""
     rated = spark.createDataFrame([(u, m, 3.0, 5 - m) for u in range(4) for m in range(1, 5) if u < 5 - m], "user_id long, movie_id long, rating double, _n long")
     sums = similar.common_sums(rated)
     assert {(r.movie_id, r.similar_id): r.n_common for r in sums.collect()} == {
         (2, 1): 3, (3, 1): 2, (3, 2): 2, (4, 1): 1, (4, 2): 1, (4, 3): 1,
     }
-    plan = sums._jdf.queryExecution().executedPlan().toString()
+    plan = sums._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]
     assert plan.count("Exchange") == 1 and plan.index("Generate explode") < plan.index("Exchange")
 
 
