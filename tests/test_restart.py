@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ratecraft.plans import ingest, modelling
 from ratecraft.sources import storage
-from ratecraft.sources.storage import is_complete, write_once
+from ratecraft.sources.storage import is_complete, write_once, write_parquet
 from ratecraft.streaming import jobs as streams
 from ratecraft.streaming import sinks
 
@@ -198,3 +198,12 @@ def test_intermediate_tables_of_a_stored_result_are_removed(spark):
         assert kept.count() == 3
     finally:
         spark.conf.set(NAMESPACE_CONF, old)
+
+
+def test_partitioned_tables_are_written_without_a_sort(spark, monkeypatch):
+    setting, seen = "spark.sql.maxConcurrentOutputFileWriters", []
+    before = spark.conf.get(setting)
+    frame = spark.range(3)
+    monkeypatch.setattr(type(frame.write), "parquet", lambda writer, path: seen.append(int(spark.conf.get(setting))))
+    write_parquet(frame, "unused", ["id"])
+    assert seen[0] > 3 and spark.conf.get(setting) == before
