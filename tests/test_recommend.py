@@ -63,6 +63,18 @@ def test_ratings_are_shuffled_once_for_all_pairs_of_their_movie(spark):
     assert plan.count("Exchange") == 1 and plan.index("Generate explode") < plan.index("Exchange")
 
 
+@pytest.mark.parametrize("shift, step, narrow", [(0, 0, True), (2**40, 0.001, False)])
+def test_shuffled_lists_are_narrow_where_ids_and_ratings_allow(spark, shift, step, narrow):
+    """200 users rate three movies each, in two ratings or in 201."""
+    rows = [(u, m + shift, 2.0 + (u * step if m else 1.0), 9 - m) for u in range(200) for m in range(3)]
+    sums = similar.common_sums(spark.createDataFrame(rows, "user_id long, movie_id long, rating double, _n long"))
+    plan = sums._jdf.queryExecution().analyzed().toString()
+    assert ("as array<int>" in plan, "as tinyint" in plan) == (narrow, narrow)
+    xy = {m: sum((2.0 + u * step) * (2.0 + u * step if m else 3.0) for u in range(200)) for m in range(2)}
+    got = {(r.movie_id - shift, r.similar_id - shift): (r.n_common, r.xy) for r in sums.collect()}
+    assert got == {(1, 0): (200, pytest.approx(xy[0])), (2, 0): (200, pytest.approx(xy[0])), (2, 1): (200, pytest.approx(xy[1]))}
+
+
 def test_a_year_is_predicted_from_earlier_years_only(spark):
     rows = [(1, 1, 5.0, Y1996), (2, 2, 3.0, Y1996), (1, 1, 4.0, Y1997), (3, 3, 2.0, Y1997), (1, 1, None, Y1997), (1, 1, 1.0, 0)]
     (row,) = yearly_backtest(spark.createDataFrame(rows, RATINGS)).collect()
