@@ -10,23 +10,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratecraft.functions.calendar import epoch_day
+from ratecraft.functions.calendar import SECONDS_PER_DAY, epoch_day
 from ratecraft.sources.storage import materialize
 
 
-def with_last(moments: DataFrame, key: str, value: Column, name: str, current: bool = False) -> DataFrame:
+def with_last(moments: DataFrame, key: str, value: Column, name: str) -> DataFrame:
     """Add ``name``: the last ``value`` that isn't null among the earlier moments of the same ``key``.
 
     ``moments`` has one row per key and second ``ts``, so a key has at most 86,400 rows
-    a day.  It is read twice and should be a stored table.  With ``current`` a row's own
-    value counts too.
+    a day.  It is read twice and should be a stored table.
     """
     dated = moments.withColumn("_day", epoch_day("ts")).withColumn("_value", value)
     before = (Window.unboundedPreceding, -1)
     days = dated.groupBy(key, "_day").agg(F.max_by("_value", F.when(F.col("_value").isNotNull(), F.col("ts"))).alias("_last"))
     earlier_days = Window.partitionBy(key).orderBy("_day").rowsBetween(*before)
     carried = days.select(key, "_day", F.last("_last", ignorenulls=True).over(earlier_days).alias("_carried"))
-    same_day = Window.partitionBy(key, "_day").orderBy("ts").rowsBetween(before[0], 0 if current else -1)
+    same_day = Window.partitionBy(key, "_day").orderBy("ts").rowsBetween(*before)
     return (
         dated.withColumn("_same_day", F.last("_value", ignorenulls=True).over(same_day))
         .join(carried, [key, "_day"])
@@ -63,21 +62,55 @@ def rating_sittings(ratings: DataFrame, gap: int = 1800) -> DataFrame:
 
     Returns user_id, start_ts, end_ts, n_ratings, n_movies (distinct) and avg_rating of
     the ratings that aren't null.  All rows count, copies too, in any order.
+
+    Each day of a user is divided on its own.  Only stretches that reach within ``gap`` of
+    midnight can go on in another day; these few are compared again, across days.
     """
-    moments = with_last(materialize(ratings.select("user_id", "ts").distinct()), "user_id", F.col("ts"), "_previous")
-    # Decimals hold the distance of any two 64-bit times.
-    apart = F.col("ts").cast("decimal(20,0)") - F.col("_previous").cast("decimal(20,0)")
-    starts = F.when(F.col("_previous").isNull() | (apart > gap), F.col("ts"))
-    sittings = with_last(materialize(moments), "user_id", starts, "start_ts", current=True)
-    return (
-        ratings.join(sittings.select("user_id", "ts", "start_ts"), ["user_id", "ts"])
-        .groupBy("user_id", "start_ts", "movie_id")
-        .agg(F.max("ts").alias("ts"), F.count("*").alias("n"), F.count("rating").alias("rated"), F.sum("rating").alias("total"))
-        .groupBy("user_id", "start_ts")
-        .agg(
-            F.max("ts").alias("end_ts"),
-            F.sum("n").alias("n_ratings"),
-            F.count("*").alias("n_movies"),
-            (F.sum("total") / F.nullif(F.sum("rated"), F.lit(0))).alias("avg_rating"),
+    counted = ratings.groupBy("user_id", "movie_id", "ts").agg(
+        F.count("*").alias("n"), F.count("rating").alias("rated"), F.sum("rating").alias("total")
+    )
+    day = Window.partitionBy("user_id", "_day").orderBy("ts")
+    whole_day = day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    before = F.lag("ts").over(day)
+    divided = (
+        counted.withColumn("_day", epoch_day("ts"))
+        .withColumn("_new", F.when(before.isNull() | (F.col("ts") - before > gap), F.col("ts")))
+        .withColumn("start_ts", F.last("_new", ignorenulls=True).over(day))
+        .withColumn("_last_start", F.last("_new", ignorenulls=True).over(whole_day))
+        .withColumn("_last_ts", F.last("ts").over(whole_day))
+    )
+    per_day = F.lit(SECONDS_PER_DAY)
+    ends_late = (F.col("start_ts") == F.col("_last_start")) & (per_day - F.pmod("_last_ts", per_day) <= gap)
+    may_go_on = (F.pmod("start_ts", per_day) <= gap) | ends_late
+
+    def by_movie(rows: DataFrame, *keys: str) -> DataFrame:
+        sums = [F.sum(c).alias(c) for c in ("n", "rated", "total")]
+        return rows.groupBy("user_id", *keys, "start_ts", "movie_id").agg(F.max("ts").alias("ts"), *sums)
+
+    def summed(movies: DataFrame, *keys: str) -> DataFrame:
+        return (
+            movies.groupBy("user_id", *keys, "start_ts")
+            .agg(
+                F.max("ts").alias("end_ts"),
+                F.sum("n").alias("n_ratings"),
+                F.count("*").alias("n_movies"),
+                (F.sum("total") / F.nullif(F.sum("rated"), F.lit(0))).alias("avg_rating"),
+            )
+            .drop(*keys)
         )
+
+    settled = summed(by_movie(divided.where(~may_go_on), "_day"), "_day")
+    pieces = (
+        by_movie(divided.where(may_go_on), "_day")
+        .groupBy("user_id", "_day", "start_ts")
+        .agg(F.max("ts").alias("_end"), F.collect_list(F.struct("movie_id", "ts", "n", "rated", "total")).alias("_movies"))
+    )
+    in_order = Window.partitionBy("user_id").orderBy("start_ts")
+    # Decimals hold the distance of any two 64-bit times.
+    apart = F.col("start_ts").cast("decimal(20,0)") - F.lag("_end").over(in_order).cast("decimal(20,0)")
+    joined = (
+        pieces.withColumn("_new", F.when(F.coalesce(apart > gap, F.lit(True)), F.col("start_ts")))
+        .withColumn("start_ts", F.last("_new", ignorenulls=True).over(in_order))
+        .select("user_id", "start_ts", F.inline("_movies"))
     )
+    return settled.unionByName(summed(by_movie(joined)))

@@ -115,6 +115,22 @@ def test_a_late_row_joins_two_sittings(spark):
     assert joined == others | {(1, DAY - 1000, DAY + 1800, 4, 2, 14 / 3)}
 
 
+def test_sittings_cross_several_midnights(spark):
+    """User 1 rates every half hour for three days and rests in the middle of the fourth."""
+    rows = [(1, t % 7, 4.0, t * 1800) for t in range(-10, 3 * 48)] + [(1, 1, None, 3 * DAY + t) for t in (40_000, 41_800, 43_601)]
+    found = {tuple(r) for r in rating_sittings(spark.createDataFrame(rows, RATINGS)).collect()}
+    assert found == {
+        (1, -18_000, 3 * DAY - 1800, 154, 7, 4.0),
+        (1, 3 * DAY + 40_000, 3 * DAY + 41_800, 2, 1, None),
+        (1, 3 * DAY + 43_601, 3 * DAY + 43_601, 1, 1, None),
+    }
+
+
+def test_sittings_are_found_without_joining_ratings_again(spark):
+    plan = rating_sittings(spark.createDataFrame([(1, 1, 4.0, 5)], RATINGS))._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan
+
+
 def test_a_planted_shift_is_found(spark):
     rows = [(u, 1, 4.0 + u % 2 if u < 30 else 2.0 + u % 2, Y2000 + u * DAY) for u in range(50)]
     rows += [(1, 2, 3.0, Y2000 + d * DAY) for d in range(5)] + [(1, 3, float(r), Y2000) for r in (1, 5)] + [(1, 1, 1.0, 0)]
