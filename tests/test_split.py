@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from ratecraft.operators.enrich import enrich_ratings, match_catalog_rows, number_catalog_rows
 from ratecraft.operators.split import cold_start_repair, holdout_split, quantile_cuts, three_way_split
 from ratecraft.sources.tables import read_ratings
 
@@ -111,3 +112,18 @@ def test_a_stratum_of_identical_rows_is_cut_inside_the_copy_group(spark, monkeyp
     flagged = holdout_split(df, 0.3, 1).collect()
     assert len(flagged) == 300
     assert sum(r.held_out for r in flagged) == 90
+
+
+def test_only_repeated_catalog_rows_are_joined_before_the_split(spark):
+    ratings = spark.createDataFrame([(1, 1, 4.0, 5), (1, 2, 3.0, 6), (2, 9, 2.0, 7)], "user_id long, movie_id long, rating double, ts long")
+    schema = "movie_id long, title string, genres string"
+    once = number_catalog_rows(spark.createDataFrame([(1, "A", "X"), (2, "B", None)], schema))
+    matched = match_catalog_rows(ratings, once)
+    assert "Join" not in matched._jdf.queryExecution().executedPlan().toString()
+    assert matched.count() == 3
+
+    catalog = spark.createDataFrame([(1, "A", "X"), (1, "C", "Y"), (2, "B", None)], schema)
+    numbered = number_catalog_rows(catalog)
+    found = match_catalog_rows(ratings, numbered).join(numbered, ["movie_id", "catalog_row"], "left")
+    columns = ["user_id", "movie_id", "rating", "ts", "title", "genres"]
+    assert sorted(map(repr, found.select(*columns).collect())) == sorted(map(repr, enrich_ratings(ratings, catalog).select(*columns).collect()))
