@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ratecraft.functions.metrics import clamp, rmse
 from ratecraft.operators.effects import fit_additive_model, predict
+from ratecraft.operators import tuning
 from ratecraft.operators.tuning import best_lambda, fit_grid, score_grid
 
 DAY = 86400
@@ -152,3 +153,12 @@ def test_null_genres_form_one_group(spark):
     assert len(rows) == 1 and rows[0].genres is None and rows[0].n == 1200
     scored = predict(model, df).agg(F.count_if(F.col("pred").isNull())).first()[0]
     assert scored == 0
+
+
+@pytest.mark.parametrize("penalties", [[], [1.0, 2.0, 3.0, 4.0]])
+def test_ratings_are_joined_with_their_movies_once(hand, monkeypatch, penalties):
+    """They are stored with a weekday instead of a time."""
+    stored, store = [], tuning.materialize
+    monkeypatch.setattr(tuning, "materialize", lambda df: stored.append(df.columns) or store(df))
+    fit_grid(hand[0], penalties)
+    assert stored.count(["user_id", "rating", "day_of_week", "genres", "s", "n_i"]) == 1
