@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ratecraft.operators.enrich import enrich_ratings, match_catalog_rows, number_catalog_rows
 from ratecraft.operators.split import cold_start_repair, holdout_split, quantile_cuts, three_way_split
+from ratecraft.plans.context import unseen_keys
 from ratecraft.sources.tables import read_ratings
 
 COLS = ["user_id", "movie_id", "rating", "ts"]
@@ -127,3 +128,10 @@ def test_only_repeated_catalog_rows_are_joined_before_the_split(spark):
     found = match_catalog_rows(ratings, numbered).join(numbered, ["movie_id", "catalog_row"], "left")
     columns = ["user_id", "movie_id", "rating", "ts", "title", "genres"]
     assert sorted(map(repr, found.select(*columns).collect())) == sorted(map(repr, enrich_ratings(ratings, catalog).select(*columns).collect()))
+
+
+def test_unseen_keys_are_found_in_one_pass_for_each_key(spark):
+    rows = [(1, 1, "train"), (1, 1, "test"), (2, 1, "test"), (2, 1, "validation"), (3, 1, "validation"), (1, 9, "validation")]
+    found = unseen_keys(spark.createDataFrame(rows, "user_id long, movie_id long, split string"))
+    assert {tuple(r) for r in found.collect()} == {("user_id", 2), ("user_id", 3), ("movie_id", 9)}
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
