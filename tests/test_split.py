@@ -135,3 +135,17 @@ def test_unseen_keys_are_found_in_one_pass_for_each_key(spark):
     found = unseen_keys(spark.createDataFrame(rows, "user_id long, movie_id long, split string"))
     assert {tuple(r) for r in found.collect()} == {("user_id", 2), ("user_id", 3), ("movie_id", 9)}
     assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_held_out_rows_meet_only_the_keys_that_training_lacks(spark, monkeypatch):
+    from ratecraft.operators import split
+
+    stored, store = [], split.materialize
+    monkeypatch.setattr(split, "materialize", lambda df: stored.append(store(df)) or stored[-1])
+    schema = "user_id long, movie_id long, held_out boolean"
+    rows = [(u, 1, False) for u in range(50)] + [(1, 1, True), (77, 1, True), (2, 9, True), (None, 1, True), (None, 1, False)]
+    flags = split.seen_key_flags(spark.createDataFrame(rows, schema)).collect()
+    assert {(r.user_id, r.movie_id): (r.seen_user_id, r.seen_movie_id) for r in flags} == {
+        (1, 1): (True, True), (77, 1): (False, True), (2, 9): (True, False), (None, 1): (False, True),
+    }
+    assert sorted(table.count() for table in stored) == [1, 1]
