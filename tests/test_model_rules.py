@@ -162,3 +162,33 @@ def test_ratings_are_joined_with_their_movies_once(hand, monkeypatch, penalties)
     monkeypatch.setattr(tuning, "materialize", lambda df: stored.append(df.columns) or store(df))
     fit_grid(hand[0], penalties)
     assert stored.count(["user_id", "rating", "day_of_week", "genres", "s", "n_i"]) == 1
+
+
+def test_fits_and_scores_over_one_split_shuffle_no_rating(spark, data_root):
+    """Ratings are stored by user with their movies' sums, and give the same fit as plain rows."""
+    from ratecraft.plans.modelling import split_run
+
+    run = split_run(spark, f"{data_root}/sf0.001")
+    stored = run.movie_ratings("train")
+    fit = fit_grid(stored, [0.5 * i for i in range(20)])
+    broadcast = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(broadcast)
+    spark.conf.set(broadcast, -1)
+    try:
+        by_user = stored.rows.join(fit.user, "user_id").select("user_id", "rating", "bu")
+        assert "Exchange" not in by_user._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(broadcast, before)
+    plain = fit_grid(run.train, [0.5 * i for i in range(20)])
+    assert {r.user_id: r.bu for r in fit.user.collect()} == {r.user_id: pytest.approx(r.bu) for r in plain.user.collect()}
+    found = score_grid(fit, run.movie_ratings("train", "test").rows).first()
+    expected = score_grid(plain, run.test).first()
+    assert found.rmses == pytest.approx(expected.rmses) and found.step5 == pytest.approx(expected.step5)
+
+
+def test_wide_arrays_of_users_are_joined_last(spark, hand):
+    train, test = hand
+    rows = tuning.scoring_rows(fit_grid(train, [0.5 * i for i in range(20)]), test)
+    plan = rows._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    joins = [line for line in plan if "Join" in line]
+    assert "user_id" in joins[0]
