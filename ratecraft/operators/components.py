@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ratecraft.operators.effects import global_mean_value, movie_effect, user_effect
 from ratecraft.operators.quality import latest_rating_per_pair
-from ratecraft.sources.storage import materialize
+from ratecraft.sources.storage import materialize, materialize_by
 
 # Vectors that one pass adds.
 BLOCK_VECTORS = 16
@@ -41,13 +41,16 @@ def rating_residuals(ratings: DataFrame) -> DataFrame:
 
 
 def multiply(residuals: DataFrame, block: DataFrame) -> DataFrame:
-    """The residuals' table, transposed and plain, times the vectors of ``block``, by movie_id."""
+    """The residuals' table, transposed and plain, times the vectors of ``block``, by movie_id.
+
+    The sums of users go on to their residuals where they are made, if these are stored by user.
+    """
 
     def weighted_sums() -> list:
         return [F.sum(F.col("residual") * F.col(v)).alias(v) for v in _BLOCK]
 
     by_user = residuals.join(block, "movie_id").groupBy("user_id").agg(*weighted_sums())
-    return residuals.join(materialize(by_user), "user_id").groupBy("movie_id").agg(*weighted_sums())
+    return residuals.join(by_user, "user_id").groupBy("movie_id").agg(*weighted_sums())
 
 
 def inner_products(table: DataFrame, size: int) -> np.ndarray:
@@ -91,7 +94,7 @@ def rating_components(ratings: DataFrame, k: int = 5, tolerance: float = 1e-5) -
     Only products of the basis vectors with each other reach Spark's driver; their
     number depends on the passes, not on the data.
     """
-    residuals = materialize(rating_residuals(ratings))
+    residuals = materialize_by(rating_residuals(ratings), "user_id")
     total = residuals.agg(F.sum(F.col("residual") ** 2)).first()[0] or 0.0
     # Random vectors to begin with, the same in every run.
     start = [(F.xxhash64("movie_id", F.lit(i)) / F.lit(2.0**63)).alias(v) for i, v in enumerate(_BLOCK)]

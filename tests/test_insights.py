@@ -155,3 +155,24 @@ def test_subtotals_do_not_multiply_the_rows_of_users(spark):
     rows = spark.createDataFrame([(1, 1, 4.0, Y2000)], RATINGS)
     plan = activity_cube(rows)._jdf.queryExecution().optimizedPlan().toString()
     assert "Expand" not in plan
+
+
+def test_sums_of_users_meet_stored_residuals_without_a_shuffle(spark):
+    from ratecraft.operators import components
+    from ratecraft.sources.storage import materialize_by
+
+    rows = [(u, m, float(u - m)) for u in range(5) for m in range(4)]
+    residuals = materialize_by(spark.createDataFrame(rows, "user_id long, movie_id long, residual double"), "user_id")
+    vectors = [f"CAST(movie_id AS double) AS v{i}" for i in range(components.BLOCK_VECTORS)]
+    block = residuals.select("movie_id").distinct().selectExpr("movie_id", *vectors)
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, -1)
+    try:
+        found = components.multiply(residuals, block)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning(user_id") == 1
+        sums = {u: sum((u - m) * m for m in range(4)) for u in range(5)}
+        assert {r.movie_id: r.v3 for r in found.collect()} == {m: sum((u - m) * sums[u] for u in range(5)) for m in range(4)}
+    finally:
+        spark.conf.set(setting, before)
