@@ -192,3 +192,13 @@ def test_wide_arrays_of_users_are_joined_last(spark, hand):
     plan = rows._jdf.queryExecution().optimizedPlan().toString().splitlines()
     joins = [line for line in plan if "Join" in line]
     assert "user_id" in joins[0]
+
+
+def test_stored_ratings_carry_numbers_instead_of_genres_texts(spark, data_root):
+    """A text would take most of a rating's room in a shuffle; the exported model has the texts again."""
+    from ratecraft.plans.modelling import final_model_run, split_run
+
+    run = split_run(spark, f"{data_root}/sf0.001")
+    assert "string" not in dict(run.movie_ratings("dev").rows.dtypes).values()
+    exported = {r["key"]: r.n for r in final_model_run(run).where("effect = 'genre'").collect()}
+    assert exported == {r.genres: r["count"] for r in run.dev.groupBy("genres").count().collect()}

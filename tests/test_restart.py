@@ -207,3 +207,13 @@ def test_partitioned_tables_are_written_without_a_sort(spark, monkeypatch):
     monkeypatch.setattr(type(frame.write), "parquet", lambda writer, path: seen.append(int(spark.conf.get(setting))))
     write_parquet(frame, "unused", ["id"])
     assert seen[0] > 3 and spark.conf.get(setting) == before
+
+
+def test_stored_tables_are_compressed_with_zstd(spark):
+    rows = spark.range(1000)
+    plain, bucketed = os.path.join(_scratch(), "plain"), os.path.join(_scratch(), "bucketed")
+    write_once(spark, plain, lambda: rows)
+    storage.write_buckets_once(spark, bucketed, lambda: rows, rows.schema, "id", 2)
+    for path in (plain, bucketed):
+        files = [name for name in os.listdir(path) if name.endswith(".parquet")]
+        assert files and all(".zstd." in name for name in files)
