@@ -149,3 +149,20 @@ def test_held_out_rows_meet_only_the_keys_that_training_lacks(spark, monkeypatch
         (1, 1): (True, True), (77, 1): (False, True), (2, 9): (True, False), (None, 1): (False, True),
     }
     assert sorted(table.count() for table in stored) == [1, 1]
+
+
+def test_a_three_way_split_stores_the_ratings_once_before_its_result(spark, monkeypatch):
+    from ratecraft.operators import split
+
+    stored, store = [], split.materialize
+    monkeypatch.setattr(split, "materialize", lambda df: stored.append(store(df)) or stored[-1])
+    rows = [(u, m, float(1 + (u * m) % 5), 100 * u + m) for u in range(60) for m in range(40)]
+    ratings = spark.createDataFrame(rows, "user_id long, movie_id long, rating double, ts long")
+    found = three_way_split(ratings)
+    assert _multiset(found) == Counter(rows)
+    whole = [table for table in stored if "user_id" in table.columns and table.count() > len(rows) / 2]
+    assert len(whole) == 1
+    # The second stage holds out what a split of the rest on its own does.
+    dev = found.where("split != 'validation'").select(*COLS)
+    alone = cold_start_repair(holdout_split(dev, 0.2, 2)).where("side = 'holdout'")
+    assert _multiset(alone) == _multiset(found.where("split = 'test'"))
